@@ -173,3 +173,82 @@ def watermark_late_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     return watermark.late_flags(_readings(spark, table_dir), delay_seconds=1).select(
         "seq", "id", "timestamp", "watermark", "late_row", "late_10s", "late_10m"
     )
+
+
+# --- streams under a 1-second watermark, replayed in batch ---------------------------------
+#
+# A stream read one micro-batch per arrival batch drops exactly the rows that
+# `watermark.late_flags` marks for its operator; these jobs compute that final result from the
+# stored table. The streaming forms are in `rivulet.streaming.event_time`.
+
+
+def tumble_count_10min_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    kept = watermark.drop_late(_readings(spark, table_dir), "late_10m", delay_seconds=1)
+    return windows.tumble_count(kept, "10 minutes")
+
+
+def tumble_count_10s_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    kept = watermark.drop_late(_readings(spark, table_dir), "late_10s", delay_seconds=1)
+    return windows.tumble_count_sql(spark, kept, "10 seconds")
+
+
+def tumble_stats_10min_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    kept = watermark.drop_late(_readings(spark, table_dir), "late_10m", delay_seconds=1)
+    return windows.tumble_stats(kept, "10 minutes")
+
+
+def _on_time_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    return watermark.drop_late(_readings(spark, table_dir), "late_row", delay_seconds=1)
+
+
+def stream_over_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    return windows.over_rows(_on_time_rows(spark, table_dir), preceding=2)
+
+
+def stream_over_time_range(spark: SparkSession, table_dir: str) -> DataFrame:
+    return windows.over_time_range(_on_time_rows(spark, table_dir), range_seconds=60)
+
+
+def stream_over_unbounded_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    return windows.over_unbounded_rows(_on_time_rows(spark, table_dir))
+
+
+REPORT_COLUMNS = ["report", "id", "seq", "ts", "window_end", "cnt", "avg_temperature"]
+
+
+def window_report_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Parsed sensor lines under a 1-second watermark: 10-minute and 10-second tumbling counts
+    and three-row OVER counts and averages (DataFrame and SQL forms), tagged by report."""
+    readings_all, _quarantine = parsed_readings_with_batch(spark, table_dir)
+    from rivulet.functions.time import valid_event_second
+
+    readings = readings_all.where(valid_event_second(F.col("timestamp")))
+    flagged = watermark.late_flags(readings, delay_seconds=1)
+    null_ts = F.lit(None).cast("timestamp")
+
+    def tumble(flag: str, size: str, report: str) -> DataFrame:
+        kept = flagged.where(~F.col(flag))
+        return windows.tumble_count(kept, size).select(
+            F.lit(report).alias("report"), "id", F.lit(None).cast("bigint").alias("seq"), null_ts.alias("ts"),
+            "window_end", "cnt", F.lit(None).cast("double").alias("avg_temperature"),
+        )
+
+    on_time = flagged.where(~F.col("late_row")).select("seq", "batch", "id", "timestamp", "temperature")
+
+    def over(frame: DataFrame, report: str) -> DataFrame:
+        return frame.select(
+            F.lit(report).alias("report"), "id", "seq", F.timestamp_seconds("timestamp").alias("ts"),
+            null_ts.alias("window_end"), "cnt", "avg_temperature",
+        )
+
+    return (
+        tumble("late_10m", "10 minutes", "tumble_10m")
+        .unionByName(tumble("late_10s", "10 seconds", "tumble_10s"))
+        .unionByName(over(windows.over_rows(on_time, 2), "over_rows"))
+        .unionByName(over(windows.over_rows_sql(spark, on_time, 2), "over_rows_sql"))
+    )
+
+
+def parsed_readings_with_batch(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(readings, quarantine) of sensor_lines keeping seq and the arrival batch."""
+    return parse_lines(read_table(spark, table_dir, "sensor_lines"), "line", keep=("seq", "batch"))
