@@ -5,8 +5,9 @@ the files (comma separator, no quoting, exactly the declared number of fields, n
 white space). Lines that fail are returned separately rather than silently dropped. Empty lines
 are skipped.
 
-Writing uses Spark's CSV writer with quoting and white-space trimming switched off, `\\n` line
-ends, and `errorifexists`, so a job never writes into an existing target.
+Writing uses Spark's CSV writer with white-space trimming switched off, `\\n` line ends and
+standard quoting (so an empty string and null stay distinct), and `errorifexists`, so a job
+never writes into an existing target.
 """
 
 from __future__ import annotations
@@ -19,21 +20,22 @@ from rivulet.functions.parsing import csv_fields
 
 CSV_OPTIONS = {
     "sep": ",",
-    "quote": "\u0000",
-    "escape": "\u0000",
     "header": "false",
     "lineSep": "\n",
+    # Quoting lets an empty string ("") be told apart from null (an empty field).
+    "quote": '"',
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
-    # Null is written as nothing and an empty string as nothing as well; the reading side
-    # names no null marker, so empty fields read back as empty strings.
-    "nullValue": "\u0001",
     "nanValue": "NaN",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
 }
 
+# Reading: an unquoted empty field is null and a quoted one ("") the empty string; the null
+# marker is set to a character that never occurs so that "" is not taken for null.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001", "mode": "FAILFAST"}
+
 
 def csv_scan(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq",)):
     """Parse a DataFrame of CSV lines into (rows, rejected).
@@ -75,4 +77,4 @@ def write_csv_table(df: DataFrame, schema: StructType, path: str) -> None:
 
 def read_written_csv(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
     """Read back a folder written by `write_csv_table` with its declared schema."""
-    return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
