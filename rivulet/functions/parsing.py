@@ -71,3 +71,52 @@ def csv_fields(line: Column) -> dict[str, Column]:
         "timestamp": timestamp,
         "temperature": temperature,
     }
+
+
+def parse_lines(df, line_col: str = "line"):
+    """DataFrame form of the parse rule: all input columns plus `_valid`, id, timestamp and
+    temperature.
+
+    The split and the trimmed temperature text are computed in projections of their own, so
+    each is evaluated once per line rather than once per use.
+    """
+    line = F.col(line_col)
+    staged = df.select("*", F.split(F.regexp_replace(line, r",+\z", ""), ",", -1).alias("_parts"))
+    staged = staged.select(
+        "*",
+        F.get("_parts", 1).alias("_ts_text"),
+        F.regexp_replace(F.get("_parts", 2), EDGE_CONTROL, "").alias("_temp_text"),
+    )
+    ts_text, temp_text = F.col("_ts_text"), F.col("_temp_text")
+    timestamp = F.when(ts_text.rlike(LONG_PATTERN), ts_text.try_cast("bigint"))
+    temperature = F.when(temp_text.rlike(NUMBER_PATTERN), _number_value(temp_text))
+    parts = F.col("_parts")
+    # An empty stripped line splits into one empty field, so the size test covers it.
+    valid = line.isNotNull() & (F.size(parts) >= 3) & timestamp.isNotNull() & temperature.isNotNull()
+    out = staged.select(
+        *df.columns,
+        F.coalesce(valid, F.lit(False)).alias("_valid"),
+        F.get(parts, 0).alias("id"),
+        timestamp.alias("timestamp"),
+        temperature.alias("temperature"),
+    )
+    return out
+
+
+def csv_lines(df, line_col: str = "line"):
+    """DataFrame form of `csv_fields`: input columns plus `_accepted`, `_empty`, id, timestamp, temperature."""
+    line = F.col(line_col)
+    staged = df.select("*", F.split(line, ",", -1).alias("_parts"))
+    parts = F.col("_parts")
+    ts_text, temp_text = F.get(parts, 1), F.get(parts, 2)
+    timestamp = F.when(ts_text.rlike(LONG_PATTERN), ts_text.try_cast("bigint"))
+    temperature = F.when(temp_text.rlike(NUMBER_PATTERN), _number_value(temp_text))
+    accepted = (F.size(parts) == 3) & timestamp.isNotNull() & temperature.isNotNull()
+    return staged.select(
+        *df.columns,
+        F.coalesce(accepted, F.lit(False)).alias("_accepted"),
+        (line == "").alias("_empty"),
+        F.get(parts, 0).alias("id"),
+        timestamp.alias("timestamp"),
+        temperature.alias("temperature"),
+    )

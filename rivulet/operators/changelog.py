@@ -57,7 +57,9 @@ def max_changelog(
         F.max(value).over(w.rowsBetween(UNB, 0)).alias("_cur"),
         F.max(value).over(w.rowsBetween(UNB, -1)).alias("_prev"),
     )
-    totals = local.groupBy(key, "_b").agg(F.max("_cur").alias("_bmax"))
+    # Bucket maxima straight from the input: partial aggregation, so only one small row per
+    # (key, bucket) and task is shuffled for the carry.
+    totals = rows.groupBy(key, "_b").agg(F.max(value).alias("_bmax"))
     carry = totals.select(
         key, "_b", F.max("_bmax").over(Window.partitionBy(key).orderBy("_b").rowsBetween(UNB, -1)).alias("_carry")
     )
@@ -135,9 +137,19 @@ def top2_changelog(
         .withColumn("_p2", F.coalesce(F.max("_z").over(w.rowsBetween(UNB, -1)), low))
         .withColumn("_rn", F.row_number().over(w))
     )
-    totals = local.groupBy(key, "_b").agg(
-        F.max("_l1").alias("_b1"), F.max("_l2").alias("_b2"), F.count(F.lit(1)).alias("_bn")
+    # Bucket summaries straight from the input: the two highest entering values per
+    # (key, bucket) through a partial top-2 and the row count through partial aggregation.
+    tops = (
+        rows.withColumn("_r", F.row_number().over(Window.partitionBy(key, "_b").orderBy(F.col("_e").desc())))
+        .where(F.col("_r") <= 2)
+        .groupBy(key, "_b")
+        .agg(
+            F.max(F.when(F.col("_r") == 1, F.col("_e"))).alias("_b1"),
+            F.coalesce(F.max(F.when(F.col("_r") == 2, F.col("_e"))), low).alias("_b2"),
+        )
     )
+    counts = rows.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_bn"))
+    totals = tops.join(counts, [key, "_b"])
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(UNB, -1)
     carry = (
         totals.withColumn("_c1", F.coalesce(F.max("_b1").over(earlier), low))

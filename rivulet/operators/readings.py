@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.parsing import parse_reading_columns
+from rivulet.functions.parsing import parse_lines
 from rivulet.functions.time import epoch_to_timestamp
 
 READING_COLUMNS = ("id", "timestamp", "temperature")
@@ -13,14 +13,7 @@ READING_COLUMNS = ("id", "timestamp", "temperature")
 
 def tag_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """All input columns plus `_valid` and the parsed id, timestamp, temperature."""
-    p = parse_reading_columns(F.col(line_col))
-    return lines.select(
-        "*",
-        p["valid"].alias("_valid"),
-        p["id"].alias("id"),
-        p["timestamp"].alias("timestamp"),
-        p["temperature"].alias("temperature"),
-    )
+    return parse_lines(lines, line_col)
 
 
 def parse_readings(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("seq",)):
@@ -31,8 +24,13 @@ def parse_readings(lines: DataFrame, line_col: str = "line", keep: tuple[str, ..
     Every input row lands in exactly one of the two.
     """
     tagged = tag_lines(lines, line_col)
-    readings = tagged.where("_valid").select(*keep, *READING_COLUMNS)
-    quarantine = tagged.where(~F.col("_valid")).select(*keep, line_col)
+    # Each line yields zero or one reading (a flat map). Written as a generator rather than a
+    # filter, so the planner has no predicate to push below the staged parse and every parse
+    # expression runs once per line.
+    reading = F.struct(*[F.col(c) for c in READING_COLUMNS])
+    readings = tagged.select(*keep, F.inline(F.when(F.col("_valid"), F.array(reading))))
+    raw = F.struct(F.col(line_col).alias(line_col))
+    quarantine = tagged.select(*keep, F.inline(F.when(~F.col("_valid"), F.array(raw))))
     return readings, quarantine
 
 

@@ -38,10 +38,11 @@ def running_word_count(tokens: DataFrame, seq_bucket: int = DEFAULT_SEQ_BUCKET)
     Two-level prefix count, so a common word is spread over many tasks: occurrences are
     numbered within (word, seq bucket), bucket totals are summed over earlier buckets of the
     word, and the two are added. Buckets are ranges of seq, so they follow arrival order.
+    Bucket totals come from a partial count of the input, so the tokens cross the shuffle once.
     """
     b = tokens.withColumn("_b", F.expr(f"floor(seq / {int(seq_bucket)})"))
     local = b.withColumn("_n", F.row_number().over(Window.partitionBy("word", "_b").orderBy("seq", "pos")))
-    totals = local.groupBy("word", "_b").agg(F.max("_n").alias("_t"))
+    totals = b.groupBy("word", "_b").agg(F.count(F.lit(1)).alias("_t"))
     earlier = Window.partitionBy("word").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select("word", "_b", F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_c"))
     return local.join(carry, ["word", "_b"]).select(

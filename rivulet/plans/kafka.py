@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rivulet.config import path_exists, work_path
 from rivulet.operators import text as text_ops
 from rivulet.operators import watermark, windows
-from rivulet.operators.readings import tag_lines
+from rivulet.operators.readings import parse_readings
 from rivulet.schemas import READING
 from rivulet.sources.csv import CSV_OPTIONS, read_written_csv
 from rivulet.sources.kafka import decoded_text
@@ -45,10 +45,9 @@ def decode_readings(msgs: DataFrame, topic: str = READINGS_TOPIC) -> tuple[DataF
     decoded = msgs.where(F.col("topic") == topic).select(
         "partition", "offset", F.col("timestamp").alias("msg_time"), decoded_text(F.col("value")).alias("line")
     )
-    tagged = tag_lines(decoded, "line")
-    readings = tagged.where("_valid").select("partition", "offset", "msg_time", "id", "timestamp", "temperature")
-    quarantine = tagged.where(~F.col("_valid")).select("partition", "offset", "line")
-    return readings, quarantine
+    return parse_readings(decoded, "line", keep=("partition", "offset", "msg_time"))[0].select(
+        "partition", "offset", "msg_time", "id", "timestamp", "temperature"
+    ), parse_readings(decoded, "line", keep=("partition", "offset"))[1]
 
 
 def kafka_readings(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Headerless CSV tables with a declared schema.
 
-Reading applies the acceptance rule of `rivulet.functions.parsing.csv_fields` to each line of
+Reading applies the acceptance rule of `rivulet.functions.parsing.csv_lines` to each line of
 the files (comma separator, no quoting, exactly the declared number of fields, numbers without
 white space). Lines that fail are returned separately rather than silently dropped. Empty lines
 are skipped.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rivulet.functions.parsing import csv_fields
+from rivulet.functions.parsing import csv_lines
 
 CSV_OPTIONS = {
     "sep": ",",
@@ -43,18 +43,12 @@ def csv_scan(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (
     rows: `keep` columns + id, timestamp, temperature for accepted lines.
     rejected: `keep` columns + the raw line for every other non-empty line.
     """
-    f = csv_fields(F.col(line_col))
-    tagged = lines.select(
-        *keep,
-        F.col(line_col).alias("_line"),
-        f["accepted"].alias("_accepted"),
-        f["empty"].alias("_empty"),
-        f["id"].alias("id"),
-        f["timestamp"].alias("timestamp"),
-        f["temperature"].alias("temperature"),
-    )
-    rows = tagged.where("_accepted").select(*keep, "id", "timestamp", "temperature")
-    rejected = tagged.where(~F.col("_accepted") & ~F.col("_empty")).select(*keep, F.col("_line").alias(line_col))
+    tagged = csv_lines(lines.select(*keep, line_col), line_col)
+    # Zero or one row per line, as a generator so that the parse runs once per line.
+    row = F.struct(F.col("id"), F.col("timestamp"), F.col("temperature"))
+    rows = tagged.select(*keep, F.inline(F.when(F.col("_accepted"), F.array(row))))
+    bad = F.struct(F.col(line_col).alias(line_col))
+    rejected = tagged.select(*keep, F.inline(F.when(~F.col("_accepted") & ~F.col("_empty"), F.array(bad))))
     return rows, rejected
 
 
