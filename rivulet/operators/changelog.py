@@ -16,9 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.operators.buckets import DEFAULT_TARGET_ROWS, with_buckets
 from rivulet.operators.relational import LOWEST_DOUBLE, entering_value
-
-DEFAULT_SEQ_BUCKET = 1 << 16
 UNB = Window.unboundedPreceding
 
 
@@ -41,14 +40,14 @@ def max_changelog(
     order: str = "seq",
     key: str = "id",
     value: str = "temperature",
-    seq_bucket: int = DEFAULT_SEQ_BUCKET,
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Changelog of the running maximum per key (NaN above every number).
 
     Columns: order, step, is_insert, key, max_temperature. A row at or below the maximum emits
     nothing; a key's first row emits only its insertion.
     """
-    rows = changelog_input(readings, key, value).withColumn("_b", F.expr(f"floor(`{order}` / {int(seq_bucket)})"))
+    rows = with_buckets(changelog_input(readings, key, value).select(order, key, value), [key], order, target_rows)
     w = Window.partitionBy(key, "_b").orderBy(order)
     local = rows.select(
         order,
@@ -111,7 +110,7 @@ def top2_changelog(
     order: str = "seq",
     key: str = "id",
     value: str = "temperature",
-    seq_bucket: int = DEFAULT_SEQ_BUCKET,
+    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Changelog of the two highest values per key, for every row.
 
@@ -122,10 +121,9 @@ def top2_changelog(
     Columns: order, step, is_insert, key, temp, rank.
     """
     low = F.lit(LOWEST_DOUBLE)
-    rows = (
-        changelog_input(readings, key, value)
-        .select(order, key, entering_value(F.col(value)).alias("_e"))
-        .withColumn("_b", F.expr(f"floor(`{order}` / {int(seq_bucket)})"))
+    rows = with_buckets(
+        changelog_input(readings, key, value).select(order, key, entering_value(F.col(value)).alias("_e")),
+        [key], order, target_rows,
     )
     w = Window.partitionBy(key, "_b").orderBy(order)
     # Running second = running max of least(value, running max before it).

@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.strings import split_text, utf16_length
+from rivulet.operators.buckets import DEFAULT_TARGET_ROWS, with_buckets
 
-# Rows per arrival-order bucket in the running count: seq values of one bucket span at most
-# this many integers, which bounds the rows of any (word, bucket) group.
-DEFAULT_SEQ_BUCKET = 1 << 16
 
 
 def tokenize(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("seq",), sep: str = " ") -> DataFrame:
@@ -32,7 +30,7 @@ def word_count(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def running_word_count(tokens: DataFrame, seq_bucket: int = DEFAULT_SEQ_BUCKET) -> DataFrame:
+def running_word_count(tokens: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Each occurrence with the count of its word at or before it in (seq, pos) order.
 
     Two-level prefix count, so a common word is spread over many tasks: occurrences are
@@ -40,7 +38,7 @@ def running_word_count(tokens: DataFrame, seq_bucket: int = DEFAULT_SEQ_BUCKET)
     word, and the two are added. Buckets are ranges of seq, so they follow arrival order.
     Bucket totals come from a partial count of the input, so the tokens cross the shuffle once.
     """
-    b = tokens.withColumn("_b", F.expr(f"floor(seq / {int(seq_bucket)})"))
+    b = with_buckets(tokens, ["word"], "seq", target_rows).drop("_w")
     local = b.withColumn("_n", F.row_number().over(Window.partitionBy("word", "_b").orderBy("seq", "pos")))
     totals = b.groupBy("word", "_b").agg(F.count(F.lit(1)).alias("_t"))
     earlier = Window.partitionBy("word").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

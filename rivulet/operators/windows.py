@@ -2,13 +2,14 @@
 
 OVER frames are ordered by (timestamp, seq) within a sensor. A plain `partitionBy(id)` window
 sends all of a sensor's rows to one task, which fails when one sensor holds a large share of
-the data. Here each sensor's rows are cut into event-time buckets of `bucket_seconds`
-(partitioned by (id, bucket)), and each bucket gets what its frame needs from earlier buckets:
+the data. Here each sensor's rows are cut into event-time buckets
+(partitioned by (id, bucket); see `rivulet.operators.buckets` for how widths follow each sensor's
+row count), and each bucket gets what its frame needs from earlier buckets:
 
 * bounded ROWS frames: the last n rows before the bucket are copied in as halo rows, found from
   the per-bucket tails of the previous n non-empty buckets;
 * a trailing time range of r seconds: rows within r seconds of a bucket's end are copied into
-  the next bucket (bucket_seconds >= r);
+  the next bucket (bucket widths are at least r);
 * unbounded frames: running count and sum of all earlier buckets are carried in.
 
 Halo rows shape frames but produce no output. Bucket results equal the whole-sensor window;
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import valid_event_second
+from rivulet.operators.buckets import DEFAULT_TARGET_ROWS, with_buckets
 
 OUT = ["seq", "id", "timestamp", "cnt", "avg_temperature"]
 
@@ -33,13 +35,13 @@ def event_rows(readings: DataFrame) -> DataFrame:
     )
 
 
-def _bucketed(rows: DataFrame, bucket_seconds: int) -> DataFrame:
-    return rows.withColumn("_b", F.expr(f"floor(timestamp / {int(bucket_seconds)})"))
+def _bucketed(rows: DataFrame, target_rows: int, min_width: int = 1) -> DataFrame:
+    return with_buckets(rows, ["id"], "timestamp", target_rows, min_width)
 
 
-def with_row_halo(rows: DataFrame, preceding: int, bucket_seconds: int) -> DataFrame:
+def with_row_halo(rows: DataFrame, preceding: int, target_rows: int) -> DataFrame:
     """Rows tagged with bucket `_b` and `_halo`, plus copies of the `preceding` rows before each bucket."""
-    b = _bucketed(rows, bucket_seconds).withColumn("_halo", F.lit(False))
+    b = _bucketed(rows, target_rows).drop("_w").withColumn("_halo", F.lit(False))
     last_first = Window.partitionBy("id", "_b").orderBy(F.col("timestamp").desc(), F.col("seq").desc())
     tails = (
         b.withColumn("_rn", F.row_number().over(last_first))
@@ -70,9 +72,9 @@ def with_row_halo(rows: DataFrame, preceding: int, bucket_seconds: int) -> DataF
     return b.unionByName(halo)
 
 
-def over_rows(readings: DataFrame, preceding: int = 2, bucket_seconds: int = 60) -> DataFrame:
+def over_rows(readings: DataFrame, preceding: int = 2, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Count and average over each row and the `preceding` rows of its sensor before it."""
-    rows = with_row_halo(event_rows(readings), preceding, bucket_seconds)
+    rows = with_row_halo(event_rows(readings), preceding, target_rows)
     w = Window.partitionBy("id", "_b").orderBy("timestamp", "seq").rowsBetween(-preceding, 0)
     return (
         rows.select(
@@ -98,18 +100,17 @@ WHERE NOT _halo
 """
 
 
-def over_rows_sql(spark: SparkSession, readings: DataFrame, preceding: int = 2, bucket_seconds: int = 60) -> DataFrame:
+def over_rows_sql(spark: SparkSession, readings: DataFrame, preceding: int = 2,
+                  target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """The same frame as `over_rows`, written as an SQL named window over the bucketed rows."""
-    rows = with_row_halo(event_rows(readings), preceding, bucket_seconds)
+    rows = with_row_halo(event_rows(readings), preceding, target_rows)
     return spark.sql(OVER_ROWS_SQL % int(preceding), rows=rows)
 
 
-def over_time_range(readings: DataFrame, range_seconds: int = 60, bucket_seconds: int = 300) -> DataFrame:
+def over_time_range(readings: DataFrame, range_seconds: int = 60, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Count and average over the rows of the sensor with timestamp in [t - range, t]."""
-    if bucket_seconds < range_seconds:
-        raise ValueError("bucket_seconds must be at least range_seconds")
-    b = _bucketed(event_rows(readings), bucket_seconds)
-    spill = (F.col("timestamp") >= (F.col("_b") + 1) * bucket_seconds - range_seconds)
+    b = _bucketed(event_rows(readings), target_rows, min_width=max(int(range_seconds), 1))
+    spill = F.col("timestamp").cast("double") >= (F.col("_b") + 1) * F.col("_w") - range_seconds
     rows = b.select(
         "*",
         F.explode(
@@ -126,8 +127,8 @@ def over_time_range(readings: DataFrame, range_seconds: int = 60, bucket_seconds
     )
 
 
-def _over_unbounded(readings: DataFrame, by_range: bool, bucket_seconds: int) -> DataFrame:
-    b = _bucketed(event_rows(readings), bucket_seconds)
+def _over_unbounded(readings: DataFrame, by_range: bool, target_rows: int) -> DataFrame:
+    b = _bucketed(event_rows(readings), target_rows).drop("_w")
     if by_range:
         w = Window.partitionBy("id", "_b").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, 0)
     else:
@@ -162,14 +163,14 @@ def _over_unbounded(readings: DataFrame, by_range: bool, bucket_seconds: int) ->
     )
 
 
-def over_unbounded_rows(readings: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+def over_unbounded_rows(readings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Running count and average over all rows of the sensor up to this one in (timestamp, seq) order."""
-    return _over_unbounded(readings, by_range=False, bucket_seconds=bucket_seconds)
+    return _over_unbounded(readings, by_range=False, target_rows=target_rows)
 
 
-def over_unbounded_range(readings: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+def over_unbounded_range(readings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Count and average over all rows of the sensor with timestamp at or before this one's."""
-    return _over_unbounded(readings, by_range=True, bucket_seconds=bucket_seconds)
+    return _over_unbounded(readings, by_range=True, target_rows=target_rows)
 
 
 def windowed_rows(readings: DataFrame) -> DataFrame:

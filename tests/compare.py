@@ -14,7 +14,10 @@ def duck(sql: str, table_dir: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{table_dir}/{t}.parquet')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    rows = cur.fetchall()
+    # Object columns keep null (None) apart from NaN.
+    return pd.DataFrame(rows, columns=[d[0] for d in cur.description], dtype=object)
 
 
 def _norm(v):

@@ -79,25 +79,26 @@ def _readings(spark, table_dir):
 
 
 def test_bucketed_frames_equal_whole_key_frames(spark, sf001):
+    # A tiny target cuts every sensor into many buckets; a huge one keeps one bucket per sensor.
     r = _readings(spark, sf001)
-    for fn, small, big in [
-        (lambda b: windows.over_rows(r, 2, bucket_seconds=b), 7, 10**12),
-        (lambda b: windows.over_rows(r, 10, bucket_seconds=b), 7, 10**12),
-        (lambda b: windows.over_time_range(r, 60, bucket_seconds=b), 60, 10**12),
-        (lambda b: windows.over_unbounded_rows(r, bucket_seconds=b), 30, 10**12),
-        (lambda b: windows.over_unbounded_range(r, bucket_seconds=b), 30, 10**12),
+    for fn in [
+        lambda t: windows.over_rows(r, 2, target_rows=t),
+        lambda t: windows.over_rows(r, 10, target_rows=t),
+        lambda t: windows.over_time_range(r, 60, target_rows=t),
+        lambda t: windows.over_unbounded_rows(r, target_rows=t),
+        lambda t: windows.over_unbounded_range(r, target_rows=t),
     ]:
-        assert_same_rows(fn(small), fn(big), windows.OUT)
+        assert_same_rows(fn(3), fn(10**9), windows.OUT)
 
 
 def test_two_level_scans_equal_single_bucket(spark, sf001):
     r = _readings(spark, sf001)
     cols = ["seq", "step", "is_insert", "id", "max_temperature"]
-    assert_same_rows(changelog.max_changelog(r, seq_bucket=1 << 33), changelog.max_changelog(r, seq_bucket=1 << 62), cols)
+    assert_same_rows(changelog.max_changelog(r, target_rows=3), changelog.max_changelog(r, target_rows=10**9), cols)
     cols = ["seq", "step", "is_insert", "id", "temp", "rank"]
-    assert_same_rows(changelog.top2_changelog(r, seq_bucket=1 << 33), changelog.top2_changelog(r, seq_bucket=1 << 62), cols)
+    assert_same_rows(changelog.top2_changelog(r, target_rows=3), changelog.top2_changelog(r, target_rows=10**9), cols)
     tokens = text_ops.words(text_ops.tokenize(spark.read.parquet(f"{sf001}/text_lines.parquet")))
-    assert_same_rows(text_ops.running_word_count(tokens, 1 << 33), text_ops.running_word_count(tokens, 1 << 62),
+    assert_same_rows(text_ops.running_word_count(tokens, 3), text_ops.running_word_count(tokens, 10**9),
                      ["seq", "pos", "word", "count"])
 
 
