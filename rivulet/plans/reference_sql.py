@@ -140,6 +140,11 @@ SELECT seq, id, timestamp, temperature FROM h
 WHERE stripped <> '' AND len(p) >= 3 AND timestamp IS NOT NULL AND temperature IS NOT NULL
 """
 
+PARSED_WITH_BATCH_SQL = f"""
+SELECT l.seq, l.batch, r.id, r.timestamp, r.temperature
+FROM sensor_lines l JOIN ({PARSE_READINGS_SQL}) r USING (seq)
+"""
+
 READING_QUARANTINE_SQL = f"""
 SELECT seq, line FROM sensor_lines WHERE seq NOT IN (SELECT seq FROM ({PARSE_READINGS_SQL}))
 """
@@ -155,6 +160,132 @@ h AS (
 SELECT seq, id, timestamp, temperature FROM h WHERE timestamp IS NOT NULL AND temperature IS NOT NULL
 """
 
+_TOKENS_WITH_BATCH = f"""
+SELECT seq, batch, CAST(i - 1 AS INTEGER) AS pos, pieces[i] AS word
+FROM (SELECT seq, batch, {_JAVA_SPLIT_SPACE} AS pieces FROM text_lines) t,
+     LATERAL (SELECT unnest(range(1, len(pieces) + 1)) AS i) r
+"""
+
+
+def _utf16_length(col: str) -> str:
+    # Characters beyond U+FFFF take two UTF-16 units.
+    return f"(length({col}) + length(regexp_replace({col}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
+
+
+LATERAL_SPLIT_TEXT_SQL = f"""
+SELECT seq, pos, 'word_split' || word AS word, 'word_length=' || CAST({_utf16_length('word')} AS VARCHAR) AS length
+FROM ({TOKENS_SQL})
+"""
+
+WINDOW_TOP2_10MIN_SQL = f"""
+WITH v AS (
+  SELECT id, {_window_end(600)} AS window_end,
+         CASE WHEN temperature IS NOT NULL AND NOT isnan(temperature) AND temperature > '-Infinity'::DOUBLE
+              THEN temperature ELSE -1.7976931348623157e308 END AS t
+  {_WINDOW_ROWS}),
+r AS (SELECT *, row_number() OVER (PARTITION BY id, window_end ORDER BY t DESC) AS rn FROM v),
+k AS (SELECT DISTINCT id, window_end FROM v),
+ranks AS (SELECT id, window_end, CAST(x AS INTEGER) AS rank FROM k, (VALUES (1), (2)) AS c(x))
+SELECT ranks.id, ranks.window_end, ranks.rank, coalesce(r.t, -1.7976931348623157e308) AS temp
+FROM ranks LEFT JOIN r ON r.id = ranks.id AND r.window_end = ranks.window_end AND r.rn = ranks.rank
+"""
+
+_FLAGGED = """
+WITH ev AS (SELECT * FROM sensor_readings WHERE timestamp >= 0 AND timestamp < 253402300800),
+b AS (SELECT batch, max(timestamp) AS m FROM ev GROUP BY batch),
+w AS (SELECT batch, max(m) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS wm FROM b),
+flagged AS (
+  SELECT ev.*, coalesce(timestamp < wm, false) AS late_row,
+         coalesce((floor(timestamp / 10) + 1) * 10 <= wm, false) AS late_10s,
+         coalesce((floor(timestamp / 600) + 1) * 600 <= wm, false) AS late_10m
+  FROM ev JOIN w USING (batch) WHERE id IS NOT NULL)
+"""
+
+TUMBLE_COUNT_10MIN_STREAM_SQL = _FLAGGED + f"""
+SELECT id, {_window_end(600)} AS window_end, count(*) AS cnt FROM flagged WHERE NOT late_10m GROUP BY ALL
+"""
+
+TUMBLE_COUNT_10S_STREAM_SQL = _FLAGGED + f"""
+SELECT id, {_window_end(10)} AS window_end, count(*) AS cnt FROM flagged WHERE NOT late_10s GROUP BY ALL
+"""
+
+TUMBLE_STATS_10MIN_STREAM_SQL = _FLAGGED + f"""
+SELECT id, {_window_end(600)} AS window_end, count(*) AS cnt,
+       avg(temperature) AS avg_temperature, max(temperature) AS max_temperature
+FROM flagged WHERE NOT late_10m GROUP BY ALL
+"""
+
+
+def _stream_over(frame: str, order: str = "timestamp, seq") -> str:
+    return _FLAGGED + f"""
+SELECT seq, id, timestamp,
+       count(*) OVER (PARTITION BY id ORDER BY {order} {frame}) AS cnt,
+       avg(temperature) OVER (PARTITION BY id ORDER BY {order} {frame}) AS avg_temperature
+FROM flagged WHERE NOT late_row
+"""
+
+
+STREAM_OVER_ROWS_SQL = _stream_over("ROWS BETWEEN 2 PRECEDING AND CURRENT ROW")
+STREAM_OVER_TIME_RANGE_SQL = _stream_over("RANGE BETWEEN 60 PRECEDING AND CURRENT ROW", "timestamp")
+STREAM_OVER_UNBOUNDED_ROWS_SQL = _stream_over("ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
+
+_EVENT_TS = "CASE WHEN timestamp >= 0 AND timestamp < 253402300800 THEN make_timestamp(timestamp * 1000000) END"
+
+INGEST_SENSOR_LINES_SQL = f"""
+SELECT seq, batch, id, timestamp, temperature, {_EVENT_TS} AS ts FROM ({PARSED_WITH_BATCH_SQL})
+"""
+
+CSV_TABLE_ID_JOB_SQL = f"SELECT seq, id FROM ({CSV_TABLE_SCAN_SQL})"
+
+READINGS_FILTER_SINK_JOB_SQL = f"SELECT id, temperature FROM ({PARSE_READINGS_SQL}) WHERE id = 'sensor_1'"
+
+MAX_TEMPERATURE_CHANGELOG_JOB_SQL = f"""
+WITH r AS (
+  SELECT seq, id,
+         max(temperature) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS cur,
+         max(temperature) OVER (PARTITION BY id ORDER BY seq
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+  FROM ({PARSE_READINGS_SQL}))
+SELECT seq, id, cur AS max_temperature FROM r WHERE prev IS NULL OR cur IS DISTINCT FROM prev
+"""
+
+LATERAL_SPLIT_JOB_SQL = f"""
+WITH r AS (
+  SELECT seq, id, {_EVENT_TS} AS ts,
+         CASE WHEN id = '' THEN [''] WHEN rtrim(id, '_') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(id, '_'), '_') END AS pieces
+  FROM ({PARSE_READINGS_SQL})),
+p AS (SELECT seq, id, ts, CAST(i - 1 AS INTEGER) AS pos, pieces[i] AS piece
+      FROM r, LATERAL (SELECT unnest(range(1, len(pieces) + 1)) AS i) x)
+SELECT seq, pos, id, ts, 'word_split' || piece AS word,
+       'word_length=' || CAST({_utf16_length('piece')} AS VARCHAR) AS length
+FROM p
+"""
+
+GROUP_MAX_UPDATES_SQL = """
+SELECT DISTINCT batch, id,
+       max(temperature) OVER (PARTITION BY id ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_temperature
+FROM sensor_readings WHERE id IS NOT NULL
+"""
+
+AVG_PER_SENSOR_UPDATES_SQL = """
+SELECT DISTINCT batch, id,
+       count(temperature) OVER w AS cnt,
+       sum(temperature) OVER w / count(temperature) OVER w AS avg_temperature
+FROM sensor_readings WHERE id IS NOT NULL
+WINDOW w AS (PARTITION BY id ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+WORD_COUNT_UPDATES_SQL = f"""
+SELECT DISTINCT batch, word,
+       count(*) OVER (PARTITION BY word ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM ({_TOKENS_WITH_BATCH}) WHERE word <> ''
+"""
+
+WORD_COUNTS_TO_KAFKA_SQL = f"""
+SELECT seq, pos, word AS key, word || ',' || CAST(count AS VARCHAR) AS value FROM ({RUNNING_WORD_COUNT_SQL})
+"""
+
 BY_QUERY = {
     "parse_readings": PARSE_READINGS_SQL,
     "reading_quarantine": READING_QUARANTINE_SQL,
@@ -176,4 +307,24 @@ BY_QUERY = {
     "tokenize": TOKENIZE_SQL,
     "word_count_batch_job": WORD_COUNT_BATCH_SQL,
     "running_word_count_batch": RUNNING_WORD_COUNT_SQL,
+    "lateral_split_text": LATERAL_SPLIT_TEXT_SQL,
+    "window_top2_10min": WINDOW_TOP2_10MIN_SQL,
+    "tumble_count_10min_stream": TUMBLE_COUNT_10MIN_STREAM_SQL,
+    "tumble_count_10s_stream": TUMBLE_COUNT_10S_STREAM_SQL,
+    "tumble_stats_10min_stream": TUMBLE_STATS_10MIN_STREAM_SQL,
+    "stream_over_rows": STREAM_OVER_ROWS_SQL,
+    "stream_over_time_range": STREAM_OVER_TIME_RANGE_SQL,
+    "stream_over_unbounded_rows": STREAM_OVER_UNBOUNDED_ROWS_SQL,
+    "ingest_sensor_lines": INGEST_SENSOR_LINES_SQL,
+    "csv_table_id_job": CSV_TABLE_ID_JOB_SQL,
+    "readings_select_all_job": PARSE_READINGS_SQL,
+    "readings_filter_sink_job": READINGS_FILTER_SINK_JOB_SQL,
+    "max_temperature_changelog_job": MAX_TEMPERATURE_CHANGELOG_JOB_SQL,
+    "lateral_split_job": LATERAL_SPLIT_JOB_SQL,
+    "group_max_updates": GROUP_MAX_UPDATES_SQL,
+    "avg_per_sensor_updates": AVG_PER_SENSOR_UPDATES_SQL,
+    "word_count_updates": WORD_COUNT_UPDATES_SQL,
+    "word_count_stream_job": RUNNING_WORD_COUNT_SQL,
+    "word_counts_to_kafka": WORD_COUNTS_TO_KAFKA_SQL,
+    "sensor_max_upsert": GROUP_MAX_SQL,
 }
