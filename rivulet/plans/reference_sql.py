@@ -190,8 +190,10 @@ SELECT ranks.id, ranks.window_end, ranks.rank, coalesce(r.t, -1.7976931348623157
 FROM ranks LEFT JOIN r ON r.id = ranks.id AND r.window_end = ranks.window_end AND r.rn = ranks.rank
 """
 
-_FLAGGED = """
-WITH ev AS (SELECT * FROM sensor_readings WHERE timestamp >= 0 AND timestamp < 253402300800),
+def _flagged(source: str) -> str:
+    """CTEs ending in `flagged`: rows of `source` with event time and id, and their lateness."""
+    return f"""
+WITH ev AS (SELECT * FROM {source} WHERE timestamp >= 0 AND timestamp < 253402300800),
 b AS (SELECT batch, max(timestamp) AS m FROM ev GROUP BY batch),
 w AS (SELECT batch, max(m) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS wm FROM b),
 flagged AS (
@@ -201,6 +203,11 @@ flagged AS (
   FROM ev JOIN w USING (batch) WHERE id IS NOT NULL)
 """
 
+
+
+
+_FLAGGED = _flagged("sensor_readings")
+
 TUMBLE_COUNT_10MIN_STREAM_SQL = _FLAGGED + f"""
 SELECT id, {_window_end(600)} AS window_end, count(*) AS cnt FROM flagged WHERE NOT late_10m GROUP BY ALL
 """
@@ -282,6 +289,21 @@ SELECT DISTINCT batch, word,
 FROM ({_TOKENS_WITH_BATCH}) WHERE word <> ''
 """
 
+WINDOW_REPORT_JOB_SQL = _flagged(f"({PARSED_WITH_BATCH_SQL})") + f"""
+SELECT 'tumble_10m' AS report, id, NULL::BIGINT AS seq, NULL::TIMESTAMP AS ts, {_window_end(600)} AS window_end,
+       count(*) AS cnt, NULL::DOUBLE AS avg_temperature
+FROM flagged WHERE NOT late_10m GROUP BY id, window_end
+UNION ALL
+SELECT 'tumble_10s', id, NULL, NULL, {_window_end(10)}, count(*), NULL
+FROM flagged WHERE NOT late_10s GROUP BY id, {_window_end(10)}
+UNION ALL
+SELECT r.report, id, seq, make_timestamp(timestamp * 1000000), NULL,
+       count(*) OVER w, avg(temperature) OVER w
+FROM flagged, (VALUES ('over_rows'), ('over_rows_sql')) AS r(report)
+WHERE NOT late_row
+WINDOW w AS (PARTITION BY r.report, id ORDER BY timestamp, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
 WORD_COUNTS_TO_KAFKA_SQL = f"""
 SELECT seq, pos, word AS key, word || ',' || CAST(count AS VARCHAR) AS value FROM ({RUNNING_WORD_COUNT_SQL})
 """
@@ -327,4 +349,5 @@ BY_QUERY = {
     "word_count_stream_job": RUNNING_WORD_COUNT_SQL,
     "word_counts_to_kafka": WORD_COUNTS_TO_KAFKA_SQL,
     "sensor_max_upsert": GROUP_MAX_SQL,
+    "window_report_job": WINDOW_REPORT_JOB_SQL,
 }

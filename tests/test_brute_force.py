@@ -80,3 +80,28 @@ def test_scalar_hash_job_both_forms(spark, sf0001):
     cols = ["seq", "id", "ts", "hash"]
     assert_same_rows(streams.hashed_readings(parsed), streams.hashed_readings_sql(spark, parsed), cols, rel=0.0)
     assert len(rows) == parsed.count()
+
+
+def test_rendered_readings(spark, sf0001):
+    from rivulet.functions.strings import jvm_double_text
+
+    parsed = [(r["seq"], brute.parse(r["line"])) for r in brute.table(sf0001, "sensor_lines")]
+    parsed = [(s, p) for s, p in parsed if p is not None]
+    lines = [(f"result> {i},{t},{jvm_double_text(v)}",) for _, (i, t, v) in parsed]
+    assert_same_rows(readings.labelled_readings_text(spark, sf0001), frame(lines, ["line"]), ["line"])
+    msgs = [(s, i, f"{i},{t},{jvm_double_text(v)}") for s, (i, t, v) in parsed]
+    cols = ["seq", "key", "value"]
+    assert_same_rows(readings.readings_to_kafka(spark, sf0001), frame(msgs, cols), cols)
+
+
+def test_csv_sinks_round_trip(spark, sf0001):
+    cols = ["id", "timestamp", "temperature"]
+    expected = [(i, t, v) for _, _, _, i, t, v in brute.kafka_readings(sf0001)]
+    assert_same_rows(kafka.kafka_readings_csv_sink(spark, sf0001), frame(expected, cols), cols, rel=0.0)
+    kept = []
+    for r in brute.table(sf0001, "sensor_lines"):
+        p = brute.parse(r["line"])
+        if p is not None and p[0] == "sensor_1":
+            kept.append(("sensor_1", p[2]))
+    assert_same_rows(streams.readings_filter_sink_job(spark, sf0001), frame(kept, ["id", "temperature"]),
+                     ["id", "temperature"], rel=0.0)
