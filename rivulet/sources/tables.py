@@ -22,8 +22,13 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(table_dir, name))
 
 
+# Files per micro-batch when a stored table is replayed as a stream. It bounds the rows a
+# micro-batch (and so one key's state call) holds when a large table is many files.
+DEFAULT_FILES_PER_TRIGGER = 64
+
+
 def read_table_stream(
-    spark: SparkSession, table_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, table_dir: str, name: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Streaming read of a named table's parquet files with the declared schema."""
     reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")

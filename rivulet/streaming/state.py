@@ -24,7 +24,11 @@ K = doubles.kind_col
 
 
 def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    pdf = pd.concat(list(chunks), ignore_index=True)
+    """All rows of the key in this micro-batch, in arrival order."""
+    parts = list(chunks)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(order) == 1 and pdf[order[0]].is_monotonic_increasing:
+        return pdf.reset_index(drop=True)
     return pdf.sort_values(order, kind="stable").reset_index(drop=True)
 
 

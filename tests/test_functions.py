@@ -87,6 +87,7 @@ def test_double_text_column_keeps_null_and_nan(spark):
     assert [r[0] for r in df.select(double_text(F.col("x"))).collect()] == ["39.0", None, "NaN", "1.0E-5"]
 
 
+# Sensor lines made up for the test, many of them deliberately malformed.
 PARSE_CASES = [
     ("a,1,2.0,extra", ("a", 1, 2.0)),
     ("a,1", None),

@@ -74,3 +74,17 @@ def test_decode_and_parse_messages(spark):
     got = {(r.partition, r.offset): r.id for r in readings.collect()}
     assert got == {(0, 0): "sensor_1", (0, 1): "sensor_�", (0, 3): "sensor_1"}
     assert {(r.partition, r.offset) for r in quarantine.collect()} == {(0, 2), (1, 7)}
+
+
+def test_sink_jobs_refuse_existing_target(spark, sf0001):
+    from rivulet.plans import kafka as kafka_jobs
+    from rivulet.plans import streams
+
+    target = work_path(spark, "existing-target")
+    spark.createDataFrame([("x",)], "v string").write.text(target)
+    before = sorted(r.value for r in read_text_lines(spark, target).collect())
+    with pytest.raises(FileExistsError):
+        streams.readings_filter_sink_job(spark, sf0001, target=target)
+    with pytest.raises(FileExistsError):
+        kafka_jobs.kafka_readings_csv_sink(spark, sf0001, target=target)
+    assert sorted(r.value for r in read_text_lines(spark, target).collect()) == before
