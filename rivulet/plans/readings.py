@@ -45,70 +45,87 @@ def csv_table_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def group_max(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Highest temperature per sensor (NaN above every number; null when all are null)."""
     return relational.group_max(_readings(spark, table_dir))
 
 
 def avg_per_sensor(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Count of non-null temperatures and their average per sensor, through the named aggregate."""
     return relational.avg_per_sensor(_readings(spark, table_dir))
 
 
 def top2_per_key(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The two highest temperatures per sensor as (rank, temp), padded with the lowest double."""
     return relational.top2_per_key(_readings(spark, table_dir), pad=True)
 
 
 def top2_per_key_unpadded(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The two highest temperatures per sensor, without padding rows."""
     return relational.top2_per_key(_readings(spark, table_dir), pad=False)
 
 
 def over_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per reading: count and average over it and the two readings of its sensor before it."""
     return windows.over_rows(_readings(spark, table_dir), preceding=2)
 
 
 def over_rows_sql(spark: SparkSession, table_dir: str) -> DataFrame:
+    """`over_rows` written as an SQL named window."""
     return windows.over_rows_sql(spark, _readings(spark, table_dir), preceding=2)
 
 
 def over_rows_10(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per reading: count and average over it and the ten readings of its sensor before it."""
     return windows.over_rows(_readings(spark, table_dir), preceding=10)
 
 
 def over_unbounded_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per reading: running count and average over all earlier readings of its sensor."""
     return windows.over_unbounded_rows(_readings(spark, table_dir))
 
 
 def over_unbounded_range(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per reading: count and average over readings of its sensor at or before its time."""
     return windows.over_unbounded_range(_readings(spark, table_dir))
 
 
 def over_time_range(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per reading: count and average over its sensor's readings in the trailing minute."""
     return windows.over_time_range(_readings(spark, table_dir), range_seconds=60)
 
 
 def tumble_count_10min(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Readings per sensor per 10-minute tumbling window, with the window end."""
     return windows.tumble_count(_readings(spark, table_dir), "10 minutes")
 
 
 def tumble_count_10s(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Readings per sensor per 10-second tumbling window, as an SQL group-by over a view."""
     return windows.tumble_count_sql(spark, _readings(spark, table_dir), "10 seconds")
 
 
 def tumble_stats_10min(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Count, average and maximum temperature per sensor per 10-minute window."""
     return windows.tumble_stats(_readings(spark, table_dir), "10 minutes")
 
 
 def window_top2_10min(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The two highest temperatures per sensor and 10-minute window, padded."""
     return windows.window_top2(_readings(spark, table_dir), "10 minutes", pad=True)
 
 
 def max_changelog(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Retract-and-insert changelog of each sensor's running maximum, in seq order."""
     return changelog.max_changelog(_readings(spark, table_dir))
 
 
 def avg_changelog(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Retract-and-insert changelog of each sensor's running average, in seq order."""
     return changelog.avg_changelog(_readings(spark, table_dir))
 
 
 def top2_changelog(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For every reading, retraction of its sensor's previous top-2 and insertion of the new."""
     return changelog.top2_changelog(_readings(spark, table_dir))
 
 
@@ -183,16 +200,19 @@ def watermark_late_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def tumble_count_10min_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Final 10-minute window counts of the stream under a 1-second watermark."""
     kept = watermark.drop_late(_readings(spark, table_dir), "late_10m", delay_seconds=1)
     return windows.tumble_count(kept, "10 minutes")
 
 
 def tumble_count_10s_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Final 10-second window counts (SQL) of the stream under a 1-second watermark."""
     kept = watermark.drop_late(_readings(spark, table_dir), "late_10s", delay_seconds=1)
     return windows.tumble_count_sql(spark, kept, "10 seconds")
 
 
 def tumble_stats_10min_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Final 10-minute window statistics of the stream under a 1-second watermark."""
     kept = watermark.drop_late(_readings(spark, table_dir), "late_10m", delay_seconds=1)
     return windows.tumble_stats(kept, "10 minutes")
 
@@ -202,14 +222,17 @@ def _on_time_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def stream_over_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Three-row OVER results of the stream for the readings its watermark keeps."""
     return windows.over_rows(_on_time_rows(spark, table_dir), preceding=2)
 
 
 def stream_over_time_range(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Trailing-minute OVER results of the stream for the readings its watermark keeps."""
     return windows.over_time_range(_on_time_rows(spark, table_dir), range_seconds=60)
 
 
 def stream_over_unbounded_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Running OVER results of the stream for the readings its watermark keeps."""
     return windows.over_unbounded_rows(_on_time_rows(spark, table_dir))
 
 
