@@ -9,8 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # Padding for a missing top-2 rank: the lowest finite double, -Double.MAX_VALUE.
 LOWEST_DOUBLE = -1.7976931348623157e308
@@ -35,6 +38,24 @@ def avg_temp(col: str | Column) -> Column:
     return F.sum(c) / F.count(c)
 
 
+@F.arrow_udf(DoubleType())
+def _avg_temp_arrow(values: pa.Array) -> float:
+    known = values.drop_null()
+    if len(known) == 0:
+        return None
+    return pc.sum(known).as_py() / len(known)
+
+
+def register_avg_temp(spark: SparkSession, name: str = "avg_temp") -> str:
+    """Register the user-defined average as an SQL aggregate: `SELECT id, avg_temp(t) ... GROUP BY id`.
+
+    It runs as an Arrow grouped aggregate, which sees each group's values whole (nulls and NaN
+    stay distinct) but cannot combine partial results; `avg_temp` is the form for large groups.
+    """
+    spark.udf.register(name, _avg_temp_arrow)
+    return name
+
+
 def avg_per_sensor(readings: DataFrame, key: str = "id", value: str = "temperature") -> DataFrame:
     """Count of non-null values and their average per key."""
     return keyed(readings, key).groupBy(key).agg(

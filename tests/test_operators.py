@@ -125,3 +125,11 @@ def test_lateral_split_forms_agree(spark):
     assert got[(3, 0)] == ("word_split", "word_length=0")
     assert got[(5, 1)] == ("word_split\U0001F600", "word_length=2")
     assert sorted(k for k in got if k[0] == 4) == [(4, 0), (4, 1), (4, 2)]
+
+
+def test_avg_temp_sql_aggregate_equals_native(spark, sf001):
+    r = _readings(spark, sf001)
+    name = relational.register_avg_temp(spark, "avg_temp_test")
+    by_sql = spark.sql(
+        f"SELECT id, {name}(temperature) AS avg_temperature FROM {{r}} WHERE id IS NOT NULL GROUP BY id", r=r)
+    assert_same_rows(by_sql, relational.avg_per_sensor(r), ["id", "avg_temperature"], rel=1e-12)
