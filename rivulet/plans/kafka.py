@@ -27,7 +27,15 @@ TEXT_TOPIC = "text-lines"
 MESSAGE_ORDER = ["msg_time", "partition", "offset"]
 
 
-def message_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+def message_stream(spark: SparkSession, table_dir: str, brokers: str | None = None,
+                   topic: str | None = None, group_id: str | None = None) -> DataFrame:
+    """Messages as a stream: from the brokers when a broker list is given (subscribing to
+    `topic` with consumer group `group_id`, from the earliest offsets), otherwise from the
+    captured topic table in `table_dir`."""
+    if brokers:
+        from rivulet.sources.kafka import kafka_source
+
+        return kafka_source(spark, brokers, topic or READINGS_TOPIC, group_id)
     return read_table_stream(spark, table_dir, "kafka_messages")
 
 
@@ -66,13 +74,14 @@ def _paths(spark: SparkSession, job: str) -> dict[str, str]:
     return {n: f"{root}/{n}" for n in ("out", "text", "quarantine", "ck", "ck2", "ckq")}
 
 
-def kafka_echo_job(spark: SparkSession, table_dir: str, topic: str = READINGS_TOPIC) -> DataFrame:
+def kafka_echo_job(spark: SparkSession, table_dir: str, topic: str = READINGS_TOPIC,
+                   brokers: str | None = None, group_id: str | None = None) -> DataFrame:
     """Each message value of one topic as a text line; offsets checkpointed.
 
     Writes the text lines and, beside them, (partition, offset, value) records; returns the latter.
     """
     p = _paths(spark, "kafka_echo_job")
-    values = message_stream(spark, table_dir).where(F.col("topic") == topic).select(
+    values = message_stream(spark, table_dir, brokers, topic, group_id).where(F.col("topic") == topic).select(
         "partition", "offset", decoded_text(F.col("value")).alias("value")
     )
     runner.finish(
@@ -83,45 +92,49 @@ def kafka_echo_job(spark: SparkSession, table_dir: str, topic: str = READINGS_TO
     return runner.read_output(spark, p["out"], values)
 
 
-def _changelog_job(spark, table_dir, job, build, columns):
+def _changelog_job(spark, table_dir, job, build, columns, brokers=None, group_id=None):
     p = _paths(spark, job)
-    readings, quarantine = decode_readings(message_stream(spark, table_dir))
+    readings, quarantine = decode_readings(message_stream(spark, table_dir, brokers, READINGS_TOPIC, group_id))
     rows = build(readings).select(*columns)
     runner.finish(runner.start_append(rows, p["out"], p["ck"]), runner.start_append(quarantine, p["quarantine"], p["ckq"]))
     return runner.read_output(spark, p["out"], rows)
 
 
-def kafka_max_changelog(spark: SparkSession, table_dir: str) -> DataFrame:
+def kafka_max_changelog(spark: SparkSession, table_dir: str, brokers: str | None = None,
+                        group_id: str | None = None) -> DataFrame:
     """One row per message that changes its sensor's running maximum, with the new maximum."""
     return _changelog_job(
         spark, table_dir, "kafka_max_changelog",
         lambda r: state.max_changelog_stream(r, MESSAGE_ORDER, inserts_only=True),
-        ["partition", "offset", "id", "max_temperature"],
+        ["partition", "offset", "id", "max_temperature"], brokers, group_id,
     )
 
 
-def kafka_avg_changelog(spark: SparkSession, table_dir: str) -> DataFrame:
+def kafka_avg_changelog(spark: SparkSession, table_dir: str, brokers: str | None = None,
+                        group_id: str | None = None) -> DataFrame:
     """Retract-and-insert changelog of each sensor's running average over the topic."""
     return _changelog_job(
         spark, table_dir, "kafka_avg_changelog",
         lambda r: state.avg_changelog_stream(r, MESSAGE_ORDER),
-        ["partition", "offset", "step", "is_insert", "id", "avg_temperature"],
+        ["partition", "offset", "step", "is_insert", "id", "avg_temperature"], brokers, group_id,
     )
 
 
-def kafka_top2_changelog(spark: SparkSession, table_dir: str) -> DataFrame:
+def kafka_top2_changelog(spark: SparkSession, table_dir: str, brokers: str | None = None,
+                         group_id: str | None = None) -> DataFrame:
     """For every reading of the topic, retract the sensor's old top-2 and insert the new."""
     return _changelog_job(
         spark, table_dir, "kafka_top2_changelog",
         lambda r: state.top2_changelog_stream(r, MESSAGE_ORDER),
-        ["partition", "offset", "step", "is_insert", "id", "temp", "rank"],
+        ["partition", "offset", "step", "is_insert", "id", "temp", "rank"], brokers, group_id,
     )
 
 
-def kafka_word_count_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+def kafka_word_count_stream(spark: SparkSession, table_dir: str, brokers: str | None = None,
+                            group_id: str | None = None) -> DataFrame:
     """Running count per non-empty word of the text topic; returns the final totals."""
     p = _paths(spark, "kafka_word_count_stream")
-    lines = message_stream(spark, table_dir).where(F.col("topic") == TEXT_TOPIC).select(
+    lines = message_stream(spark, table_dir, brokers, TEXT_TOPIC, group_id).where(F.col("topic") == TEXT_TOPIC).select(
         "partition", "offset", decoded_text(F.col("value")).alias("value")
     ).where(F.col("value").isNotNull())
     tokens = text_ops.words(text_ops.tokenize(lines, "value", keep=("partition", "offset")))
@@ -131,13 +144,14 @@ def kafka_word_count_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     return runner.read_epochs(spark, p["out"], counts).groupBy("word").agg(F.max("count").alias("count"))
 
 
-def kafka_readings_csv_sink(spark: SparkSession, table_dir: str, target: str | None = None) -> DataFrame:
+def kafka_readings_csv_sink(spark: SparkSession, table_dir: str, target: str | None = None,
+                            brokers: str | None = None, group_id: str | None = None) -> DataFrame:
     """Readings of the topic written as a new headerless CSV table (id, timestamp, temperature), read back."""
     p = _paths(spark, "kafka_readings_csv_sink")
     target = target or p["out"]
     if path_exists(spark, target):
         raise FileExistsError(f"target exists: {target}")
-    readings, quarantine = decode_readings(message_stream(spark, table_dir))
+    readings, quarantine = decode_readings(message_stream(spark, table_dir, brokers, READINGS_TOPIC, group_id))
     rows = readings.select("id", "timestamp", "temperature")
     runner.finish(
         runner.start_append(rows, target, p["ck"], fmt="csv", options=CSV_OPTIONS),
