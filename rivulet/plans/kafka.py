@@ -53,9 +53,8 @@ def decode_readings(msgs: DataFrame, topic: str = READINGS_TOPIC) -> tuple[DataF
     decoded = msgs.where(F.col("topic") == topic).select(
         "partition", "offset", F.col("timestamp").alias("msg_time"), decoded_text(F.col("value")).alias("line")
     )
-    return parse_readings(decoded, "line", keep=("partition", "offset", "msg_time"))[0].select(
-        "partition", "offset", "msg_time", "id", "timestamp", "temperature"
-    ), parse_readings(decoded, "line", keep=("partition", "offset"))[1]
+    readings, quarantine = parse_readings(decoded, "line", keep=("partition", "offset", "msg_time"))
+    return readings, quarantine.select("partition", "offset", "line")
 
 
 def kafka_readings(spark: SparkSession, table_dir: str) -> DataFrame:
