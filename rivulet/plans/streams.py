@@ -268,3 +268,39 @@ def latest_version(spark: SparkSession, target: str, below: int | None = None) -
     if top is None:
         return None
     return spark.read.parquet(f"{target}/v={top}")
+
+
+def window_report_stream(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """The window report as a streaming job over a stream of sensor lines (seq, batch, line).
+
+    Four append-only queries under a 1-second watermark: 10-minute and 10-second window counts,
+    and the three-row OVER frame reported twice ('over_rows', 'over_rows_sql'). Invalid lines go
+    to a quarantine. When the input ends, windows and rows still held in state are flushed.
+    Returns the rows of all four reports.
+    """
+    from rivulet.functions.time import valid_event_second
+    from rivulet.operators.readings import parse_readings as parse_lines
+    from rivulet.streaming import event_time
+
+    readings, quarantine = parse_lines(lines, "line", keep=("seq", "batch"))
+    readings = readings.where(valid_event_second(F.col("timestamp")))
+    null_ts = F.lit(None).cast("timestamp")
+    tumble_10m = event_time.window_job(spark, readings, f"{root}/tumble_10m", f"{root}/ck_10m", "10 minutes")
+    tumble_10s = event_time.window_job(spark, readings, f"{root}/tumble_10s", f"{root}/ck_10s", "10 seconds")
+    over = event_time.over_job(spark, readings, f"{root}/over_rows", f"{root}/ck_over", ("rows", 2))
+    runner.finish(runner.start_append(quarantine, f"{root}/quarantine", f"{root}/ck_q"))
+
+    def windows_report(df: DataFrame, report: str) -> DataFrame:
+        return df.select(F.lit(report).alias("report"), "id", F.lit(None).cast("bigint").alias("seq"),
+                         null_ts.alias("ts"), "window_end", "cnt", F.lit(None).cast("double").alias("avg_temperature"))
+
+    def over_report(report: str) -> DataFrame:
+        return over.select(F.lit(report).alias("report"), "id", "seq", F.timestamp_seconds("timestamp").alias("ts"),
+                           null_ts.alias("window_end"), "cnt", "avg_temperature")
+
+    return (
+        windows_report(tumble_10m, "tumble_10m")
+        .unionByName(windows_report(tumble_10s, "tumble_10s"))
+        .unionByName(over_report("over_rows"))
+        .unionByName(over_report("over_rows_sql"))
+    )
