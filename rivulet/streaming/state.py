@@ -54,10 +54,57 @@ def _input(df: DataFrame, order: list[str], key: str, value: str) -> DataFrame:
 # --- changelogs ---------------------------------------------------------------------------
 
 
+def drop_dominated(df: DataFrame, order: list[str], key: str, value: str) -> DataFrame:
+    """Drop rows that cannot raise their key's running maximum, before the shuffle.
+
+    Within each partition (and across its Arrow batches) a row is dropped when an earlier row
+    of the same key in that partition, in arrival order, is at least as large (NaN above every
+    number). Such a row is at or below the key's maximum whatever other partitions hold, so
+    the maximum's changelog is unchanged, while a hot key ships only its record-setting rows.
+    `value` must be split into value and kind (`doubles.split_column`).
+    """
+    kind = K(value)
+    schema = df.schema
+
+    def keep_candidates(batches):
+        # Greatest (is NaN, value) seen so far per key in this partition.
+        carried = pd.DataFrame({key: pd.Series([], dtype=object), "_nan": pd.Series([], dtype=bool),
+                                "_v": pd.Series([], dtype=float)})
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
+            rows = pd.DataFrame({
+                key: pdf[key].to_numpy(),
+                "_nan": (pdf[kind] == doubles.NAN).to_numpy(),
+                "_v": np.where(pdf[kind] == doubles.NAN, -np.inf, pdf[value].to_numpy(dtype=float)),
+                "_row": np.arange(len(pdf)),
+            })
+            both = pd.concat([carried.assign(_row=-1), rows], ignore_index=True)
+            g = both.groupby(key, sort=False)
+            both["_cnan"] = g["_nan"].cummax()
+            both["_cv"] = g["_v"].cummax()
+            g = both.groupby(key, sort=False)
+            first = (g.cumcount() == 0).to_numpy()
+            prev_nan = g["_cnan"].shift(1, fill_value=False).to_numpy(dtype=bool)
+            prev_v = g["_cv"].shift(1, fill_value=-np.inf).to_numpy(dtype=float)
+            raises = ~prev_nan & (both["_nan"].to_numpy(dtype=bool) | (both["_v"].to_numpy(dtype=float) > prev_v))
+            keep = (first | raises) & (both["_row"].to_numpy() >= 0)
+            last = both.groupby(key, sort=False).tail(1)
+            carried = pd.DataFrame({key: last[key].to_numpy(), "_nan": last["_cnan"].to_numpy(dtype=bool),
+                                    "_v": last["_cv"].to_numpy(dtype=float)})
+            yield pdf.iloc[both["_row"].to_numpy()[keep]]
+
+    return df.mapInPandas(keep_candidates, schema)
+
+
 def max_changelog_stream(df: DataFrame, order: list[str], key: str = "id", value: str = "temperature",
                          inserts_only: bool = False) -> DataFrame:
     """Changelog of the running maximum per key (NaN greatest): order columns, step, is_insert,
-    key, max_temperature. With `inserts_only`, only the insertions (the successive maxima)."""
+    key, max_temperature. With `inserts_only`, only the insertions (the successive maxima).
+
+    Rows dominated inside their partition are dropped before the shuffle (`drop_dominated`).
+    """
     src = _input(df, order, key, value)
 
     def fold(k, chunks, state: GroupState):
@@ -81,12 +128,15 @@ def max_changelog_stream(df: DataFrame, order: list[str], key: str = "id", value
         out[key] = k[0]
         yield out[[*order, "step", "is_insert", key, "max_temperature", K("max_temperature")]]
 
-    return _apply(
-        src, key, value, fold,
+    prepared = drop_dominated(doubles.split_column(src, value), order, key, value)
+    out = prepared.groupBy(key).applyInPandasWithState(
+        fold,
         f"{_types(src, order)}, step int, is_insert boolean, `{key}` string, max_temperature double, {K('max_temperature')} int",
         "max double, max_kind int",
-        ["max_temperature"],
+        "append",
+        GroupStateTimeout.NoTimeout,
     )
+    return doubles.join_column(out, "max_temperature")
 
 
 def avg_changelog_stream(df: DataFrame, order: list[str], key: str = "id", value: str = "temperature") -> DataFrame:

@@ -131,3 +131,19 @@ def test_running_word_count_stream_equals_batch(spark, sf0001, tmp_path_factory)
     got = run_stream(spark, watched, TEXT_LINES, build, f"{root}/out", f"{root}/ck")
     expected = text_ops.running_word_count(text_ops.words(text_ops.tokenize(lines)))
     assert_same_rows(got, expected, ["seq", "pos", "word", "count"], rel=0.0)
+
+
+def test_drop_dominated_keeps_only_rows_that_can_raise_the_maximum(spark):
+    from rivulet.streaming import doubles
+
+    # Made-up readings: repeats, ties, NaN, several keys, spread over small Arrow batches.
+    rows = [(1, "a", 1.0), (2, "a", 0.5), (3, "b", 2.0), (4, "a", 1.0), (5, "a", 3.0), (6, "b", float("nan")),
+            (7, "b", 5.0), (8, "a", 3.0), (9, "c", -1.0), (10, "a", 4.0)]
+    df = spark.createDataFrame(rows, "seq long, id string, temperature double").coalesce(1)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        kept = state.drop_dominated(doubles.split_column(df, "temperature"), ["seq"], "id", "temperature")
+        assert sorted(r.seq for r in kept.collect()) == [1, 3, 5, 6, 9, 10]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
