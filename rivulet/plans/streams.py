@@ -16,7 +16,6 @@ from rivulet.functions.sql import register_scaled_hash, register_split_function
 from rivulet.functions.strings import scaled_hash
 from rivulet.operators import text as text_ops
 from rivulet.operators.readings import parse_readings, with_event_time
-from rivulet.schemas import READING
 from rivulet.sources.csv import CSV_OPTIONS, csv_scan, read_written_csv
 from rivulet.sources.tables import read_table_stream
 from rivulet.streaming import runner, state

@@ -1,7 +1,6 @@
 """Sources and sinks: CSV tables, text folders and Kafka-shaped messages, with odd rows built here."""
 
 import math
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
