@@ -105,3 +105,14 @@ def test_csv_sinks_round_trip(spark, sf0001):
             kept.append(("sensor_1", p[2]))
     assert_same_rows(streams.readings_filter_sink_job(spark, sf0001), frame(kept, ["id", "temperature"]),
                      ["id", "temperature"], rel=0.0)
+
+
+def test_max_changelog_text_lines(spark, sf0001):
+    from rivulet.functions.strings import jvm_double_text
+
+    rows = [r for r in brute.table(sf0001, "sensor_readings") if r["id"] is not None and r["temperature"] is not None]
+    ordered = sorted((r["seq"], r["id"], r["temperature"]) for r in rows)
+    expected = [(seq, step, f"({'true' if ins else 'false'},({key},{jvm_double_text(v)}))")
+                for seq, step, ins, key, v in brute.max_changes(ordered)]
+    cols = ["seq", "step", "line"]
+    assert_same_rows(readings.max_changelog_text(spark, sf0001), frame(expected, cols), cols)
