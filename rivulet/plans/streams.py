@@ -241,11 +241,7 @@ def sensor_max_upsert(spark: SparkSession, table_dir: str, target: str | None =
     )
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        current = latest_version(spark, target, below=epoch_id)
-        merged = batch if current is None else (
-            current.join(batch.select("id"), "id", "left_anti").unionByName(batch)
-        )
-        merged.write.mode("overwrite").parquet(f"{target}/v={epoch_id}")
+        merge_version(spark, target, batch, epoch_id)
 
     q = (
         changes.writeStream.outputMode("update").foreachBatch(merge)
@@ -256,6 +252,14 @@ def sensor_max_upsert(spark: SparkSession, table_dir: str, target: str | None =
     return table if table is not None else spark.createDataFrame([], changes.schema)
 
 
+def merge_version(spark: SparkSession, target: str, changes: DataFrame, version: int) -> None:
+    """Write version `version` of an id-keyed table: the latest earlier version with `changes`
+    merged in by id. Writing the same version again from the same changes gives the same rows."""
+    current = latest_version(spark, target, below=version)
+    merged = changes if current is None else current.join(changes.select("id"), "id", "left_anti").unionByName(changes)
+    merged.write.mode("overwrite").parquet(f"{target}/v={version}")
+
+
 def latest_version(spark: SparkSession, target: str, below: int | None = None) -> DataFrame | None:
     """Highest written version `v=n` of an upserted table (optionally below n), or None."""
     if not path_exists(spark, target):

@@ -147,3 +147,21 @@ def test_drop_dominated_keeps_only_rows_that_can_raise_the_maximum(spark):
         assert sorted(r.seq for r in kept.collect()) == [1, 3, 5, 6, 9, 10]
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+
+
+def test_upsert_versions_are_idempotent(spark, tmp_path_factory):
+    from rivulet.plans.streams import latest_version, merge_version
+
+    target = str(tmp_path_factory.mktemp("upsert")) + "/table"
+    schema = "id string, max_temperature double"
+    merge_version(spark, target, spark.createDataFrame([("a", 1.0), ("b", 2.0)], schema), 0)
+    second = spark.createDataFrame([("b", 5.0), ("c", float("nan"))], schema)
+    merge_version(spark, target, second, 1)
+    once = sorted(map(repr, latest_version(spark, target).collect()))
+    # A replay of micro-batch 1 after a failure rewrites the same version.
+    merge_version(spark, target, second, 1)
+    again_rows = latest_version(spark, target).collect()
+    again = sorted(map(repr, again_rows))
+    assert once == again
+    got = {r.id: r.max_temperature for r in again_rows}
+    assert got["a"] == 1.0 and got["b"] == 5.0 and got["c"] != got["c"] and len(got) == 3
