@@ -57,10 +57,12 @@ def _input(df: DataFrame, order: list[str], key: str, value: str) -> DataFrame:
 def drop_dominated(df: DataFrame, order: list[str], key: str, value: str) -> DataFrame:
     """Drop rows that cannot raise their key's running maximum, before the shuffle.
 
-    Within each partition (and across its Arrow batches) a row is dropped when an earlier row
-    of the same key in that partition, in arrival order, is at least as large (NaN above every
-    number). Such a row is at or below the key's maximum whatever other partitions hold, so
-    the maximum's changelog is unchanged, while a hot key ships only its record-setting rows.
+    Within each partition a row is dropped when an earlier row of the same key in that
+    partition, in arrival order, is at least as large (NaN above every number). Such a row is at
+    or below the key's maximum whatever other partitions hold, so the maximum's changelog is
+    unchanged, while a hot key ships only its record-setting rows. Maxima are carried from one
+    Arrow batch to the next only when the next batch lies wholly after the rows seen so far;
+    otherwise the carry restarts, which only keeps more rows.
     `value` must be split into value and kind (`doubles.split_column`).
     """
     kind = K(value)
@@ -68,12 +70,17 @@ def drop_dominated(df: DataFrame, order: list[str], key: str, value: str) -> Dat
 
     def keep_candidates(batches):
         # Greatest (is NaN, value) seen so far per key in this partition.
-        carried = pd.DataFrame({key: pd.Series([], dtype=object), "_nan": pd.Series([], dtype=bool),
-                                "_v": pd.Series([], dtype=float)})
+        empty = pd.DataFrame({key: pd.Series([], dtype=object), "_nan": pd.Series([], dtype=bool),
+                              "_v": pd.Series([], dtype=float)})
+        carried, last_seen = empty, None
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
+            first = tuple(pdf[order].iloc[0])
+            if last_seen is not None and not first > last_seen:
+                carried = empty
+            last_seen = tuple(pdf[order].iloc[-1])
             rows = pd.DataFrame({
                 key: pdf[key].to_numpy(),
                 "_nan": (pdf[kind] == doubles.NAN).to_numpy(),

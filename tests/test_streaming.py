@@ -165,3 +165,19 @@ def test_upsert_versions_are_idempotent(spark, tmp_path_factory):
     assert once == again
     got = {r.id: r.max_temperature for r in again_rows}
     assert got["a"] == 1.0 and got["b"] == 5.0 and got["c"] != got["c"] and len(got) == 3
+
+
+def test_drop_dominated_with_unsorted_partition(spark):
+    from rivulet.streaming import doubles
+
+    # Made-up readings whose partition is not in arrival order across Arrow batches: the later
+    # batch holds the earlier readings, which must survive.
+    rows = [(10, "a", 5.0), (11, "a", 6.0), (12, "a", 7.0), (1, "a", 3.0), (2, "a", 4.0), (3, "a", 1.0)]
+    df = spark.createDataFrame(rows, "seq long, id string, temperature double").coalesce(1)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        kept = state.drop_dominated(doubles.split_column(df, "temperature"), ["seq"], "id", "temperature")
+        assert sorted(r.seq for r in kept.collect()) == [1, 2, 10, 11, 12]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
