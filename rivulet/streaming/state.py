@@ -200,15 +200,14 @@ def top2_changelog_stream(df: DataFrame, order: list[str], key: str = "id", valu
         retract = np.ones(len(f), dtype=bool)
         retract[0] = bool(seen)
         state.update((float(f[-1]), float(s[-1]), True))
-        base = pdf[order].reset_index(drop=True)
-        out = pd.concat([
-            base[retract].assign(step=0, is_insert=False, temp=pf[retract], rank=1),
-            base[retract].assign(step=1, is_insert=False, temp=ps[retract], rank=2),
-            base.assign(step=2, is_insert=True, temp=f, rank=1),
-            base.assign(step=3, is_insert=True, temp=s, rank=2),
-        ], ignore_index=True)
+        n, nr = len(f), int(retract.sum())
+        out = {c: np.concatenate([pdf[c].to_numpy()[retract]] * 2 + [pdf[c].to_numpy()] * 2) for c in order}
+        out["step"] = np.repeat(np.array([0, 1, 2, 3], dtype=np.int32), [nr, nr, n, n])
+        out["is_insert"] = np.repeat(np.array([False, False, True, True]), [nr, nr, n, n])
         out[key] = k[0]
-        yield out[[*order, "step", "is_insert", key, "temp", "rank"]]
+        out["temp"] = np.concatenate([pf[retract], ps[retract], f, s])
+        out["rank"] = np.repeat(np.array([1, 2, 1, 2], dtype=np.int32), [nr, nr, n, n])
+        yield pd.DataFrame(out)[[*order, "step", "is_insert", key, "temp", "rank"]]
 
     return _apply(
         src, key, value, fold,
