@@ -289,7 +289,7 @@ def window_report_stream(spark: SparkSession, lines: DataFrame, root: str) -> Da
     readings = readings.where(valid_event_second(F.col("timestamp")))
     null_ts = F.lit(None).cast("timestamp")
     tumble_10m = event_time.window_job(spark, readings, f"{root}/tumble_10m", f"{root}/ck_10m", "10 minutes")
-    tumble_10s = event_time.window_job(spark, readings, f"{root}/tumble_10s", f"{root}/ck_10s", "10 seconds")
+    tumble_10s = event_time.window_job(spark, readings, f"{root}/tumble_10s", f"{root}/ck_10s", "10 seconds", sql=True)
     over = event_time.over_job(spark, readings, f"{root}/over_rows", f"{root}/ck_over", ("rows", 2))
     runner.finish(runner.start_append(quarantine, f"{root}/quarantine", f"{root}/ck_q"))
 

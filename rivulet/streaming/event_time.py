@@ -50,6 +50,21 @@ def window_stats_stream(readings: DataFrame, size: str = "10 minutes", delay_sec
     return out
 
 
+WINDOW_COUNT_SQL = """
+SELECT id, window(ts, '{size}').end AS window_end, count(1) AS cnt
+FROM {{rows}}
+GROUP BY id, window(ts, '{size}')
+"""
+
+
+def window_count_stream_sql(spark: SparkSession, readings: DataFrame, size: str = "10 seconds",
+                            delay_seconds: int = 1) -> DataFrame:
+    """`window_stats_stream` counts written in SQL over a streaming view that carries the watermark."""
+    rows = _event_rows(readings).withColumn("ts", F.timestamp_seconds("timestamp")).withWatermark(
+        "ts", f"{int(delay_seconds)} seconds")
+    return spark.sql(WINDOW_COUNT_SQL.format(size=size), rows=rows)
+
+
 def start_window_job(spark: SparkSession, rows: DataFrame, out: str, checkpoint: str, **kw):
     """Start an append-mode window query with the exact late-row rule."""
     previous = spark.conf.get(ALLOW_MULTIPLE, "true")
@@ -76,9 +91,13 @@ def open_windows(spark: SparkSession, checkpoint: str, stats: bool = False) -> D
 
 
 def window_job(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str, size: str,
-               stats: bool = False, delay_seconds: int = 1) -> DataFrame:
-    """Run a window query over all present input; return closed windows plus the final flush."""
-    rows = window_stats_stream(readings, size, delay_seconds, stats)
+               stats: bool = False, delay_seconds: int = 1, sql: bool = False) -> DataFrame:
+    """Run a window query over all present input; return closed windows plus the final flush.
+    With `sql`, the counts come from the SQL form (`window_count_stream_sql`)."""
+    if sql:
+        rows = window_count_stream_sql(spark, readings, size, delay_seconds)
+    else:
+        rows = window_stats_stream(readings, size, delay_seconds, stats)
     runner.finish(start_window_job(spark, rows, out, checkpoint))
     closed = runner.read_output(spark, out, rows)
     return closed.unionByName(open_windows(spark, checkpoint, stats))
