@@ -6,9 +6,9 @@ from its own row count and span, so that a bucket holds about `target_rows` rows
 a key with fewer rows keeps one bucket (a plain per-key window), a hot key is spread over many
 tasks. Buckets are ranges of the order column, so they follow the key's order.
 
-The per-key statistics table has one row per key. It is broadcast when a count shows it holds
-at most `BROADCAST_KEYS` keys, and joined by key otherwise (where adaptive execution splits
-skewed partitions).
+The per-key statistics table has one row per key. It is checkpointed (computed once), then
+broadcast when a count shows it holds at most `BROADCAST_KEYS` keys, and joined by key
+otherwise (where adaptive execution splits skewed partitions).
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.config import checkpoint_root
+
 DEFAULT_TARGET_ROWS = 1_000_000
 BROADCAST_KEYS = 2_000_000
 
@@ -33,7 +35,9 @@ def with_buckets(
     )
     span = (F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1.0)
     width = F.greatest(F.lit(float(min_width)), F.ceil(span * float(target_rows) / F.col("_n")).cast("double"))
-    stats = stats.select(*keys, width.alias("_w"))
+    # Computed once: checkpointed to the shared folder, then sized and joined.
+    checkpoint_root(df.sparkSession)
+    stats = stats.select(*keys, width.alias("_w")).checkpoint()
     if stats.count() <= BROADCAST_KEYS:
         stats = F.broadcast(stats)
     return df.join(stats, keys).withColumn("_b", bucket_of(F.col(order), F.col("_w")))

@@ -45,13 +45,15 @@ def test_native_plan(spark, sf0001, name):
     assert "SinglePartition" not in plan, plan
 
 
-def test_only_watermark_table_is_single_partition(spark, sf0001):
-    plan = plan_of(readings.watermark_late_rows(spark, sf0001))
-    # The single-partition window runs over one row per arrival batch, after partial and final
-    # aggregation; the data rows themselves are joined against its broadcast.
-    single = plan.index("SinglePartition")
-    assert "HashAggregate(keys=[batch" in plan[single:]
-    assert "BroadcastHashJoin" in plan
+def test_watermark_table_is_the_only_single_partition_step(spark, sf0001):
+    from rivulet.operators.watermark import batch_watermarks
+
+    rows_plan = plan_of(readings.watermark_late_rows(spark, sf0001))
+    assert "SinglePartition" not in rows_plan and "BroadcastHashJoin" in rows_plan
+    # The per-batch table windows one row per arrival batch, after partial and final aggregation.
+    table_plan = plan_of(batch_watermarks(spark.read.parquet(f"{sf0001}/sensor_readings.parquet")))
+    single = table_plan.index("SinglePartition")
+    assert "HashAggregate(keys=[batch" in table_plan[single:]
 
 
 def test_global_sketch_merges_partial_states(spark, sf0001):
