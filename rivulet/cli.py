@@ -1,6 +1,6 @@
 """Run one job by name and write its result as a parquet table.
 
-    spark-submit --py-files rivulet.zip -m rivulet <job> <table_dir> <output_path>
+    spark-submit --py-files rivulet.zip rivulet/cli.py <job> <table_dir> <output_path>
     python -m rivulet --list
 
 The output must not exist yet. Jobs are the public `(spark, table_dir)` functions of
