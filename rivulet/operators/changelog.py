@@ -5,8 +5,9 @@ changes its key's result, the retraction of the previous result (is_insert false
 insertion of the new one. Applying the changelog in order leaves the final aggregate.
 
 Running maximum and top-2 are associative, so they use a two-level scan: rows are cut into
-seq-range buckets, a key's running value inside each bucket is combined with the summary of
-all its earlier buckets. No task ever holds all rows of a hot key. The running average is
+seq-range buckets whose width follows each key's row count (`rivulet.operators.buckets`), and a
+key's running value inside each bucket is combined with the summary of all its earlier
+buckets. No task ever holds all rows of a hot key. The running average is
 defined as a left-to-right double sum in seq order, which only a sequential pass reproduces
 bit for bit, so it is one ordered window per key.
 """

@@ -35,7 +35,8 @@ def running_word_count(tokens: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS
 
     Two-level prefix count, so a common word is spread over many tasks: occurrences are
     numbered within (word, seq bucket), bucket totals are summed over earlier buckets of the
-    word, and the two are added. Buckets are ranges of seq, so they follow arrival order.
+    word, and the two are added. Buckets are ranges of seq sized from each word's count
+    (`rivulet.operators.buckets`), so they follow arrival order and split only common words.
     Bucket totals come from a partial count of the input, so the tokens cross the shuffle once.
     """
     b = with_buckets(tokens, ["word"], "seq", target_rows).drop("_w")
