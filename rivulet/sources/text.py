@@ -28,3 +28,16 @@ def write_text_lines(df: DataFrame, line: Column, path: str) -> None:
 def labelled_line(label: str, *fields: Column) -> Column:
     """`label> a,b,c`: a label, '> ' and the fields joined by commas."""
     return F.concat(F.lit(f"{label}> "), F.concat_ws(",", *fields))
+
+
+def start_labelled_text_stream(df: DataFrame, label: str, fields: list[Column], path: str, checkpoint: str,
+                               available_now: bool = True):
+    """Stream rows as `label> a,b,c` lines into a text folder (append mode, checkpointed)."""
+    lines = df.select(labelled_line(label, *fields).alias("value"))
+    writer = (
+        lines.writeStream.outputMode("append").format("text").option("lineSep", "\n")
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(path)

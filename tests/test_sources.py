@@ -87,3 +87,24 @@ def test_sink_jobs_refuse_existing_target(spark, sf0001):
     with pytest.raises(FileExistsError):
         kafka_jobs.kafka_readings_csv_sink(spark, sf0001, target=target)
     assert sorted(r.value for r in read_text_lines(spark, target).collect()) == before
+
+
+def test_labelled_text_stream(spark, sf0001):
+    from rivulet.functions.strings import double_text
+    from rivulet.plans.streams import parsed_line_stream
+    from rivulet.sources.text import start_labelled_text_stream
+    from rivulet.streaming.runner import finish
+
+    readings, _ = parsed_line_stream(spark, sf0001)
+    root = work_path(spark, "labelled-stream")
+    q = start_labelled_text_stream(
+        readings, "result", [F.col("id"), F.col("timestamp").cast("string"), double_text(F.col("temperature"))],
+        f"{root}/out", f"{root}/ck")
+    finish(q)
+    lines = read_text_lines(spark, f"{root}/out")
+    batch = spark.read.parquet(f"{sf0001}/sensor_lines.parquet")
+    from rivulet.operators.readings import parse_readings
+
+    expected, _ = parse_readings(batch)
+    assert lines.count() == expected.count()
+    assert lines.where(~F.col("value").startswith("result> ")).count() == 0
