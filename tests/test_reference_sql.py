@@ -68,3 +68,15 @@ def test_streaming_job_matches_reference_sql(spark, sf0001, name):
     actual = STREAMING[name](spark, sf0001)
     expected = duck(reference_sql.BY_QUERY[name], sf0001)
     assert_same_rows(actual, expected, actual.columns)
+
+
+@pytest.mark.parametrize("name", sorted(BATCH))
+def test_batch_job_matches_reference_sql_on_odd_tables(spark, data_root, name):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale folders")
+    actual = BATCH[name](spark, odd)
+    expected = duck(reference_sql.BY_QUERY[name], odd)
+    assert_same_rows(actual, expected, actual.columns)
