@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rivulet.config import is_directory
 from rivulet.schemas import TABLES
 
 
@@ -30,11 +31,18 @@ DEFAULT_FILES_PER_TRIGGER = 64
 def read_table_stream(
     spark: SparkSession, table_dir: str, name: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Streaming read of a named table's parquet files with the declared schema."""
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Streaming read of a named table's parquet files with the declared schema.
+
+    A table stored as a folder of part files is watched as that folder; a table stored as one
+    file is picked out of `table_dir` by name.
+    """
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_dir)
+    path = table_path(table_dir, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(table_dir)
 
 
 def stream_parquet_folder(

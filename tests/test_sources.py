@@ -108,3 +108,18 @@ def test_labelled_text_stream(spark, sf0001):
     expected, _ = parse_readings(batch)
     assert lines.count() == expected.count()
     assert lines.where(~F.col("value").startswith("result> ")).count() == 0
+
+
+def test_table_stream_reads_a_folder_of_part_files(spark, sf0001):
+    from rivulet.plans import streams
+
+    # The same table stored as a folder of several part files.
+    root = work_path(spark, "folder-tables")
+    spark.read.parquet(f"{sf0001}/sensor_readings.parquet").repartition(4).write.parquet(
+        f"{root}/sensor_readings.parquet")
+    from_folder = streams.group_max_updates(spark, root)
+    from_file = streams.group_max_updates(spark, sf0001)
+    cols = ["batch", "id", "max_temperature"]
+    from tests.compare import assert_same_rows
+
+    assert_same_rows(from_folder, from_file, cols, rel=0.0)
