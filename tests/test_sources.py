@@ -123,3 +123,26 @@ def test_table_stream_reads_a_folder_of_part_files(spark, sf0001):
     from tests.compare import assert_same_rows
 
     assert_same_rows(from_folder, from_file, cols, rel=0.0)
+
+
+def test_cli_runs_a_job_into_a_new_table(spark, sf0001):
+    from rivulet.cli import jobs, main
+
+    assert {"group_max", "word_count_stream_job", "kafka_readings"} <= set(jobs())
+    out = work_path(spark, "cli") + "/group_max"
+    assert main(["group_max", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf0001}/sensor_readings.parquet").where(
+        "id is not null").select("id").distinct().count()
+
+
+def test_kafka_source_stops_only_at_the_missing_connector(spark):
+    from rivulet.sources.kafka import kafka_source
+
+    # No broker is contacted: resolving the "kafka" format fails first when the connector jar is
+    # absent. With the connector on the classpath this returns a streaming DataFrame.
+    try:
+        df = kafka_source(spark, "broker-a:9092,broker-b:9092", "sensor-readings", "rivulet-test")
+    except Exception as e:
+        assert "kafka" in str(e).lower()
+    else:
+        assert df.isStreaming and "value" in df.columns
