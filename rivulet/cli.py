@@ -54,7 +54,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.table_dir or not args.output:
         parser.error("give a known job, a table folder and an output path")
-    spark = configure(SparkSession.builder.appName(f"rivulet-{args.job}").getOrCreate())
+    spark = configure(
+        SparkSession.builder.appName(f"rivulet-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
+    )
     registry[args.job](spark, args.table_dir).write.mode("errorifexists").parquet(args.output)
     return 0
 
