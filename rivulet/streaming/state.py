@@ -23,11 +23,22 @@ from rivulet.streaming import doubles, folds
 K = doubles.kind_col
 
 
+def _in_order(pdf: pd.DataFrame, order: list[str]) -> bool:
+    """Whether rows are already sorted by the order columns (checked for up to two columns)."""
+    a = pdf[order[0]].to_numpy()
+    if len(order) == 1:
+        return bool(np.all(a[1:] >= a[:-1]))
+    if len(order) == 2:
+        b = pdf[order[1]].to_numpy()
+        return bool(np.all((a[1:] > a[:-1]) | ((a[1:] == a[:-1]) & (b[1:] >= b[:-1]))))
+    return False
+
+
 def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     """All rows of the key in this micro-batch, in arrival order."""
     parts = list(chunks)
     pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if len(order) == 1 and pdf[order[0]].is_monotonic_increasing:
+    if _in_order(pdf, order):
         return pdf.reset_index(drop=True)
     return pdf.sort_values(order, kind="stable").reset_index(drop=True)
 
