@@ -29,8 +29,8 @@ BINS, BANDS, ROWS = 128, 25, 5
 # Bits of 128 by which the one-bit sketches of two sets may differ. At similarity 0.85 the count is
 # 9.6 on average with deviation 3, so a greater one means another pair of texts.
 SKETCH_BITS = 28
-# Members compared with all others of their bucket: one in the first round, four times more each time.
-STAR_GROWTH = 4
+# Members compared with all others of their bucket: one in the first round, then 16 times more each time.
+STAR_GROWTH = 16
 
 _random = np.random.default_rng(20240304)
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
