@@ -2,11 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.storage import stored
 
+# Members compared with all others of their bucket: one in the first round, then 16 times more each time.
+STAR_GROWTH = 16
+
+
+def bucket_components(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components (node, component) of nodes that share buckets, `members` being (bucket, node).
+
+    `confirm` keeps the true links of candidate pairs (a, b). In each bucket one member is compared
+    with all others: a star, not all pairs. A bucket is done once its remaining members belong to one
+    component, since no further link could change anything; in the others more members become
+    centres, so no link that joins two components is lost.
+    """
+    links = found = None
+    width = 1
+    while True:
+        label = F.lit(None).cast("long")
+        if found is not None:
+            members = members.join(found, "node", "left")
+            label = F.col("component")
+        members = members.select("bucket", "node", label.alias("component"))
+        own = F.coalesce("component", "node")
+        mixed = members.groupBy("bucket").agg(F.min(own).alias("_lo"), F.max(own).alias("_hi")).where("_lo < _hi")
+        members = stored(members.join(mixed.select("bucket"), "bucket", "left_semi"), "open-buckets")
+        if members.isEmpty():
+            break
+        # Members that already have links come first: their neighbours are likely neighbours of the rest.
+        order = Window.partitionBy("bucket").orderBy(F.col("component").isNull(), "node")
+        centres = stored(
+            members.withColumn("_place", F.row_number().over(order))
+            .where(F.col("_place") <= width)
+            .select("bucket", F.col("node").alias("a"), own.alias("_a")),
+            "centres",
+        )
+        pairs = (
+            members.select("bucket", F.col("node").alias("b"), own.alias("_b"))
+            .join(centres, "bucket")
+            .where("a <> b and _a <> _b")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .distinct()
+        )
+        new = stored(confirm(pairs), "confirmed")
+        links = new if links is None else links.unionByName(new)
+        found = components(links)
+        members = members.select("bucket", "node").join(
+            centres.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti"
+        )
+        width *= STAR_GROWTH
+    return found if found is not None else members.select("node", F.col("node").alias("component"))
+
 
 def components(links: DataFrame) -> DataFrame:
     """Map every node of `links` (a, b: long) to the smallest node it can reach: (node, component).

@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.components import components
+from rivulet.llm.components import bucket_components
 from rivulet.llm.storage import bounded_batches, read_table, stored
 from rivulet.llm.words import NON_SPACE, find_words, mix
 
@@ -29,8 +29,6 @@ BINS, BANDS, ROWS = 128, 25, 5
 # Bits of 128 by which the one-bit sketches of two sets may differ. At similarity 0.85 the count is
 # 9.6 on average with deviation 3, so a greater one means another pair of texts.
 SKETCH_BITS = 28
-# Members compared with all others of their bucket: one in the first round, then 16 times more each time.
-STAR_GROWTH = 16
 
 _random = np.random.default_rng(20240304)
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
@@ -163,44 +161,7 @@ def _links(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         .mapInArrow(_sets, "node long, items binary"),
         "sets",
     )
-    links = found = None
-    width = 1
-    while True:
-        label = F.lit(None).cast("long")
-        if found is not None:
-            members = members.join(found, "node", "left")
-            label = F.col("component")
-        members = members.select("bucket", "node", label.alias("component"))
-        own = F.coalesce("component", "node")
-        open_buckets = (
-            members.groupBy("bucket").agg(F.min(own).alias("_lo"), F.max(own).alias("_hi")).where("_lo < _hi")
-        )
-        members = stored(members.join(open_buckets.select("bucket"), "bucket", "left_semi"), "open-buckets")
-        if members.isEmpty():
-            break
-        # Members that already have links come first: their neighbours are likely neighbours of the rest.
-        order = Window.partitionBy("bucket").orderBy(F.col("component").isNull(), "node")
-        centres = stored(
-            members.withColumn("_place", F.row_number().over(order))
-            .where(F.col("_place") <= width)
-            .select("bucket", F.col("node").alias("a"), own.alias("_a")),
-            "centres",
-        )
-        pairs = (
-            members.select("bucket", F.col("node").alias("b"), own.alias("_b"))
-            .join(centres, "bucket")
-            .where("a <> b and _a <> _b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-        )
-        new = stored(_confirmed(pairs, facts, sets, percent), "confirmed")
-        links = new if links is None else links.unionByName(new)
-        found = components(links)
-        members = members.select("bucket", "node").join(
-            centres.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti"
-        )
-        width *= STAR_GROWTH
-    return found if found is not None else members.select("node", F.col("node").alias("component"))
+    return bucket_components(members, lambda pairs: _confirmed(pairs, facts, sets, percent))
 
 
 def _confirmed(pairs: DataFrame, facts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -16,7 +16,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The lineage ends at the table, so a lost executor costs the tasks it ran and nothing before.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
