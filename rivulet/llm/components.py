@@ -21,7 +21,7 @@ def bucket_components(members: DataFrame, confirm: Callable[[DataFrame], DataFra
     component, since no further link could change anything; in the others more members become
     centres, so no link that joins two components is lost.
     """
-    links = found = None
+    found = None
     width = 1
     while True:
         label = F.lit(None).cast("long")
@@ -49,8 +49,9 @@ def bucket_components(members: DataFrame, confirm: Callable[[DataFrame], DataFra
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
-        new = stored(confirm(pairs), "confirmed")
-        links = new if links is None else links.unionByName(new)
+        links = stored(confirm(pairs), "confirmed")
+        if found is not None:
+            links = links.unionByName(found.select(F.col("component").alias("a"), F.col("node").alias("b")))
         found = components(links)
         members = members.select("bucket", "node").join(
             centres.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti"
