@@ -4,23 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.storage import stored
 
-# Members compared with all others of their bucket: one in the first round, then 16 times more each time.
-STAR_GROWTH = 16
+# Members compared with all others of their bucket: one in the first round, then 64 times more each time.
+STAR_GROWTH = 64
 
 
-def bucket_components(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components (node, component) of nodes that share buckets, `members` being (bucket, node).
+def bucket_components(
+    members: DataFrame, near: Callable[[str, str], Column], confirm: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Components (node, component) of nodes that share buckets, `members` being (bucket, node, facts...).
 
-    `confirm` keeps the true links of candidate pairs (a, b). In each bucket one member is compared
+    `near` is a cheap condition on the facts of two members, whose columns begin with the given prefixes;
+    it is part of the join, so pairs that fail it are never written. `confirm` keeps the true links of the
+    remaining pairs (a, b). In each bucket one member is compared
     with all others: a star, not all pairs. A bucket is done once its remaining members belong to one
     component, since no further link could change anything; in the others more members become
     centres, so no link that joins two components is lost.
     """
+    facts = [c for c in members.columns if c not in ("bucket", "node")]
+    named = lambda prefix: [F.col(c).alias(prefix + c) for c in facts]
     found = None
     width = 1
     while True:
@@ -28,7 +34,7 @@ def bucket_components(members: DataFrame, confirm: Callable[[DataFrame], DataFra
         if found is not None:
             members = members.join(found, "node", "left")
             label = F.col("component")
-        members = members.select("bucket", "node", label.alias("component"))
+        members = members.select("bucket", "node", *facts, label.alias("component"))
         own = F.coalesce("component", "node")
         mixed = members.groupBy("bucket").agg(F.min(own).alias("_lo"), F.max(own).alias("_hi")).where("_lo < _hi")
         members = stored(members.join(mixed.select("bucket"), "bucket", "left_semi"), "open-buckets")
@@ -39,13 +45,13 @@ def bucket_components(members: DataFrame, confirm: Callable[[DataFrame], DataFra
         centres = stored(
             members.withColumn("_place", F.row_number().over(order))
             .where(F.col("_place") <= width)
-            .select("bucket", F.col("node").alias("a"), own.alias("_a")),
+            .select("bucket", F.col("node").alias("a"), own.alias("_a"), *named("a_")),
             "centres",
         )
         pairs = (
-            members.select("bucket", F.col("node").alias("b"), own.alias("_b"))
+            members.select("bucket", F.col("node").alias("b"), own.alias("_b"), *named("b_"))
             .join(centres, "bucket")
-            .where("a <> b and _a <> _b")
+            .where((F.col("a") != F.col("b")) & (F.col("_a") != F.col("_b")) & near("a_", "b_"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
@@ -53,7 +59,7 @@ def bucket_components(members: DataFrame, confirm: Callable[[DataFrame], DataFra
         if found is not None:
             links = links.unionByName(found.select(F.col("component").alias("a"), F.col("node").alias("b")))
         found = components(links)
-        members = members.select("bucket", "node").join(
+        members = members.select("bucket", "node", *facts).join(
             centres.select("bucket", F.col("a").alias("node")), ["bucket", "node"], "left_anti"
         )
         width *= STAR_GROWTH

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import bucket_components
@@ -146,37 +146,34 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
 
 def _links(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Components (node, component) of the confirmed links between distinct sets."""
-    rows = nodes.select(F.explode("keys").alias("bucket"), F.col("doc_id").alias("node"))
+    facts = [F.col("n_shingles").alias("size"), "bits1", "bits2"]
+    rows = nodes.select(F.explode("keys").alias("bucket"), F.col("doc_id").alias("node"), *facts)
     shared = rows.groupBy("bucket").agg(F.min("node").alias("_lo"), F.max("node").alias("_hi")).where("_lo < _hi")
     members = stored(rows.join(shared.select("bucket"), "bucket", "left_semi"), "buckets")
-    known = members.select("node").distinct()
-    facts = stored(
-        nodes.select(F.col("doc_id").alias("node"), "n_shingles", "bits1", "bits2").join(known, "node", "left_semi"),
-        "facts",
-    )
     sets = stored(
         texts.withColumnRenamed("doc_id", "node")
-        .join(facts.select("node"), "node", "left_semi")
+        .join(members.select("node").distinct(), "node", "left_semi")
         .dropDuplicates(["node"])
         .mapInArrow(_sets, "node long, items binary"),
         "sets",
     )
-    return bucket_components(members, lambda pairs: _confirmed(pairs, facts, sets, percent))
-
-
-def _confirmed(pairs: DataFrame, facts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough; sizes and sketches drop most others first."""
-    for end in ("a", "b"):
-        pairs = pairs.join(facts.select(*(F.col(c).alias(end if c == "node" else f"{end}_{c}") for c in facts.columns)), end)
-    differ = F.bit_count(F.expr("a_bits1 ^ b_bits1")) + F.bit_count(F.expr("a_bits2 ^ b_bits2"))
-    small, large = F.least("a_n_shingles", "b_n_shingles"), F.greatest("a_n_shingles", "b_n_shingles")
-    pairs = pairs.where((small * 100 >= large * percent) & (differ <= SKETCH_BITS)).select("a", "b")
-    return (
-        pairs.join(sets.select(F.col("node").alias("b"), F.col("items").alias("two")), "b")
-        .join(sets.select(F.col("node").alias("a"), F.col("items").alias("one")), "a")
-        .select("a", "b", "one", "two")
-        .mapInArrow(_confirm(percent), "a long, b long")
-    )
+
+    def near(a: str, b: str) -> Column:
+        """Sizes and sketches that allow the similarity asked for."""
+        differ = F.bit_count(F.expr(f"{a}bits1 ^ {b}bits1")) + F.bit_count(F.expr(f"{a}bits2 ^ {b}bits2"))
+        small, large = F.least(f"{a}size", f"{b}size"), F.greatest(f"{a}size", f"{b}size")
+        return (small * 100 >= large * percent) & (differ <= SKETCH_BITS)
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets are similar enough."""
+        return (
+            pairs.join(sets.select(F.col("node").alias("b"), F.col("items").alias("two")), "b")
+            .join(sets.select(F.col("node").alias("a"), F.col("items").alias("one")), "a")
+            .select("a", "b", "one", "two")
+            .mapInArrow(_confirm(percent), "a long, b long")
+        )
+
+    return bucket_components(members, near, confirm)
 
 
 def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
