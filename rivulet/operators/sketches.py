@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from rivulet.config import checkpoint_root
 
 
-def approx_distinct(tokens: DataFrame, rsd: float = 0.007) -> DataFrame:
+def approx_distinct(tokens: DataFrame, rsd: float = 0.0044) -> DataFrame:
     """One row: approximate number of distinct words.
 
-    rsd 0.007 gives 2^15 registers: a standard error near 0.6 %, so a 2 % bound holds at over
-    three standard errors, at a fraction of the cost of the next precision.
+    rsd 0.0044 gives 2^16 registers: a standard error near 0.4 %, so a 2 % bound holds at nearly
+    five standard errors.
     """
     return tokens.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("distinct_words"))
 

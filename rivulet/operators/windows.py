@@ -119,7 +119,8 @@ def over_time_range(readings: DataFrame, range_seconds: int = 60, target_rows: i
             .otherwise(F.array(F.struct(F.col("_b").alias("b"), F.lit(False).alias("h"))))
         ).alias("_t"),
     ).select("seq", "id", "timestamp", "temperature", F.col("_t.b").alias("_b"), F.col("_t.h").alias("_halo"))
-    w = Window.partitionBy("id", "_b").orderBy("timestamp").rangeBetween(-range_seconds, 0)
+    # As a decimal, since the frame's lower bound may lie below the lowest BIGINT.
+    w = Window.partitionBy("id", "_b").orderBy(F.col("timestamp").cast("decimal(20,0)")).rangeBetween(-range_seconds, 0)
     return (
         rows.select("*", F.count(F.lit(1)).over(w).alias("cnt"), F.avg("temperature").over(w).alias("avg_temperature"))
         .where(~F.col("_halo"))

@@ -10,8 +10,9 @@ from rivulet.functions.strings import double_text
 from rivulet.operators import changelog, relational, watermark, windows
 from rivulet.operators.readings import parse_readings as parse_lines
 from rivulet.sources.csv import csv_scan
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import read_table, read_table_stream
 from rivulet.sources.text import labelled_line, read_text_lines, write_text_lines
+from rivulet.streaming import event_time
 
 
 def _readings(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -192,48 +193,50 @@ def watermark_late_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-# --- streams under a 1-second watermark, replayed in batch ---------------------------------
+# --- streams under a 1-second watermark ----------------------------------------------------
 #
-# A stream read one micro-batch per arrival batch drops exactly the rows that
-# `watermark.late_flags` marks for its operator; these jobs compute that final result from the
-# stored table. The streaming forms are in `rivulet.streaming.event_time`.
+# The stored table is read as a stream. The watermark of each arrival batch is known from the
+# table, so many arrival batches can share a micro-batch and still lose exactly their late rows.
+# `job_dir` holds the checkpoint and the output of a job; a later run on the same folder goes on
+# where the last one ended.
 
 
-def tumble_count_10min_stream(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Final 10-minute window counts of the stream under a 1-second watermark."""
-    kept = watermark.drop_late(_readings(spark, table_dir), "late_10m", delay_seconds=1)
-    return windows.tumble_count(kept, "10 minutes")
+def _stream_job(spark: SparkSession, table_dir: str, flag: str, job_dir: str | None) -> tuple[DataFrame, str, str]:
+    """The on-time rows of the readings stream, and where its output and checkpoint go."""
+    stream = read_table_stream(spark, table_dir, "sensor_readings")
+    kept = watermark.drop_late(stream, flag, delay_seconds=1, history=_readings(spark, table_dir))
+    folder = job_dir or work_path(spark, "event-time")
+    return kept, f"{folder}/output", f"{folder}/checkpoint"
 
 
-def tumble_count_10s_stream(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Final 10-second window counts (SQL) of the stream under a 1-second watermark."""
-    kept = watermark.drop_late(_readings(spark, table_dir), "late_10s", delay_seconds=1)
-    return windows.tumble_count_sql(spark, kept, "10 seconds")
+def tumble_count_10min_stream(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
+    """10-minute window counts of the stream under a 1-second watermark."""
+    return event_time.window_job(spark, *_stream_job(spark, table_dir, "late_10m", job_dir), "10 minutes")
 
 
-def tumble_stats_10min_stream(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Final 10-minute window statistics of the stream under a 1-second watermark."""
-    kept = watermark.drop_late(_readings(spark, table_dir), "late_10m", delay_seconds=1)
-    return windows.tumble_stats(kept, "10 minutes")
+def tumble_count_10s_stream(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
+    """10-second window counts (SQL) of the stream under a 1-second watermark."""
+    return event_time.window_job(spark, *_stream_job(spark, table_dir, "late_10s", job_dir), "10 seconds", sql=True)
 
 
-def _on_time_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    return watermark.drop_late(_readings(spark, table_dir), "late_row", delay_seconds=1)
+def tumble_stats_10min_stream(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
+    """10-minute window statistics of the stream under a 1-second watermark."""
+    return event_time.window_job(spark, *_stream_job(spark, table_dir, "late_10m", job_dir), "10 minutes", stats=True)
 
 
-def stream_over_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+def stream_over_rows(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Three-row OVER results of the stream for the readings its watermark keeps."""
-    return windows.over_rows(_on_time_rows(spark, table_dir), preceding=2)
+    return event_time.over_job(spark, *_stream_job(spark, table_dir, "late_row", job_dir), ("rows", 2))
 
 
-def stream_over_time_range(spark: SparkSession, table_dir: str) -> DataFrame:
+def stream_over_time_range(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Trailing-minute OVER results of the stream for the readings its watermark keeps."""
-    return windows.over_time_range(_on_time_rows(spark, table_dir), range_seconds=60)
+    return event_time.over_job(spark, *_stream_job(spark, table_dir, "late_row", job_dir), ("range", 60))
 
 
-def stream_over_unbounded_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+def stream_over_unbounded_rows(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Running OVER results of the stream for the readings its watermark keeps."""
-    return windows.over_unbounded_rows(_on_time_rows(spark, table_dir))
+    return event_time.over_job(spark, *_stream_job(spark, table_dir, "late_row", job_dir), ("unbounded",))
 
 
 REPORT_COLUMNS = ["report", "id", "seq", "ts", "window_end", "cnt", "avg_temperature"]

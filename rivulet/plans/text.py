@@ -59,10 +59,6 @@ def lateral_split_text(spark: SparkSession, table_dir: str, sep: str = " ") -> D
     )
 
 
-def lateral_split_text_columns(spark: SparkSession, table_dir: str, sep: str = " ") -> DataFrame:
-    """The same rows as `lateral_split_text` from the DataFrame form."""
-    return ops.labelled_pieces(_lines(spark, table_dir), "value", sep, keep=("seq",))
-
 
 def scaled_hash_text(spark: SparkSession, table_dir: str) -> DataFrame:
     """(seq, hash) of every line under the scaled string hash with factor 1.23."""

@@ -35,21 +35,27 @@ def kafka_source(
 
 
 def kafka_sink(df: DataFrame, brokers: str, topic: str, checkpoint: str):
-    """Start a streaming write of `key`/`value` columns to a topic."""
+    """Write the `key`/`value` columns of all present input to a topic; the query then ends."""
     return (
         df.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
         .writeStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("topic", topic)
         .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
         .start()
     )
 
 
+def in_key_order(df: DataFrame) -> DataFrame:
+    """All messages of a key in one partition, in `seq` order: a producer keeps the order of a partition."""
+    return df.repartition("key").sortWithinPartitions("seq") if "seq" in df.columns else df
+
+
 def write_kafka_batch(df: DataFrame, brokers: str, topic: str) -> None:
-    """Batch write of `key`/`value` columns to a topic."""
+    """Batch write of `key`/`value` columns to a topic, each key's messages in `seq` order."""
     (
-        df.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+        in_key_order(df).select(F.col("key").cast("binary"), F.col("value").cast("binary"))
         .write.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("topic", topic)
@@ -60,13 +66,3 @@ def write_kafka_batch(df: DataFrame, brokers: str, topic: str) -> None:
 def decoded_text(col: Column) -> Column:
     """UTF-8 text of a binary column; every invalid sequence becomes U+FFFD, null stays null."""
     return F.make_valid_utf8(col.cast("string"))
-
-
-def topic_messages(messages: DataFrame, topic: str) -> DataFrame:
-    """Messages of one topic with their value decoded as text (`text`)."""
-    return messages.where(F.col("topic") == topic).withColumn("text", decoded_text(F.col("value")))
-
-
-def as_messages(df: DataFrame, key: Column, value: Column) -> DataFrame:
-    """Key and value of produced messages, as UTF-8 text columns."""
-    return df.withColumn("key", key).withColumn("value", value)

@@ -23,18 +23,15 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(table_dir, name))
 
 
-# Files per micro-batch when a stored table is replayed as a stream. It bounds the rows a
-# micro-batch (and so one key's state call) holds when a large table is many files.
-DEFAULT_FILES_PER_TRIGGER = 64
-
-
 def read_table_stream(
-    spark: SparkSession, table_dir: str, name: str, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER
+    spark: SparkSession, table_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Streaming read of a named table's parquet files with the declared schema.
 
     A table stored as a folder of part files is watched as that folder; a table stored as one
-    file is picked out of `table_dir` by name.
+    file is picked out of `table_dir` by name. All present files form one micro-batch unless
+    `max_files_per_trigger` is given, which suits only files that were published in arrival order:
+    state that depends on that order would otherwise follow the order of the files.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
@@ -43,13 +40,3 @@ def read_table_stream(
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(table_dir)
-
-
-def stream_parquet_folder(
-    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Streaming read of a folder of parquet files holding rows of the named table."""
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)

@@ -32,19 +32,26 @@ from rivulet.streaming import doubles, runner
 ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
-def _event_rows(readings: DataFrame) -> DataFrame:
-    return readings.where(F.col("id").isNotNull() & valid_event_second(F.col("timestamp")))
+def _watermarked(readings: DataFrame, column: str, shift: int, delay_seconds: int) -> DataFrame:
+    """Rows with an id and event time, under a watermark that rows without an id move as well.
+
+    The condition on the id is written so that it also needs the event time: a plain filter on the id
+    would be pushed below the watermark.
+    """
+    second = F.when(valid_event_second(F.col("timestamp")), F.col("timestamp") + shift)
+    rows = readings.withColumn(column, F.timestamp_seconds(second)).withWatermark(column, f"{int(delay_seconds)} seconds")
+    return rows.where(F.when(F.col(column).isNotNull(), F.col("id").isNotNull()))
 
 
 def window_stats_stream(readings: DataFrame, size: str = "10 minutes", delay_seconds: int = 1,
                         stats: bool = False) -> DataFrame:
     """Streaming count (and with `stats`, average and maximum temperature) per sensor and
     tumbling window, dropping rows whose window the watermark has closed."""
-    rows = _event_rows(readings).withColumn("ts", F.timestamp_seconds("timestamp"))
+    rows = _watermarked(readings, "ts", 0, delay_seconds)
     aggs = [F.count(F.lit(1)).alias("cnt")]
     if stats:
         aggs += [F.sum("temperature").alias("_sum"), F.count("temperature").alias("_n"), F.max("temperature").alias("max_temperature")]
-    grouped = rows.withWatermark("ts", f"{int(delay_seconds)} seconds").groupBy("id", F.window("ts", size).alias("window")).agg(*aggs)
+    grouped = rows.groupBy("id", F.window("ts", size).alias("window")).agg(*aggs)
     out = grouped.select("id", F.col("window.end").alias("window_end"), "cnt", *(
         [(F.col("_sum") / F.col("_n")).alias("avg_temperature"), "max_temperature"] if stats else []))
     return out
@@ -60,8 +67,7 @@ GROUP BY id, window(ts, '{size}')
 def window_count_stream_sql(spark: SparkSession, readings: DataFrame, size: str = "10 seconds",
                             delay_seconds: int = 1) -> DataFrame:
     """`window_stats_stream` counts written in SQL over a streaming view that carries the watermark."""
-    rows = _event_rows(readings).withColumn("ts", F.timestamp_seconds("timestamp")).withWatermark(
-        "ts", f"{int(delay_seconds)} seconds")
+    rows = _watermarked(readings, "ts", 0, delay_seconds)
     return spark.sql(WINDOW_COUNT_SQL.format(size=size), rows=rows)
 
 
@@ -176,9 +182,8 @@ def over_stream(readings: DataFrame, frame: tuple = ("rows", 2), delay_seconds:
     frame: ("rows", n) for the row and n before it; ("range", r) for rows within r seconds
     before it, equal times included; ("unbounded",) for all earlier rows.
     """
-    rows = doubles.split_column(
-        _event_rows(readings).select("seq", "id", "timestamp", "temperature"), "temperature"
-    ).withColumn("_wm", F.timestamp_seconds(F.col("timestamp") + 1)).withWatermark("_wm", f"{int(delay_seconds) + 1} seconds")
+    rows = _watermarked(readings.select("seq", "id", "timestamp", "temperature"), "_wm", 1, delay_seconds + 1)
+    rows = doubles.split_column(rows, "temperature")
     tail_rows = frame[1] if frame[0] == "rows" else 0
     kv = doubles.kind_col("temperature")
 
