@@ -14,7 +14,10 @@ STAR_GROWTH = 64
 
 
 def bucket_components(
-    members: DataFrame, near: Callable[[str, str], Column], confirm: Callable[[DataFrame], DataFrame]
+    members: DataFrame,
+    near: Callable[[str, str], Column],
+    confirm: Callable[[DataFrame], DataFrame],
+    refine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Components (node, component) of nodes that share buckets, `members` being (bucket, node, facts...).
 
@@ -23,7 +26,8 @@ def bucket_components(
     remaining pairs (a, b). In each bucket one member is compared
     with all others: a star, not all pairs. A bucket is done once its remaining members belong to one
     component, since no further link could change anything; in the others more members become
-    centres, so no link that joins two components is lost.
+    centres, so no link that joins two components is lost. `refine`, if given, may tighten the facts of the
+    members left after the first round, from what they have in common with each other.
     """
     facts = [c for c in members.columns if c not in ("bucket", "node")]
     named = lambda prefix: [F.col(c).alias(prefix + c) for c in facts]
@@ -40,6 +44,8 @@ def bucket_components(
         members = stored(members.join(mixed.select("bucket"), "bucket", "left_semi"), "open-buckets")
         if members.isEmpty():
             break
+        if refine is not None and found is not None:
+            members, refine = stored(refine(members), "refined"), None
         # Members that already have links come first: their neighbours are likely neighbours of the rest.
         order = Window.partitionBy("bucket").orderBy(F.col("component").isNull(), "node")
         centres = stored(

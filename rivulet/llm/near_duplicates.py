@@ -96,6 +96,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "items"])
 
 
+def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per node and shingle."""
+    for batch in batches:
+        for node, items in zip(*batch.columns, strict=True):
+            hashes = np.frombuffer(items.as_buffer(), np.int64)
+            owner = np.full(len(hashes), node.as_py(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(hashes)], ["node", "item"])
+
+
 def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +155,9 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
 
 def _links(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Components (node, component) of the confirmed links between distinct sets."""
-    facts = [F.col("n_shingles").alias("size"), "bits1", "bits2"]
+    size = F.col("n_shingles")
+    # `common`: how many shingles another member may share; all of them until more is known.
+    facts = [size.alias("size"), size.alias("common"), "bits1", "bits2", "keys"]
     rows = nodes.select(F.explode("keys").alias("bucket"), F.col("doc_id").alias("node"), *facts)
     shared = rows.groupBy("bucket").agg(F.min("node").alias("_lo"), F.max("node").alias("_hi")).where("_lo < _hi")
     members = stored(rows.join(shared.select("bucket"), "bucket", "left_semi"), "buckets")
@@ -161,8 +172,19 @@ def _links(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     def near(a: str, b: str) -> Column:
         """Sizes and sketches that allow the similarity asked for."""
         differ = F.bit_count(F.expr(f"{a}bits1 ^ {b}bits1")) + F.bit_count(F.expr(f"{a}bits2 ^ {b}bits2"))
-        small, large = F.least(f"{a}size", f"{b}size"), F.greatest(f"{a}size", f"{b}size")
-        return (small * 100 >= large * percent) & (differ <= SKETCH_BITS)
+        most = F.least(f"{a}common", f"{b}common")
+        similar = (most * 100 >= (F.col(f"{a}size") + F.col(f"{b}size") - most) * percent) & (differ <= SKETCH_BITS)
+        # A pair counts in the first bucket it shares only. That bucket stays open until the pair was compared
+        # there or belongs to one component.
+        return similar & (F.get(F.array_intersect(f"{a}keys", f"{b}keys"), 0) == F.col("bucket"))
+
+    def refine(members: DataFrame) -> DataFrame:
+        """Leave shingles out of `common` that only one of the members has."""
+        items = sets.join(members.select("node").distinct(), "node", "left_semi").mapInArrow(_items, "node long, item long")
+        single = items.groupBy("item").agg(F.count("*").alias("_n"), F.min("node").alias("node")).where("_n = 1")
+        own = single.groupBy("node").agg(F.count("*").alias("_own"))
+        known = members.join(own, "node", "left")
+        return known.withColumn("common", F.col("size") - F.coalesce("_own", F.lit(0))).select(members.columns)
 
     def confirm(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets are similar enough."""
@@ -173,7 +195,7 @@ def _links(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(_confirm(percent), "a long, b long")
         )
 
-    return bucket_components(members, near, confirm)
+    return bucket_components(members, near, confirm, refine)
 
 
 def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
