@@ -28,53 +28,8 @@ def _number_value(text: Column) -> Column:
     return F.regexp_replace(text, r"[fFdD]\z", "").try_cast("double")
 
 
-def parse_reading_columns(line: Column) -> dict[str, Column]:
-    """Columns `valid`, `id`, `timestamp`, `temperature` of the parse rule for a line column."""
-    stripped = F.regexp_replace(line, r",+\z", "")
-    parts = F.split(stripped, ",", -1)
-    ts_text = F.get(parts, 1)
-    temp_text = F.regexp_replace(F.get(parts, 2), EDGE_CONTROL, "")
-    timestamp = F.when(ts_text.rlike(LONG_PATTERN), ts_text.try_cast("bigint"))
-    temperature = F.when(temp_text.rlike(NUMBER_PATTERN), _number_value(temp_text))
-    valid = (
-        line.isNotNull()
-        & (stripped != "")
-        & (F.size(parts) >= 3)
-        & timestamp.isNotNull()
-        & temperature.isNotNull()
-    )
-    return {
-        "valid": F.coalesce(valid, F.lit(False)),
-        "id": F.get(parts, 0),
-        "timestamp": timestamp,
-        "temperature": temperature,
-    }
-
-
-def csv_fields(line: Column) -> dict[str, Column]:
-    """Columns of a line read as a headerless CSV record `id STRING, timestamp BIGINT, temperature DOUBLE`.
-
-    Comma separator, no quote character, exactly three fields. Both number fields must match
-    their pattern with no white space at all, so a trailing carriage return rejects the line.
-    The first field is kept verbatim, an empty one as the empty string.
-    """
-    parts = F.split(line, ",", -1)
-    ts_text = F.get(parts, 1)
-    temp_text = F.get(parts, 2)
-    timestamp = F.when(ts_text.rlike(LONG_PATTERN), ts_text.try_cast("bigint"))
-    temperature = F.when(temp_text.rlike(NUMBER_PATTERN), _number_value(temp_text))
-    accepted = (F.size(parts) == 3) & timestamp.isNotNull() & temperature.isNotNull()
-    return {
-        "accepted": F.coalesce(accepted, F.lit(False)),
-        "empty": line == "",
-        "id": F.get(parts, 0),
-        "timestamp": timestamp,
-        "temperature": temperature,
-    }
-
-
 def parse_lines(df, line_col: str = "line"):
-    """DataFrame form of the parse rule: all input columns plus `_valid`, id, timestamp and
+    """The parse rule: all input columns plus `_valid`, id, timestamp and
     temperature.
 
     The split and the trimmed temperature text are computed in projections of their own, so
@@ -104,7 +59,12 @@ def parse_lines(df, line_col: str = "line"):
 
 
 def csv_lines(df, line_col: str = "line"):
-    """DataFrame form of `csv_fields`: input columns plus `_accepted`, `_empty`, id, timestamp, temperature."""
+    """Lines read as headerless CSV records `id STRING, timestamp BIGINT, temperature DOUBLE`.
+
+    Adds `_accepted`, `_empty`, id, timestamp and temperature. Comma separator, no quote character, exactly
+    three fields. Both number fields must match their pattern with no white space at all, so a trailing
+    carriage return rejects the line. The first field is kept verbatim, an empty one as the empty string.
+    """
     line = F.col(line_col)
     staged = df.select("*", F.split(line, ",", -1).alias("_parts"))
     parts = F.col("_parts")

@@ -1,4 +1,4 @@
-"""String functions with JVM semantics, written as native Spark SQL expressions.
+"""String functions with JVM semantics.
 
 * `split_text`: split at a literal separator and drop trailing empty pieces, as `String.split` does.
 * `utf16_length`: length in UTF-16 code units (an emoji counts 2).
@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, StringType
 
 
 def _quote_ident(name: str) -> str:
@@ -95,9 +96,33 @@ def scaled_hash_sql(arg: str, factor: float) -> str:
     )
 
 
+def string_hashes(texts: list[str]) -> np.ndarray:
+    """Unscaled 32-bit hash of each text, all texts at once."""
+    encoded = [text.encode("utf-16-le") for text in texts]
+    lengths = np.array([len(e) // 2 for e in encoded], np.int64)
+    out = np.zeros(len(texts), np.uint32)
+    full = lengths > 0
+    if full.any():
+        units = np.frombuffer(b"".join(encoded), "<u2").astype(np.uint32)
+        ends = np.cumsum(lengths)
+        power = np.cumprod(np.r_[1, np.full(lengths.max() - 1, 31)].astype(np.uint32), dtype=np.uint32)
+        units *= power[np.repeat(ends, lengths) - np.arange(len(units)) - 1]
+        out[full] = np.add.reduceat(units, (ends - lengths)[full], dtype=np.uint32)
+    return out.view(np.int32)
+
+
 def scaled_hash(col: str, factor: float) -> Column:
-    """Scaled 32-bit string hash of column `col` (see `scaled_hash_sql`)."""
-    return F.expr(scaled_hash_sql(_quote_ident(col), factor))
+    """Scaled 32-bit string hash of column `col`, equal to `scaled_hash_sql` but a whole Arrow batch at a time."""
+
+    @F.pandas_udf(IntegerType())
+    def batch(values: pd.Series) -> pd.Series:
+        known = values.notna().to_numpy()
+        scaled = np.nan_to_num(string_hashes(values[known].tolist()) * float(factor), nan=0.0)
+        out = pd.Series(pd.NA, index=values.index, dtype="Int32")
+        out[known] = np.clip(scaled, INT_MIN, INT_MAX).astype(np.int64).astype(np.int32)
+        return out
+
+    return batch(F.col(_quote_ident(col)))
 
 
 def jvm_double_text(x: float) -> str:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from rivulet.config import path_exists, work_path
 from rivulet.operators import text as text_ops
-from rivulet.operators import watermark, windows
+from rivulet.operators import watermark
 from rivulet.operators.readings import parse_readings
 from rivulet.schemas import READING
 from rivulet.sources.csv import CSV_OPTIONS, read_written_csv
 from rivulet.sources.kafka import decoded_text
 from rivulet.sources.tables import read_table, read_table_stream
-from rivulet.streaming import runner, state
+from rivulet.streaming import event_time, runner, state
 
 READINGS_TOPIC = "sensor-readings"
 TEXT_TOPIC = "text-lines"
@@ -177,21 +177,35 @@ def arrival_minutes(readings: DataFrame) -> DataFrame:
     )
 
 
-def kafka_window_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+def _on_time(spark: SparkSession, table_dir: str, flag: str, brokers: str | None, group_id: str | None) -> DataFrame:
+    """The stream of readings in arrival minutes, without the late rows of a captured topic.
+
+    For live topics Spark's own watermark drops late rows as the minutes arrive.
+    """
+    rows = arrival_minutes(decode_readings(message_stream(spark, table_dir, brokers, READINGS_TOPIC, group_id))[0])
+    if brokers:
+        return rows
+    history = arrival_minutes(decode_readings(messages(spark, table_dir))[0])
+    return watermark.drop_late(rows, flag, delay_seconds=1, history=history)
+
+
+def kafka_window_counts(spark: SparkSession, table_dir: str, brokers: str | None = None,
+                        group_id: str | None = None, job_dir: str | None = None) -> DataFrame:
     """Readings per sensor per 10-second event-time window under a 1-second watermark, with
     one-minute arrival batches by producer time; late rows for closed windows are dropped."""
-    readings, _ = decode_readings(messages(spark, table_dir))
-    kept = watermark.drop_late(arrival_minutes(readings), "late_10s", delay_seconds=1)
-    return windows.tumble_count(kept, "10 seconds")
+    folder = job_dir or work_path(spark, "kafka_window_counts")
+    kept = _on_time(spark, table_dir, "late_10s", brokers, group_id)
+    return event_time.window_job(spark, kept, f"{folder}/output", f"{folder}/checkpoint", "10 seconds")
 
 
-def kafka_over_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+def kafka_over_rows(spark: SparkSession, table_dir: str, brokers: str | None = None,
+                    group_id: str | None = None, job_dir: str | None = None) -> DataFrame:
     """Count and average over each reading and the two before it per sensor, under a
     1-second watermark with one-minute arrival batches by producer time. Readings with equal
     event time are ordered by message position."""
-    readings, _ = decode_readings(messages(spark, table_dir))
-    kept = watermark.drop_late(arrival_minutes(readings), "late_row", delay_seconds=1)
-    out = windows.over_rows(kept, 2)
+    folder = job_dir or work_path(spark, "kafka_over_rows")
+    kept = _on_time(spark, table_dir, "late_row", brokers, group_id)
+    out = event_time.over_job(spark, kept, f"{folder}/output", f"{folder}/checkpoint", ("rows", 2))
     return out.select(
         F.shiftright(F.col("seq"), OFFSET_BITS).cast("int").alias("partition"),
         (F.col("seq") % F.lit(1 << OFFSET_BITS)).alias("offset"),

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from rivulet.config import work_path
 from rivulet.functions.strings import double_text
+from rivulet.functions.time import valid_event_second
 from rivulet.operators import changelog, relational, watermark, windows
 from rivulet.operators.readings import parse_readings as parse_lines
+from rivulet.operators.sessions import sessions
+from rivulet.plans import streams
 from rivulet.sources.csv import csv_scan
 from rivulet.sources.tables import read_table, read_table_stream
 from rivulet.sources.text import labelled_line, read_text_lines, write_text_lines
-from rivulet.streaming import event_time
+from rivulet.streaming import event_time, runner, state
 
 
 def _readings(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -239,42 +242,60 @@ def stream_over_unbounded_rows(spark: SparkSession, table_dir: str, job_dir: str
     return event_time.over_job(spark, *_stream_job(spark, table_dir, "late_row", job_dir), ("unbounded",))
 
 
-REPORT_COLUMNS = ["report", "id", "seq", "ts", "window_end", "cnt", "avg_temperature"]
+def stream_over_unbounded_range(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Running OVER results of the stream in which readings with equal event time share one result."""
+    return event_time.over_job(spark, *_stream_job(spark, table_dir, "late_row", job_dir), ("unbounded", "range"))
 
 
-def window_report_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Parsed sensor lines under a 1-second watermark: 10-minute and 10-second tumbling counts
-    and three-row OVER counts and averages (DataFrame and SQL forms), tagged by report."""
-    readings_all, _quarantine = parsed_readings_with_batch(spark, table_dir)
-    from rivulet.functions.time import valid_event_second
-
-    readings = readings_all.where(valid_event_second(F.col("timestamp")))
-    flagged = watermark.late_flags(readings, delay_seconds=1)
-    null_ts = F.lit(None).cast("timestamp")
+def tumble_count_10min_stream_updates(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
+    """After each arrival batch, the count so far of every 10-minute window that grew in it."""
+    kept, out, checkpoint = _stream_job(spark, table_dir, "late_10m", job_dir)
+    # The running counts have one text as their key: the window's end, then the id.
+    end = watermark.window_end_seconds(F.col("timestamp"), 600).cast("string")
+    counts = state.count_updates_stream(kept.select("batch", F.concat_ws(":", end, "id").alias("window")), "window")
+    runner.finish(runner.start_epochs(counts, out, checkpoint))
+    return runner.read_epochs(spark, out, counts).select(
+        "batch",
+        F.expr("substr(window, instr(window, ':') + 1)").alias("id"),
+        F.timestamp_seconds(F.substring_index("window", ":", 1).cast("long")).alias("window_end"),
+        F.col("count").alias("cnt"),
+    )
 
-    def tumble(flag: str, size: str, report: str) -> DataFrame:
-        kept = flagged.where(~F.col(flag))
-        return windows.tumble_count(kept, size).select(
-            F.lit(report).alias("report"), "id", F.lit(None).cast("bigint").alias("seq"), null_ts.alias("ts"),
-            "window_end", "cnt", F.lit(None).cast("double").alias("avg_temperature"),
-        )
 
-    on_time = flagged.where(~F.col("late_row")).select("seq", "batch", "id", "timestamp", "temperature")
+def sensor_sessions(spark: SparkSession, table_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    """Each sensor's periods of activity, separated by silences of an hour or more."""
+    return sessions(_readings(spark, table_dir), gap_seconds)
 
-    def over(frame: DataFrame, report: str) -> DataFrame:
-        return frame.select(
-            F.lit(report).alias("report"), "id", "seq", F.timestamp_seconds("timestamp").alias("ts"),
-            null_ts.alias("window_end"), "cnt", "avg_temperature",
-        )
 
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """One row per distinct (id, timestamp, temperature): the copy with the lowest seq, and how many there are."""
+    first = F.min(F.struct("seq", "temperature"))
+    day = F.when(valid_event_second(F.col("timestamp")), F.floor(F.col("timestamp") / F.lit(86400)).cast("int"))
     return (
-        tumble("late_10m", "10 minutes", "tumble_10m")
-        .unionByName(tumble("late_10s", "10 seconds", "tumble_10s"))
-        .unionByName(over(windows.over_rows(on_time, 2), "over_rows"))
-        .unionByName(over(windows.over_rows_sql(spark, on_time, 2), "over_rows_sql"))
+        readings.groupBy("id", "timestamp", F.col("temperature").alias("_value"))
+        .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))
+        .select("_first.seq", "id", "timestamp", "_first.temperature",
+                F.date_add(F.lit("1970-01-01").cast("date"), day).alias("event_date"), "copies")
     )
 
 
-def parsed_readings_with_batch(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(readings, quarantine) of sensor_lines keeping seq and the arrival batch."""
-    return parse_lines(read_table(spark, table_dir, "sensor_lines"), "line", keep=("seq", "batch"))
+def readings_dedup_job(spark: SparkSession, table_dir: str, target: str | None = None) -> DataFrame:
+    """A clean readings table without re-sent readings, partitioned by event day, read back.
+
+    It is written to the new folder `target`, with the invalid lines beside it in `<target>-quarantine`.
+    """
+    target = (target or work_path(spark, "clean-readings")).rstrip("/")
+    readings, quarantine = parsed_readings(spark, table_dir)
+    clean = distinct_readings(readings)
+    # Rebalancing keeps a day's rows together in few files and still splits a day that is too large.
+    clean.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(target)
+    quarantine.write.parquet(f"{target}-quarantine")
+    return spark.read.schema(clean.schema).parquet(target).select(clean.columns)
+
+
+def window_report_job(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Parsed sensor lines under a 1-second watermark: 10-minute and 10-second tumbling counts
+    and three-row OVER counts and averages (DataFrame and SQL forms), tagged by report."""
+    history = parse_lines(read_table(spark, table_dir, "sensor_lines"), "line", keep=("seq", "batch"))[0]
+    lines = read_table_stream(spark, table_dir, "sensor_lines")
+    return streams.window_report_stream(spark, lines, job_dir or work_path(spark, "window-report"), history)

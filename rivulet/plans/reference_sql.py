@@ -308,6 +308,43 @@ WORD_COUNTS_TO_KAFKA_SQL = f"""
 SELECT seq, pos, word AS key, word || ',' || CAST(count AS VARCHAR) AS value FROM ({RUNNING_WORD_COUNT_SQL})
 """
 
+STREAM_OVER_UNBOUNDED_RANGE_SQL = _FLAGGED + """
+SELECT seq, id, timestamp, count(*) OVER w AS cnt, avg(temperature) OVER w AS avg_temperature
+FROM flagged WHERE NOT late_row
+WINDOW w AS (PARTITION BY id ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+TUMBLE_COUNT_10MIN_STREAM_UPDATES_SQL = _FLAGGED + f"""
+SELECT batch, id, window_end, CAST(sum(n) OVER (PARTITION BY id, window_end ORDER BY batch) AS BIGINT) AS cnt
+FROM (SELECT r.batch, f.id, {_window_end(600).replace("timestamp /", "f.timestamp /")} AS window_end, count(*) AS n
+      FROM flagged f JOIN sensor_readings r USING (seq) WHERE NOT late_10m GROUP BY ALL)
+"""
+
+SENSOR_SESSIONS_SQL = f"""
+WITH r AS (SELECT id, timestamp AS t {_WINDOW_ROWS}),
+s AS (SELECT id, t, coalesce(t - lag(t) OVER (PARTITION BY id ORDER BY t) >= 3600, true)::INT AS starts FROM r),
+n AS (SELECT id, t, sum(starts) OVER (PARTITION BY id ORDER BY t ROWS UNBOUNDED PRECEDING) AS session FROM s)
+SELECT id, make_timestamp(min(t) * 1000000) AS session_start, make_timestamp(max(t) * 1000000) AS last_reading,
+       count(*) AS cnt
+FROM n GROUP BY id, session
+"""
+
+READINGS_DEDUP_SQL = f"""
+SELECT min(seq) AS seq, id, timestamp, arg_min(temperature, seq) AS temperature,
+       CASE WHEN timestamp >= 0 AND timestamp < 253402300800
+            THEN DATE '1970-01-01' + (timestamp // 86400)::INT END AS event_date,
+       count(*) AS copies
+FROM ({PARSE_READINGS_SQL}) GROUP BY id, timestamp, temperature + 0.0
+"""
+
+HOURLY_TOP_WORDS_SQL = f"""
+WITH c AS (
+  SELECT make_timestamp((1709510400 + batch // 60 * 3600) * 1000000) AS hour_start, word, count(*) AS cnt
+  FROM ({TOKENS_SQL}) JOIN text_lines USING (seq) WHERE word <> '' GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY cnt DESC, word) AS rank FROM c)
+SELECT hour_start, CAST(rank AS INTEGER) AS rank, word, cnt FROM r WHERE rank <= 10
+"""
+
 BY_QUERY = {
     "parse_readings": PARSE_READINGS_SQL,
     "reading_quarantine": READING_QUARANTINE_SQL,
@@ -350,4 +387,9 @@ BY_QUERY = {
     "word_counts_to_kafka": WORD_COUNTS_TO_KAFKA_SQL,
     "sensor_max_upsert": GROUP_MAX_SQL,
     "window_report_job": WINDOW_REPORT_JOB_SQL,
+    "stream_over_unbounded_range": STREAM_OVER_UNBOUNDED_RANGE_SQL,
+    "tumble_count_10min_stream_updates": TUMBLE_COUNT_10MIN_STREAM_UPDATES_SQL,
+    "sensor_sessions": SENSOR_SESSIONS_SQL,
+    "readings_dedup_job": READINGS_DEDUP_SQL,
+    "hourly_top_words_job": HOURLY_TOP_WORDS_SQL,
 }

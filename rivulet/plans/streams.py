@@ -48,21 +48,20 @@ def ingest_sensor_lines(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def csv_table_id_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Declare sensor lines as a CSV table, register it by name, select id in SQL, append."""
+    """Declare sensor lines as a CSV table, select its id column in SQL, append."""
     p = _paths(spark, "csv_table_id_job")
     rows, _rejected = csv_scan(read_table_stream(spark, table_dir, "sensor_lines"), "line", keep=("seq",))
-    rows.createOrReplaceTempView("sensor_csv")
-    ids = spark.sql("SELECT seq, id FROM sensor_csv")
+    ids = spark.sql("SELECT seq, id FROM {sensor_csv}", sensor_csv=rows)
     runner.finish(runner.start_append(ids, p["out"], p["ck"]))
     return runner.read_output(spark, p["out"], ids)
 
 
 def readings_select_all_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Parsed reading stream registered as a view, `SELECT *` in SQL, appended."""
+    """Parsed reading stream as a named table, `SELECT *` in SQL, appended."""
     p = _paths(spark, "readings_select_all_job")
     readings, quarantine = parsed_line_stream(spark, table_dir)
-    readings.select("seq", "id", "timestamp", "temperature").createOrReplaceTempView("readings")
-    rows = spark.sql("SELECT * FROM readings")
+    table = readings.select("seq", "id", "timestamp", "temperature")
+    rows = spark.sql("SELECT * FROM {readings}", readings=table)
     runner.finish(runner.start_append(rows, p["out"], p["ck"]), *_with_quarantine(quarantine, p))
     return runner.read_output(spark, p["out"], rows)
 
@@ -131,11 +130,18 @@ def hashed_readings_sql(spark: SparkSession, readings: DataFrame, factor: float
 
 
 def scalar_hash_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Parsed readings with event time and the scaled hash of their id."""
+    """Parsed readings with event time and the scaled hash of their id.
+
+    Written twice, from the column function and from the function registered for SQL; the rows are equal.
+    """
     p = _paths(spark, "scalar_hash_job")
     readings, quarantine = parsed_line_stream(spark, table_dir)
     rows = hashed_readings(readings)
-    runner.finish(runner.start_append(rows, p["out"], p["ck"]), *_with_quarantine(quarantine, p))
+    runner.finish(
+        runner.start_append(rows, p["out"], p["ck"]),
+        runner.start_append(hashed_readings_sql(spark, readings), p["out2"], p["ck2"]),
+        *_with_quarantine(quarantine, p),
+    )
     return runner.read_output(spark, p["out"], rows)
 
 
@@ -273,24 +279,32 @@ def latest_version(spark: SparkSession, target: str, below: int | None = None) -
     return spark.read.parquet(f"{target}/v={top}")
 
 
-def window_report_stream(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+def window_report_stream(
+    spark: SparkSession, lines: DataFrame, root: str, history: DataFrame | None = None
+) -> DataFrame:
     """The window report as a streaming job over a stream of sensor lines (seq, batch, line).
 
     Four append-only queries under a 1-second watermark: 10-minute and 10-second window counts,
     and the three-row OVER frame reported twice ('over_rows', 'over_rows_sql'). Invalid lines go
     to a quarantine. When the input ends, windows and rows still held in state are flushed.
-    Returns the rows of all four reports.
+    Returns the rows of all four reports. With `history`, the stored readings of the same lines, late rows
+    are found by arrival batch, so many arrival batches may share a micro-batch.
     """
     from rivulet.functions.time import valid_event_second
-    from rivulet.operators.readings import parse_readings as parse_lines
+    from rivulet.operators import watermark
     from rivulet.streaming import event_time
 
-    readings, quarantine = parse_lines(lines, "line", keep=("seq", "batch"))
+    readings, quarantine = parse_readings(lines, "line", keep=("seq", "batch"))
     readings = readings.where(valid_event_second(F.col("timestamp")))
     null_ts = F.lit(None).cast("timestamp")
-    tumble_10m = event_time.window_job(spark, readings, f"{root}/tumble_10m", f"{root}/ck_10m", "10 minutes")
-    tumble_10s = event_time.window_job(spark, readings, f"{root}/tumble_10s", f"{root}/ck_10s", "10 seconds", sql=True)
-    over = event_time.over_job(spark, readings, f"{root}/over_rows", f"{root}/ck_over", ("rows", 2))
+    flagged = readings if history is None else watermark.late_flags(readings, delay_seconds=1, history=history)
+
+    def on_time(flag: str) -> DataFrame:
+        return flagged if history is None else flagged.where(~F.col(flag)).select(readings.columns)
+
+    tumble_10m = event_time.window_job(spark, on_time("late_10m"), f"{root}/tumble_10m", f"{root}/ck_10m", "10 minutes")
+    tumble_10s = event_time.window_job(spark, on_time("late_10s"), f"{root}/tumble_10s", f"{root}/ck_10s", "10 seconds", sql=True)
+    over = event_time.over_job(spark, on_time("late_row"), f"{root}/over_rows", f"{root}/ck_over", ("rows", 2))
     runner.finish(runner.start_append(quarantine, f"{root}/quarantine", f"{root}/ck_q"))
 
     def windows_report(df: DataFrame, report: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.config import work_path
@@ -65,6 +65,23 @@ def scaled_hash_text(spark: SparkSession, table_dir: str) -> DataFrame:
     return _lines(spark, table_dir).select("seq", scaled_hash("value", HASH_FACTOR).alias("hash"))
 
 
+FIRST_HOUR = 1709510400  # arrival batch 0: 2024-03-04 00:00 UTC, one batch per minute
+
+
+def top_words(tokens: DataFrame, keys: list[str], n: int = 10) -> DataFrame:
+    """The `n` most frequent words per group, equal counts in code point order: keys, rank, word, cnt."""
+    order = Window.partitionBy(*keys).orderBy(F.col("cnt").desc(), "word")
+    counts = tokens.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(*keys, "rank", "word", "cnt")
+
+
+def hourly_top_words_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten most frequent words in each hour of arriving text."""
+    words = ops.words(ops.tokenize(_lines(spark, table_dir), "value", keep=("batch",)))
+    hour = F.timestamp_seconds(F.floor(F.col("batch") / F.lit(60)) * 3600 + FIRST_HOUR)
+    return top_words(words.select(hour.alias("hour_start"), "word"), ["hour_start"])
+
+
 def approx_word_count(spark: SparkSession, table_dir: str, support: float = 0.001, error: float = 0.0001) -> DataFrame:
     """Frequent non-empty words with approximate counts from a mergeable bounded summary."""
     return sketches.frequent_words(ops.words(ops.tokenize(_lines(spark, table_dir))), support, error)

@@ -149,6 +149,9 @@ def _frame_results(ts, vals, null, first_out: int, frame: tuple, carry: tuple):
         cnt = c0 + np.arange(1, len(out_idx) + 1)
         s = np.add.accumulate(np.concatenate([[s0], seg]))[1:]
         k = n0 + np.cumsum(known[first_out:])
+        if frame[1:] == ("range",):
+            last = np.searchsorted(ts[first_out:], ts[first_out:], side="right") - 1
+            cnt, s, k = cnt[last], s[last], k[last]
     with np.errstate(invalid="ignore", divide="ignore"):
         avg = s / k
     return cnt.astype(np.int64), avg, k == 0, s, k
@@ -180,7 +183,8 @@ def over_stream(readings: DataFrame, frame: tuple = ("rows", 2), delay_seconds:
     """Streaming OVER frame per sensor in (timestamp, seq) order under a watermark.
 
     frame: ("rows", n) for the row and n before it; ("range", r) for rows within r seconds
-    before it, equal times included; ("unbounded",) for all earlier rows.
+    before it, equal times included; ("unbounded",) for all earlier rows; ("unbounded", "range")
+    for all rows at or before its time.
     """
     rows = _watermarked(readings.select("seq", "id", "timestamp", "temperature"), "_wm", 1, delay_seconds + 1)
     rows = doubles.split_column(rows, "temperature")
@@ -261,6 +265,8 @@ def flush_over(spark: SparkSession, checkpoint: str, frame: tuple) -> DataFrame:
         w = Window.partitionBy("id").orderBy("timestamp", "seq").rowsBetween(-frame[1], 0)
     elif frame[0] == "range":
         w = Window.partitionBy("id").orderBy("timestamp").rangeBetween(-frame[1], 0)
+    elif frame[1:] == ("range",):
+        w = Window.partitionBy("id").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, 0)
     else:
         w = Window.partitionBy("id").orderBy("timestamp", "seq").rowsBetween(Window.unboundedPreceding, 0)
     framed = rows.select("*", F.count(F.lit(1)).over(w).alias("_c"), F.sum("temperature").over(w).alias("_s"),

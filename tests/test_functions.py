@@ -7,7 +7,7 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.functions.parsing import csv_fields, parse_reading_columns
+from rivulet.functions.parsing import csv_lines, parse_lines
 from rivulet.functions.sql import register_scaled_hash
 from rivulet.functions.strings import double_text, jvm_double_text, scaled_hash, split_text, utf16_length
 
@@ -122,9 +122,8 @@ PARSE_CASES = [
 
 def test_parse_rule(spark):
     df = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(PARSE_CASES)], "i int, line string")
-    p = parse_reading_columns(F.col("line"))
-    got = {r.i: r for r in df.select("i", p["valid"].alias("ok"), p["id"].alias("id"),
-                                     p["timestamp"].alias("ts"), p["temperature"].alias("t")).collect()}
+    columns = "i", F.col("_valid").alias("ok"), "id", F.col("timestamp").alias("ts"), F.col("temperature").alias("t")
+    got = {r.i: r for r in parse_lines(df).select(*columns).collect()}
     for i, (line, expected) in enumerate(PARSE_CASES):
         r = got[i]
         if expected is None:
@@ -142,8 +141,8 @@ def test_csv_rule(spark):
     cases = [("a,1,2.0", True), ("a,1,2.0\r", False), ("a,1,2.0,x", False), ("a,1,2.0,", False),
              (",1,2", True), ("a, 1,2", False), ("", None), ("a,1,NaN", True), (" ", False)]
     df = spark.createDataFrame([(i, c) for i, (c, _) in enumerate(cases)], "i int, line string")
-    f = csv_fields(F.col("line"))
-    got = {r.i: r for r in df.select("i", f["accepted"].alias("ok"), f["empty"].alias("empty"), f["id"].alias("id")).collect()}
+    columns = "i", F.col("_accepted").alias("ok"), F.col("_empty").alias("empty"), "id"
+    got = {r.i: r for r in csv_lines(df).select(*columns).collect()}
     for i, (line, ok) in enumerate(cases):
         if ok is None:
             assert got[i].empty

@@ -38,6 +38,11 @@ BATCH = {
     "running_word_count_batch": text.running_word_count_batch,
     "lateral_split_text": text.lateral_split_text,
     "window_report_job": readings.window_report_job,
+    "stream_over_unbounded_range": readings.stream_over_unbounded_range,
+    "tumble_count_10min_stream_updates": readings.tumble_count_10min_stream_updates,
+    "sensor_sessions": readings.sensor_sessions,
+    "readings_dedup_job": readings.readings_dedup_job,
+    "hourly_top_words_job": text.hourly_top_words_job,
 }
 
 STREAMING = {
