@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators import watermark, windows
-from rivulet.plans import readings, streams
+from rivulet.plans import kafka, readings, streams
 from rivulet.sources.kafka import in_key_order
 from rivulet.sources.tables import read_table
 from tests.compare import assert_same_rows
@@ -46,3 +46,12 @@ def test_messages_keep_their_order_within_a_key(spark):
     for key in "0123456":
         order = [r.seq for r in parts if r.key == key]
         assert order == sorted(order)
+
+
+def test_topic_windows_equal_their_replay(spark, sf0001):
+    rows = kafka.arrival_minutes(kafka.decode_readings(kafka.messages(spark, sf0001))[0])
+    windows_kept = windows.tumble_count(watermark.drop_late(rows, "late_10s"), "10 seconds")
+    assert_same_rows(kafka.kafka_window_counts(spark, sf0001), windows_kept, windows_kept.columns)
+    frames = windows.over_rows(watermark.drop_late(rows, "late_row"), 2).select("id", "timestamp", "cnt", "avg_temperature")
+    got = kafka.kafka_over_rows(spark, sf0001).select(frames.columns)
+    assert_same_rows(got, frames, frames.columns)

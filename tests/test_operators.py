@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import changelog, relational, windows
 from rivulet.operators import text as text_ops
+from rivulet.operators.sessions import sessions
 from rivulet.plans.streams import split_readings, split_readings_sql
 from tests.compare import assert_same_rows
 from tests.fixtures import MIN, sensor_readings
@@ -133,3 +134,21 @@ def test_avg_temp_sql_aggregate_equals_native(spark, sf001):
     by_sql = spark.sql(
         f"SELECT id, {name}(temperature) AS avg_temperature FROM {{r}} WHERE id IS NOT NULL GROUP BY id", r=r)
     assert_same_rows(by_sql, relational.avg_per_sensor(r), ["id", "avg_temperature"], rel=1e-12)
+
+
+def test_flat_aggregate_may_return_any_number_of_rows(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 3), ("b", 2)], "id string, n int")
+
+    def repeat(group):
+        return group.loc[group.index.repeat(group["n"]), ["id", "n"]]
+
+    got = relational.flat_aggregate(df, ["id"], repeat, "id string, n int").collect()
+    assert sorted(map(tuple, got)) == [("a", 1), ("a", 3), ("a", 3), ("a", 3), ("b", 2), ("b", 2)]
+
+
+def test_sessions_end_after_a_silence_of_one_gap(spark):
+    times = [0, 3599, 3600, 7199, 10799, 10800, 10800, 20000]
+    rows = [("a", t) for t in times] + [("b", 5), (None, 5), ("b", None), ("b", -1)]
+    got = sessions(spark.createDataFrame(rows, "id string, timestamp long")).selectExpr(
+        "id", "unix_seconds(session_start)", "unix_seconds(last_reading)", "cnt")
+    assert sorted(map(tuple, got.collect())) == [("a", 0, 7199, 4), ("a", 10799, 10800, 3), ("a", 20000, 20000, 1), ("b", 5, 5, 1)]
