@@ -6,7 +6,7 @@
 3. 25 bands of 5 bins put classes into buckets. Two sets of similarity 0.85 share a bucket with a
    probability of more than 0.999999.
 4. In each bucket one member is the centre and all others are compared with it: a star, not all
-   pairs. The comparison uses the full sets. Buckets whose members do not end up in one component
+   pairs. Sizes, MinHash bits and parities rule most dissimilar pairs out; full sets decide on the rest. Buckets whose members do not end up in one component
    go through further stars around other members until no unseen pair could join two components.
 """
 
@@ -29,6 +29,12 @@ BINS, BANDS, ROWS = 128, 25, 5
 # Bits of 128 by which the one-bit sketches of two sets may differ. At similarity 0.85 the count is
 # 9.6 on average with deviation 3, so a greater one means another pair of texts.
 SKETCH_BITS = 28
+# Every shingle flips one of 512 parity bits. Two sets differ in at most as many parities as they have
+# shingles not in common, so this rules pairs out without ever losing a link.
+PARITY_BITS = 512
+_BITS = ["bits1", "bits2"]
+_PARITIES = [f"parity{i}" for i in range(PARITY_BITS // 64)]
+_NUMBERS = ["n_shingles", "digest1", "digest2", *_BITS, *_PARITIES]
 
 _random = np.random.default_rng(20240304)
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
@@ -70,6 +76,12 @@ def _sketch(item: np.ndarray) -> tuple[list[int], list[int]]:
     return keys.view(np.int64), bits
 
 
+def parities(items: np.ndarray) -> np.ndarray:
+    """For each of 512 cells, whether an odd number of the items falls into it, as eight numbers."""
+    cells = np.bincount((items % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = find_words(batch.column(1), NON_SPACE)
@@ -77,15 +89,15 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             items = shingles(words.hash[words.first[i] : words.first[i + 1]])
             if not len(items):
-                rows.append((0, None, None, None, None, None))
+                rows.append((0, *[None] * (len(_NUMBERS) - 1), None))
                 continue
             keys, bits = _sketch(items)
             digest = [int(mix(items ^ salt).sum(dtype=np.uint64).view(np.int64)) for salt in _SALT[:2]]
-            rows.append((len(items), *digest, int(bits[0]), int(bits[1]), keys))
-        columns = list(zip(*rows, strict=True)) or [[]] * 6
+            rows.append((len(items), *digest, *bits.tolist(), *parities(items).tolist(), keys))
+        *numbers, keys = list(zip(*rows, strict=True)) or [[]] * (len(_NUMBERS) + 1)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "digest1", "digest2", "bits1", "bits2", "keys"],
+            [batch.column(0), *(pa.array(c, pa.int64()) for c in numbers), pa.array(keys, pa.list_(pa.int64()))],
+            ["doc_id", *_NUMBERS, "keys"],
         )
 
 
@@ -96,15 +108,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["node", "items"])
 
 
-def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per node and shingle."""
-    for batch in batches:
-        for node, items in zip(*batch.columns, strict=True):
-            hashes = np.frombuffer(items.as_buffer(), np.int64)
-            owner = np.full(len(hashes), node.as_py(), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(hashes)], ["node", "item"])
-
-
 def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +136,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
         raise ValueError(f"the bands find pairs of {SIMILARITY_PERCENT} percent and more")
     bounded_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, n_shingles long, digest1 long, digest2 long, bits1 long, bits2 long, keys array<long>"
+    schema = ", ".join(f"{name} long" for name in ["doc_id", *_NUMBERS]) + ", keys array<long>"
     sketches = stored(texts.mapInArrow(_sketches, schema), "sketches")
 
     digest = ["digest1", "digest2"]
@@ -155,12 +158,12 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
 
 def _links(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Components (node, component) of the confirmed links between distinct sets."""
-    size = F.col("n_shingles")
-    # `common`: how many shingles another member may share; all of them until more is known.
-    facts = [size.alias("size"), size.alias("common"), "bits1", "bits2", "keys"]
-    rows = nodes.select(F.explode("keys").alias("bucket"), F.col("doc_id").alias("node"), *facts)
+    rows = nodes.select(F.explode("keys").alias("bucket"), F.col("doc_id").alias("node"))
     shared = rows.groupBy("bucket").agg(F.min("node").alias("_lo"), F.max("node").alias("_hi")).where("_lo < _hi")
-    members = stored(rows.join(shared.select("bucket"), "bucket", "left_semi"), "buckets")
+    members = rows.join(shared.select("bucket"), "bucket", "left_semi")
+    # Only members of shared buckets carry their sketches on.
+    facts = nodes.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), *_BITS, *_PARITIES, "keys")
+    members = stored(members.join(facts, "node").select("bucket", *facts.columns), "buckets")
     sets = stored(
         texts.withColumnRenamed("doc_id", "node")
         .join(members.select("node").distinct(), "node", "left_semi")
@@ -171,21 +174,15 @@ def _links(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
     def near(a: str, b: str) -> Column:
         """Sizes and sketches that allow the similarity asked for."""
-        differ = F.bit_count(F.expr(f"{a}bits1 ^ {b}bits1")) + F.bit_count(F.expr(f"{a}bits2 ^ {b}bits2"))
-        most = F.least(f"{a}common", f"{b}common")
-        similar = (most * 100 >= (F.col(f"{a}size") + F.col(f"{b}size") - most) * percent) & (differ <= SKETCH_BITS)
+        differ = lambda names: sum((F.bit_count(F.expr(f"{a}{n} ^ {b}{n}")) for n in names), F.lit(0))
+        small, large = F.least(f"{a}size", f"{b}size"), F.greatest(f"{a}size", f"{b}size")
+        # With u shingles in the union and s in common, s >= percent * u, so u - s <= (100 - percent) / (100 + percent) * (u + s).
+        apart = differ(_PARITIES) * (100 + percent) <= (small + large) * (100 - percent)
+        similar = (small * 100 >= large * percent) & apart & (differ(_BITS) <= SKETCH_BITS)
         # A pair counts in the first bucket it shares only. That bucket stays open until the pair was compared
         # there or belongs to one component.
         return similar & (F.get(F.array_intersect(f"{a}keys", f"{b}keys"), 0) == F.col("bucket"))
 
-    def refine(members: DataFrame) -> DataFrame:
-        """Leave shingles out of `common` that only one of the members has."""
-        items = sets.join(members.select("node").distinct(), "node", "left_semi").mapInArrow(_items, "node long, item long")
-        single = items.groupBy("item").agg(F.count("*").alias("_n"), F.min("node").alias("node")).where("_n = 1")
-        own = single.groupBy("node").agg(F.count("*").alias("_own"))
-        known = members.join(own, "node", "left")
-        return known.withColumn("common", F.col("size") - F.coalesce("_own", F.lit(0))).select(members.columns)
-
     def confirm(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets are similar enough."""
         return (
@@ -195,7 +192,7 @@ def _links(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(_confirm(percent), "a long, b long")
         )
 
-    return bucket_components(members, near, confirm, refine)
+    return bucket_components(members, near, confirm)
 
 
 def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
