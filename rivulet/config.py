@@ -55,6 +55,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern on its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return [str(f.getPath().toString()) for f in found or []]
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether a path exists and is a folder on its file system."""
     jvm = spark.sparkContext._jvm

@@ -4,7 +4,7 @@ Messages arrive in the shape of Spark's Kafka source (key, value, topic, partiti
 timestamp, timestampType). `message_stream` replays a stored capture of a topic through the
 file source; `rivulet.sources.kafka.kafka_source` gives the same shape from live brokers, and
 every function here takes either. Reading order within a sensor is (message timestamp,
-partition, offset).
+partition, offset). A job run again on the same `job_dir` continues after the messages it has read.
 """
 
 from __future__ import annotations
@@ -68,18 +68,18 @@ def kafka_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     return decode_readings(messages(spark, table_dir))[1]
 
 
-def _paths(spark: SparkSession, job: str) -> dict[str, str]:
-    root = work_path(spark, job)
+def _paths(spark: SparkSession, job: str, job_dir: str | None) -> dict[str, str]:
+    root = job_dir.rstrip("/") if job_dir else work_path(spark, job)
     return {n: f"{root}/{n}" for n in ("out", "text", "quarantine", "ck", "ck2", "ckq")}
 
 
 def kafka_echo_job(spark: SparkSession, table_dir: str, topic: str = READINGS_TOPIC,
-                   brokers: str | None = None, group_id: str | None = None) -> DataFrame:
+                   brokers: str | None = None, group_id: str | None = None, job_dir: str | None = None) -> DataFrame:
     """Each message value of one topic as a text line; offsets checkpointed.
 
     Writes the text lines and, beside them, (partition, offset, value) records; returns the latter.
     """
-    p = _paths(spark, "kafka_echo_job")
+    p = _paths(spark, "kafka_echo_job", job_dir)
     values = message_stream(spark, table_dir, brokers, topic, group_id).where(F.col("topic") == topic).select(
         "partition", "offset", decoded_text(F.col("value")).alias("value")
     )
@@ -91,8 +91,8 @@ def kafka_echo_job(spark: SparkSession, table_dir: str, topic: str = READINGS_TO
     return runner.read_output(spark, p["out"], values)
 
 
-def _changelog_job(spark, table_dir, job, build, columns, brokers=None, group_id=None):
-    p = _paths(spark, job)
+def _changelog_job(spark, table_dir, job, build, columns, brokers=None, group_id=None, job_dir=None):
+    p = _paths(spark, job, job_dir)
     readings, quarantine = decode_readings(message_stream(spark, table_dir, brokers, READINGS_TOPIC, group_id))
     rows = build(readings).select(*columns)
     runner.finish(runner.start_append(rows, p["out"], p["ck"]), runner.start_append(quarantine, p["quarantine"], p["ckq"]))
@@ -100,39 +100,39 @@ def _changelog_job(spark, table_dir, job, build, columns, brokers=None, group_id
 
 
 def kafka_max_changelog(spark: SparkSession, table_dir: str, brokers: str | None = None,
-                        group_id: str | None = None) -> DataFrame:
+                        group_id: str | None = None, job_dir: str | None = None) -> DataFrame:
     """One row per message that changes its sensor's running maximum, with the new maximum."""
     return _changelog_job(
         spark, table_dir, "kafka_max_changelog",
         lambda r: state.max_changelog_stream(r, MESSAGE_ORDER, inserts_only=True),
-        ["partition", "offset", "id", "max_temperature"], brokers, group_id,
+        ["partition", "offset", "id", "max_temperature"], brokers, group_id, job_dir,
     )
 
 
 def kafka_avg_changelog(spark: SparkSession, table_dir: str, brokers: str | None = None,
-                        group_id: str | None = None) -> DataFrame:
+                        group_id: str | None = None, job_dir: str | None = None) -> DataFrame:
     """Retract-and-insert changelog of each sensor's running average over the topic."""
     return _changelog_job(
         spark, table_dir, "kafka_avg_changelog",
         lambda r: state.avg_changelog_stream(r, MESSAGE_ORDER),
-        ["partition", "offset", "step", "is_insert", "id", "avg_temperature"], brokers, group_id,
+        ["partition", "offset", "step", "is_insert", "id", "avg_temperature"], brokers, group_id, job_dir,
     )
 
 
 def kafka_top2_changelog(spark: SparkSession, table_dir: str, brokers: str | None = None,
-                         group_id: str | None = None) -> DataFrame:
+                         group_id: str | None = None, job_dir: str | None = None) -> DataFrame:
     """For every reading of the topic, retract the sensor's old top-2 and insert the new."""
     return _changelog_job(
         spark, table_dir, "kafka_top2_changelog",
         lambda r: state.top2_changelog_stream(r, MESSAGE_ORDER),
-        ["partition", "offset", "step", "is_insert", "id", "temp", "rank"], brokers, group_id,
+        ["partition", "offset", "step", "is_insert", "id", "temp", "rank"], brokers, group_id, job_dir,
     )
 
 
 def kafka_word_count_stream(spark: SparkSession, table_dir: str, brokers: str | None = None,
-                            group_id: str | None = None) -> DataFrame:
+                            group_id: str | None = None, job_dir: str | None = None) -> DataFrame:
     """Running count per non-empty word of the text topic; returns the final totals."""
-    p = _paths(spark, "kafka_word_count_stream")
+    p = _paths(spark, "kafka_word_count_stream", job_dir)
     lines = message_stream(spark, table_dir, brokers, TEXT_TOPIC, group_id).where(F.col("topic") == TEXT_TOPIC).select(
         "partition", "offset", decoded_text(F.col("value")).alias("value")
     ).where(F.col("value").isNotNull())
@@ -144,11 +144,14 @@ def kafka_word_count_stream(spark: SparkSession, table_dir: str, brokers: str |
 
 
 def kafka_readings_csv_sink(spark: SparkSession, table_dir: str, target: str | None = None,
-                            brokers: str | None = None, group_id: str | None = None) -> DataFrame:
-    """Readings of the topic written as a new headerless CSV table (id, timestamp, temperature), read back."""
-    p = _paths(spark, "kafka_readings_csv_sink")
+                            brokers: str | None = None, group_id: str | None = None, job_dir: str | None = None) -> DataFrame:
+    """Readings of the topic written as a new headerless CSV table (id, timestamp, temperature), read back.
+
+    An existing target is an error, unless `job_dir` holds the checkpoint of the run that began it.
+    """
+    p = _paths(spark, "kafka_readings_csv_sink", job_dir)
     target = target or p["out"]
-    if path_exists(spark, target):
+    if path_exists(spark, target) and not path_exists(spark, p["ck"]):
         raise FileExistsError(f"target exists: {target}")
     readings, quarantine = decode_readings(message_stream(spark, table_dir, brokers, READINGS_TOPIC, group_id))
     rows = readings.select("id", "timestamp", "temperature")

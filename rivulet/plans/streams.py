@@ -1,8 +1,9 @@
 """Streaming jobs over the sensor line, reading and text tables.
 
 Each job reads its table as a stream (Spark's file source over the table's parquet files),
-runs with a checkpoint under a fresh folder below `spark.checkpoint.dir`, and returns what
-its sinks hold once all present input is processed. `*_stream` builders return the
+and returns what its sinks hold once all present input is processed. `job_dir` names the folder for
+its checkpoint and output: run again on the same folder, a job continues with the input that is new.
+Without one, each run starts afresh in a new folder below `spark.checkpoint.dir`. `*_stream` builders return the
 streaming DataFrames, so the same plans run against live sources (text folders, Kafka).
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.config import path_exists, work_path
+from rivulet.config import matching_paths, path_exists, work_path
 from rivulet.functions.sql import register_scaled_hash, register_split_function
 from rivulet.functions.strings import scaled_hash
 from rivulet.operators import text as text_ops
@@ -23,8 +24,8 @@ from rivulet.streaming import runner, state
 HASH_FACTOR = 1.23
 
 
-def _paths(spark: SparkSession, job: str) -> dict[str, str]:
-    root = work_path(spark, job)
+def _paths(spark: SparkSession, job: str, job_dir: str | None = None) -> dict[str, str]:
+    root = job_dir.rstrip("/") if job_dir else work_path(spark, job)
     return {name: f"{root}/{name}" for name in ("out", "out2", "quarantine", "ck", "ck2", "ckq")}
 
 
@@ -38,27 +39,27 @@ def _with_quarantine(quarantine: DataFrame, p: dict) -> list:
     return [runner.start_append(quarantine, p["quarantine"], p["ckq"], name=None)]
 
 
-def ingest_sensor_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+def ingest_sensor_lines(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Typed readings with event time appended to a readings table; invalid lines to a quarantine table."""
-    p = _paths(spark, "ingest_sensor_lines")
+    p = _paths(spark, "ingest_sensor_lines", job_dir)
     readings, quarantine = parsed_line_stream(spark, table_dir)
     out = with_event_time(readings).select("seq", "batch", "id", "timestamp", "temperature", "ts")
     runner.finish(runner.start_append(out, p["out"], p["ck"]), *_with_quarantine(quarantine, p))
     return runner.read_output(spark, p["out"], out)
 
 
-def csv_table_id_job(spark: SparkSession, table_dir: str) -> DataFrame:
+def csv_table_id_job(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Declare sensor lines as a CSV table, select its id column in SQL, append."""
-    p = _paths(spark, "csv_table_id_job")
+    p = _paths(spark, "csv_table_id_job", job_dir)
     rows, _rejected = csv_scan(read_table_stream(spark, table_dir, "sensor_lines"), "line", keep=("seq",))
     ids = spark.sql("SELECT seq, id FROM {sensor_csv}", sensor_csv=rows)
     runner.finish(runner.start_append(ids, p["out"], p["ck"]))
     return runner.read_output(spark, p["out"], ids)
 
 
-def readings_select_all_job(spark: SparkSession, table_dir: str) -> DataFrame:
+def readings_select_all_job(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Parsed reading stream as a named table, `SELECT *` in SQL, appended."""
-    p = _paths(spark, "readings_select_all_job")
+    p = _paths(spark, "readings_select_all_job", job_dir)
     readings, quarantine = parsed_line_stream(spark, table_dir)
     table = readings.select("seq", "id", "timestamp", "temperature")
     rows = spark.sql("SELECT * FROM {readings}", readings=table)
@@ -69,13 +70,16 @@ def readings_select_all_job(spark: SparkSession, table_dir: str) -> DataFrame:
 SENSOR_1_SCHEMA = "id STRING, temperature DOUBLE"
 
 
-def readings_filter_sink_job(spark: SparkSession, table_dir: str, target: str | None = None) -> DataFrame:
-    """Readings of sensor_1 written as a new headerless CSV table (id, temperature), read back."""
+def readings_filter_sink_job(spark: SparkSession, table_dir: str, target: str | None = None, job_dir: str | None = None) -> DataFrame:
+    """Readings of sensor_1 written as a new headerless CSV table (id, temperature), read back.
+
+    An existing target is an error, unless `job_dir` holds the checkpoint of the run that began it.
+    """
     from pyspark.sql.types import _parse_datatype_string
 
-    p = _paths(spark, "readings_filter_sink_job")
+    p = _paths(spark, "readings_filter_sink_job", job_dir)
     target = target or p["out"]
-    if path_exists(spark, target):
+    if path_exists(spark, target) and not path_exists(spark, p["ck"]):
         raise FileExistsError(f"target exists: {target}")
     readings, quarantine = parsed_line_stream(spark, table_dir)
     kept = readings.where(F.col("id") == "sensor_1").select("id", "temperature")
@@ -86,9 +90,9 @@ def readings_filter_sink_job(spark: SparkSession, table_dir: str, target: str |
     return read_written_csv(spark, _parse_datatype_string(SENSOR_1_SCHEMA), target)
 
 
-def max_temperature_changelog_job(spark: SparkSession, table_dir: str) -> DataFrame:
+def max_temperature_changelog_job(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Successive maxima per sensor (inserts of the changelog); also sensor_1's readings."""
-    p = _paths(spark, "max_temperature_changelog_job")
+    p = _paths(spark, "max_temperature_changelog_job", job_dir)
     readings, quarantine = parsed_line_stream(spark, table_dir)
     maxima = state.max_changelog_stream(readings, ["seq"], inserts_only=True).select("seq", "id", "max_temperature")
     sensor_1 = readings.where(F.col("id") == "sensor_1").select("id", "temperature")
@@ -100,18 +104,18 @@ def max_temperature_changelog_job(spark: SparkSession, table_dir: str) -> DataFr
     return runner.read_output(spark, p["out"], maxima)
 
 
-def avg_temperature_changelog_job(spark: SparkSession, table_dir: str) -> DataFrame:
+def avg_temperature_changelog_job(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Retract-and-insert changelog of each sensor's running average temperature."""
-    p = _paths(spark, "avg_temperature_changelog_job")
+    p = _paths(spark, "avg_temperature_changelog_job", job_dir)
     readings, quarantine = parsed_line_stream(spark, table_dir)
     changes = state.avg_changelog_stream(readings, ["seq"])
     runner.finish(runner.start_append(changes, p["out"], p["ck"]), *_with_quarantine(quarantine, p))
     return runner.read_output(spark, p["out"], changes)
 
 
-def top2_temperature_changelog_job(spark: SparkSession, table_dir: str) -> DataFrame:
+def top2_temperature_changelog_job(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """For every reading, retractions of the sensor's previous top-2 and insertions of the new."""
-    p = _paths(spark, "top2_temperature_changelog_job")
+    p = _paths(spark, "top2_temperature_changelog_job", job_dir)
     readings, quarantine = parsed_line_stream(spark, table_dir)
     changes = state.top2_changelog_stream(readings, ["seq"])
     runner.finish(runner.start_append(changes, p["out"], p["ck"]), *_with_quarantine(quarantine, p))
@@ -129,12 +133,12 @@ def hashed_readings_sql(spark: SparkSession, readings: DataFrame, factor: float
     return spark.sql(f"SELECT seq, id, ts, {name}(id) AS hash FROM {{r}}", r=with_event_time(readings))
 
 
-def scalar_hash_job(spark: SparkSession, table_dir: str) -> DataFrame:
+def scalar_hash_job(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Parsed readings with event time and the scaled hash of their id.
 
     Written twice, from the column function and from the function registered for SQL; the rows are equal.
     """
-    p = _paths(spark, "scalar_hash_job")
+    p = _paths(spark, "scalar_hash_job", job_dir)
     readings, quarantine = parsed_line_stream(spark, table_dir)
     rows = hashed_readings(readings)
     runner.finish(
@@ -160,12 +164,19 @@ def split_readings_sql(spark: SparkSession, readings: DataFrame, sep: str = "_")
     )
 
 
-def lateral_split_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Readings paired with the labelled pieces of their id split at underscores."""
-    p = _paths(spark, "lateral_split_job")
+def lateral_split_job(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Readings paired with the labelled pieces of their id split at underscores.
+
+    Written twice, from the column functions and from the table function registered for SQL; the rows are equal.
+    """
+    p = _paths(spark, "lateral_split_job", job_dir)
     readings, quarantine = parsed_line_stream(spark, table_dir)
     rows = split_readings(readings)
-    runner.finish(runner.start_append(rows, p["out"], p["ck"]), *_with_quarantine(quarantine, p))
+    runner.finish(
+        runner.start_append(rows, p["out"], p["ck"]),
+        runner.start_append(split_readings_sql(spark, readings), p["out2"], p["ck2"]),
+        *_with_quarantine(quarantine, p),
+    )
     return runner.read_output(spark, p["out"], rows)
 
 
@@ -173,25 +184,25 @@ def readings_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table_stream(spark, table_dir, "sensor_readings")
 
 
-def _updates(spark: SparkSession, job: str, rows: DataFrame) -> DataFrame:
-    p = _paths(spark, job)
+def _updates(spark: SparkSession, job: str, rows: DataFrame, job_dir: str | None) -> DataFrame:
+    p = _paths(spark, job, job_dir)
     runner.finish(runner.start_epochs(rows, p["out"], p["ck"], mode="update"))
     return runner.read_epochs(spark, p["out"], rows).drop("epoch")
 
 
-def group_max_updates(spark: SparkSession, table_dir: str) -> DataFrame:
+def group_max_updates(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per arrival batch: the running maximum of every sensor seen in it (update mode)."""
-    return _updates(spark, "group_max_updates", state.max_updates_stream(readings_stream(spark, table_dir)))
+    return _updates(spark, "group_max_updates", state.max_updates_stream(readings_stream(spark, table_dir)), job_dir)
 
 
-def avg_per_sensor_updates(spark: SparkSession, table_dir: str) -> DataFrame:
+def avg_per_sensor_updates(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per arrival batch: running count and average of every sensor seen in it (update mode)."""
-    return _updates(spark, "avg_per_sensor_updates", state.avg_updates_stream(readings_stream(spark, table_dir)))
+    return _updates(spark, "avg_per_sensor_updates", state.avg_updates_stream(readings_stream(spark, table_dir)), job_dir)
 
 
-def top2_per_key_updates(spark: SparkSession, table_dir: str) -> DataFrame:
+def top2_per_key_updates(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per arrival batch: the current top-2 of every sensor seen in it (update mode)."""
-    return _updates(spark, "top2_per_key_updates", state.top2_updates_stream(readings_stream(spark, table_dir)))
+    return _updates(spark, "top2_per_key_updates", state.top2_updates_stream(readings_stream(spark, table_dir)), job_dir)
 
 
 def text_tokens_stream(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -200,23 +211,24 @@ def text_tokens_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     return text_ops.words(text_ops.tokenize(lines, "value", keep=("seq", "batch")))
 
 
-def word_count_updates(spark: SparkSession, table_dir: str) -> DataFrame:
+def word_count_updates(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per arrival batch: the running total of every word seen in it (update mode)."""
-    return _updates(spark, "word_count_updates", state.count_updates_stream(text_tokens_stream(spark, table_dir)))
+    return _updates(spark, "word_count_updates", state.count_updates_stream(text_tokens_stream(spark, table_dir)), job_dir)
 
 
-def word_count_stream_job(spark: SparkSession, table_dir: str) -> DataFrame:
+def word_count_stream_job(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Each non-empty token occurrence with its word's running count, appended; restartable."""
-    p = _paths(spark, "word_count_stream_job")
+    p = _paths(spark, "word_count_stream_job", job_dir)
     counts = state.running_count_stream(text_tokens_stream(spark, table_dir), ["seq", "pos"], "word")
     rows = counts.select("seq", "pos", "word", "count")
     runner.finish(runner.start_append(rows, p["out"], p["ck"]))
     return runner.read_output(spark, p["out"], rows)
 
 
-def word_counts_to_kafka(spark: SparkSession, table_dir: str, brokers: str | None = None, topic: str = "word-counts") -> DataFrame:
+def word_counts_to_kafka(spark: SparkSession, table_dir: str, brokers: str | None = None, topic: str = "word-counts",
+                         job_dir: str | None = None) -> DataFrame:
     """Running word counts as messages keyed by word with value 'word,count'; produced when a broker list is given."""
-    p = _paths(spark, "word_counts_to_kafka")
+    p = _paths(spark, "word_counts_to_kafka", job_dir)
     counts = state.running_count_stream(text_tokens_stream(spark, table_dir), ["seq", "pos"], "word")
     messages = counts.select(
         "seq", "pos", F.col("word").alias("key"), F.concat_ws(",", F.col("word"), F.col("count").cast("string")).alias("value")
@@ -230,14 +242,14 @@ def word_counts_to_kafka(spark: SparkSession, table_dir: str, brokers: str | Non
     return runner.read_output(spark, p["out"], messages)
 
 
-def sensor_max_upsert(spark: SparkSession, table_dir: str, target: str | None = None) -> DataFrame:
+def sensor_max_upsert(spark: SparkSession, table_dir: str, target: str | None = None, job_dir: str | None = None) -> DataFrame:
     """Keep a table of each sensor's maximum current by merging every micro-batch's changes.
 
-    Each micro-batch n writes version `v=n` of the table: the previous version with the
-    batch's changed rows merged in by id. Rewriting version n on replay gives the same rows,
-    so a replayed batch changes nothing; readers take the highest version.
+    Each micro-batch writes the next version `v=n` of the table; readers take the highest complete one.
+    Merging keeps the greater maximum, so a replayed batch changes nothing, and a target that earlier runs
+    or other tables filled is only ever raised.
     """
-    p = _paths(spark, "sensor_max_upsert")
+    p = _paths(spark, "sensor_max_upsert", job_dir)
     target = target or p["out"]
     changes = (
         readings_stream(spark, table_dir)
@@ -247,7 +259,7 @@ def sensor_max_upsert(spark: SparkSession, table_dir: str, target: str | None =
     )
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_version(spark, target, batch, epoch_id)
+        merge_version(spark, target, batch, max(complete_versions(spark, target), default=-1) + 1)
 
     q = (
         changes.writeStream.outputMode("update").foreachBatch(merge)
@@ -259,24 +271,23 @@ def sensor_max_upsert(spark: SparkSession, table_dir: str, target: str | None =
 
 
 def merge_version(spark: SparkSession, target: str, changes: DataFrame, version: int) -> None:
-    """Write version `version` of an id-keyed table: the latest earlier version with `changes`
-    merged in by id. Writing the same version again from the same changes gives the same rows."""
+    """Write version `version` of the table of maxima: the latest earlier version raised by `changes`.
+    Writing the same version again from the same changes gives the same rows."""
     current = latest_version(spark, target, below=version)
-    merged = changes if current is None else current.join(changes.select("id"), "id", "left_anti").unionByName(changes)
+    merged = changes if current is None else current.unionByName(changes)
+    merged = merged.groupBy("id").agg(F.max("max_temperature").alias("max_temperature"))
     merged.write.mode("overwrite").parquet(f"{target}/v={version}")
 
 
+def complete_versions(spark: SparkSession, target: str) -> list[int]:
+    """Numbers of the versions whose writing has finished."""
+    return [int(path.split("/")[-2][2:]) for path in matching_paths(spark, f"{target}/v=*/_SUCCESS")]
+
+
 def latest_version(spark: SparkSession, target: str, below: int | None = None) -> DataFrame | None:
-    """Highest written version `v=n` of an upserted table (optionally below n), or None."""
-    if not path_exists(spark, target):
-        return None
-    versions = spark.read.option("basePath", target).parquet(f"{target}/v=*").select("v").distinct()
-    if below is not None:
-        versions = versions.where(F.col("v") < below)
-    top = versions.agg(F.max("v")).first()[0]
-    if top is None:
-        return None
-    return spark.read.parquet(f"{target}/v={top}")
+    """Highest completely written version `v=n` of an upserted table (optionally below n), or None."""
+    top = max((v for v in complete_versions(spark, target) if below is None or v < below), default=None)
+    return None if top is None else spark.read.parquet(f"{target}/v={top}")
 
 
 def window_report_stream(
