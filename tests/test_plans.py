@@ -1,4 +1,4 @@
-"""Plan shape of the batch jobs: native operators only, no single-partition exchange of data
+"""Plan shape of the batch jobs: native operators only (but for the string hash), no single-partition exchange of data
 rows, and column pruning at the scan."""
 
 import re
@@ -30,7 +30,6 @@ NATIVE = {
     "tokenize": text.tokenize,
     "running_word_count_batch": text.running_word_count_batch,
     "lateral_split_text": text.lateral_split_text,
-    "scaled_hash_text": text.scaled_hash_text,
 }
 
 
@@ -45,6 +44,13 @@ def test_native_plan(spark, sf0001, name):
     assert "SinglePartition" not in plan, plan
 
 
+def test_string_hash_is_one_arrow_step(spark, sf0001):
+    """Whole Arrow batches go through Python once, without a shuffle."""
+    plan = plan_of(text.scaled_hash_text(spark, sf0001))
+    assert PYTHON_NODES.findall(plan) == ["ArrowEvalPython"], plan
+    assert "Exchange" not in plan, plan
+
+
 def test_watermark_table_is_the_only_single_partition_step(spark, sf0001):
     from rivulet.operators.watermark import batch_watermarks
 
