@@ -120,11 +120,14 @@ def mix_sources(
     # The one range of each leaf in which its budget runs out.
     last = totals.where("_upto > _rest and _upto - _n <= _rest").select("_leaf", "_part", (F.col("_rest") - F.col("_upto") + F.col("_n")).alias("_left"))
     inside = placed.withColumn("_part", part).join(last, ["_leaf", "_part"])
-    inside = inside.groupBy("_leaf", "_place", "_left").agg(F.sum("_tokens").alias("_tokens"))
+    inside = inside.groupBy("_leaf", "_part", "_place", "_left").agg(F.sum("_tokens").alias("_tokens"))
     running = F.sum("_tokens").over(Window.partitionBy("_leaf").orderBy("_place"))
-    cut = inside.withColumn("_running", running).where("2 * _running - _tokens > 2 * _left").groupBy("_leaf").agg(F.min("_place").alias("_cut"))
-    chosen = stored(plan.join(cut, "_leaf", "left").select("_leaf", "_epochs", F.coalesce("_cut", F.lit(0)).alias("_cut")), "mixture-cuts")
-    times = F.col("_epochs") + F.when(place < F.col("_cut"), 1).otherwise(0)
+    fits = F.expr("2 * _running - _tokens <= 2 * _left")
+    # The last place that is chosen. If no text of the range fits, that is the end of the range before.
+    before = F.min("_part") * F.lit((1 << 63) // RANGES) - 1
+    cut = inside.withColumn("_running", running).groupBy("_leaf").agg(F.coalesce(F.max(F.when(fits, F.col("_place"))), before).alias("_cut"))
+    chosen = stored(plan.join(cut, "_leaf", "left").select("_leaf", "_epochs", F.coalesce("_cut", F.lit(-1)).alias("_cut")), "mixture-cuts")
+    times = F.col("_epochs") + F.when(place <= F.col("_cut"), 1).otherwise(0)
     return (
         keyed.withColumn("_leaf", leaf)
         .where(F.col("text").rlike(r"\S"))

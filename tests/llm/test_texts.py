@@ -150,6 +150,21 @@ def test_mixture_meets_budgets_and_repeats_scarce_sources(spark):
     assert {r.source: (r.n, r.e) for r in got.collect()} == {"few": (1000, 2), "many": (1000, 0)}
 
 
+def test_small_sources_of_uneven_texts_meet_their_budgets(spark):
+    sizes = {(leaf, i): 5 + (37 * i + 11 * leaf) % 90 for leaf in range(30) for i in range(12)}
+    rows = [(100 * leaf + i, " ".join(["word"] * n), f"s{leaf}") for (leaf, i), n in sizes.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    total = sum(sizes.values()) // 2
+    leaves = docs.groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("tokens"))
+    budgets = {r.source: r.budget for r in mixture.leaf_budgets(leaves, ["source"], {}, total, 4).collect()}
+    got = collections.Counter()
+    for r in mixture.mix_sources(docs, ["source"], {}, total=total).collect():
+        got[r.source] += len(r.text.split())
+    for source, budget in budgets.items():
+        longest = max(n for (leaf, _), n in sizes.items() if f"s{leaf}" == source)
+        assert abs(got[source] - budget) <= longest / 2
+
+
 def test_repeated_lines_stay_once(spark):
     long = " ".join(f"considerable{i}" for i in range(60))
     texts = [f"{long}\nshort", f"unique words stand here\n{long}", long.replace("considerable7 ", "different "), None, "", "short"]
