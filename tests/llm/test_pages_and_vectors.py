@@ -63,3 +63,15 @@ def test_top_products_equal_brute_force(spark):
         best = sorted((-int(whole[q] @ whole[i]), i) for i in range(600) if i != q)[:5]
         expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
     assert {tuple(r) for r in vector_topk.top_products(df, df.where("vec_id % 50 = 0")).collect()} == expected
+
+
+def test_repeated_ids_take_one_place(spark, monkeypatch):
+    monkeypatch.setattr(vector_topk, "BUCKET_ROWS", 16)
+    vectors = np.random.default_rng(6).uniform(0.1, 1, size=(60, 4))
+    vectors[7] *= 9
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(7, (vectors[7] * (1 - n / 50)).tolist()) for n in range(8)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = np.floor(256 * vectors).astype(np.int64)
+    best = sorted((-int(whole[3] @ whole[i]), i) for i in range(60) if i != 3)[:5]
+    got = vector_topk.top_products(df, df.where("vec_id = 3")).collect()
+    assert sorted(tuple(r) for r in got) == [(3, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
