@@ -15,6 +15,8 @@ from rivulet.llm.storage import read_table, stored
 
 # A text is rejected if its main language holds a smaller share of its letters.
 LANGUAGE_SHARE = 0.5
+# Texts whose shingles agree by this percentage count as copies of each other.
+COPY_PERCENT = 80
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    return _without(docs, near_duplicates(docs, COPY_PERCENT).where(~F.col("kept")))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

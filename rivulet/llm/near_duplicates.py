@@ -3,8 +3,8 @@
 1. Each text becomes the set of its distinct five-word shingles. One-permutation hashing keeps the
    smallest hash in each of 128 bins; empty bins copy a random full one (optimal densification).
 2. Texts with equal sets form one class, and only the class's smallest id goes on.
-3. 25 bands of 5 bins put classes into buckets. Two sets of similarity 0.85 share a bucket with a
-   probability of more than 0.999999.
+3. Bands of bins put classes into buckets. A band has as many bins as leave two sets of the least
+   similarity asked for a probability of more than 0.999999 to share a bucket: 5 at 0.85, 4 at 0.8.
 4. In each bucket one member is the centre and all others are compared with it: a star, not all
    pairs. Sizes, MinHash bits and parities rule most dissimilar pairs out; full sets decide on the rest. Buckets whose members do not end up in one component
    go through further stars around other members until no unseen pair could join two components.
@@ -25,10 +25,11 @@ from rivulet.llm.words import NON_SPACE, find_words, mix
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-BINS, BANDS, ROWS = 128, 25, 5
-# Bits of 128 by which the one-bit sketches of two sets may differ. At similarity 0.85 the count is
-# 9.6 on average with deviation 3, so a greater one means another pair of texts.
-SKETCH_BITS = 28
+BINS = 128
+# Probability with which a pair of the least similarity may share no bucket.
+MISSED = 1e-6
+# The one-bit sketches of two similar sets differ in no more bits than the average and this many deviations.
+DEVIATIONS = 6.2
 # Every shingle flips one of 512 parity bits. Two sets differ in at most as many parities as they have
 # shingles not in common, so this rules pairs out without ever losing a link.
 PARITY_BITS = 512
@@ -43,6 +44,21 @@ _DONORS = np.stack([_random.permutation(BINS) for _ in range(BINS)])
 _SALT = _random.integers(1, 2**63, BINS, dtype=np.uint64)
 
 
+def band_rows(percent: int) -> int:
+    """The most bins a band can have without missing pairs of this similarity."""
+    fits = lambda rows: (1 - (percent / 100) ** rows) ** (BINS // rows) <= MISSED
+    rows = max(filter(fits, range(1, BINS + 1)), default=0)
+    if not rows:
+        raise ValueError(f"{BINS} bins are too few to find pairs of {percent} percent")
+    return rows
+
+
+def sketch_bits(percent: int) -> int:
+    """Bits of 128 by which the one-bit sketches of two sets of this similarity may differ."""
+    share = (1 - percent / 100) / 2
+    return int(BINS * share + DEVIATIONS * (BINS * share * (1 - share)) ** 0.5)
+
+
 def shingles(hashes: np.ndarray, words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct hashes of every run of `words` words; a shorter text is one run."""
     n = len(hashes)
@@ -66,11 +82,11 @@ def bin_minima(items: np.ndarray) -> np.ndarray:
     return items[first[source]]
 
 
-def _sketch(item: np.ndarray) -> tuple[list[int], list[int]]:
-    """Bucket keys, and 128 single bits as two numbers."""
-    minima = bin_minima(item)
-    keys = np.zeros(BANDS, np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in minima[: BANDS * ROWS].reshape(BANDS, ROWS).T:
+def _sketch(item: np.ndarray, rows: int) -> tuple[list[int], list[int]]:
+    """Bucket keys of bands of `rows` bins, and 128 single bits as two numbers."""
+    minima, bands = bin_minima(item), BINS // rows
+    keys = np.zeros(bands, np.uint64) + np.arange(1, bands + 1, dtype=np.uint64)
+    for column in minima[: bands * rows].reshape(bands, rows).T:
         keys = mix(keys * np.uint64(0xD6E8FEB86659FD93) + column)
     bits = np.packbits((mix(minima ^ _SALT) & np.uint64(1)).astype(np.uint8)).view(np.int64)
     return keys.view(np.int64), bits
@@ -82,23 +98,26 @@ def parities(items: np.ndarray) -> np.ndarray:
     return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = find_words(batch.column(1), NON_SPACE)
-        rows = []
-        for i in range(batch.num_rows):
-            items = shingles(words.hash[words.first[i] : words.first[i + 1]])
-            if not len(items):
-                rows.append((0, *[None] * (len(_NUMBERS) - 1), None))
-                continue
-            keys, bits = _sketch(items)
-            digest = [int(mix(items ^ salt).sum(dtype=np.uint64).view(np.int64)) for salt in _SALT[:2]]
-            rows.append((len(items), *digest, *bits.tolist(), *parities(items).tolist(), keys))
-        *numbers, keys = list(zip(*rows, strict=True)) or [[]] * (len(_NUMBERS) + 1)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *(pa.array(c, pa.int64()) for c in numbers), pa.array(keys, pa.list_(pa.int64()))],
-            ["doc_id", *_NUMBERS, "keys"],
-        )
+def _sketches(rows_of_band: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = find_words(batch.column(1), NON_SPACE)
+            rows = []
+            for i in range(batch.num_rows):
+                items = shingles(words.hash[words.first[i] : words.first[i + 1]])
+                if not len(items):
+                    rows.append((0, *[None] * (len(_NUMBERS) - 1), None))
+                    continue
+                keys, bits = _sketch(items, rows_of_band)
+                digest = [int(mix(items ^ salt).sum(dtype=np.uint64).view(np.int64)) for salt in _SALT[:2]]
+                rows.append((len(items), *digest, *bits.tolist(), *parities(items).tolist(), keys))
+            *numbers, keys = list(zip(*rows, strict=True)) or [[]] * (len(_NUMBERS) + 1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(c, pa.int64()) for c in numbers), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", *_NUMBERS, "keys"],
+            )
+
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,17 +146,15 @@ def _confirm(percent: int):
 def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
-    Documents are linked when their shingle sets have a similarity of `percent` or more (85 at least);
+    Documents are linked when their shingle sets have a similarity of `percent` or more;
     component_id is the smallest id reachable over links, and only that document is kept. Texts that
     are null or hold no words have no shingles, link to nothing and are kept, as are rows without an
     id, whose component is null. A repeated row shares the fate of the row it repeats.
     """
-    if percent < SIMILARITY_PERCENT:
-        raise ValueError(f"the bands find pairs of {SIMILARITY_PERCENT} percent and more")
     bounded_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = ", ".join(f"{name} long" for name in ["doc_id", *_NUMBERS]) + ", keys array<long>"
-    sketches = stored(texts.mapInArrow(_sketches, schema), "sketches")
+    sketches = stored(texts.mapInArrow(_sketches(band_rows(percent)), schema), "sketches")
 
     digest = ["digest1", "digest2"]
     first = sketches.where("doc_id is not null and n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("node"))
@@ -178,7 +195,7 @@ def _links(texts: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         small, large = F.least(f"{a}size", f"{b}size"), F.greatest(f"{a}size", f"{b}size")
         # With u shingles in the union and s in common, s >= percent * u, so u - s <= (100 - percent) / (100 + percent) * (u + s).
         apart = differ(_PARITIES) * (100 + percent) <= (small + large) * (100 - percent)
-        similar = (small * 100 >= large * percent) & apart & (differ(_BITS) <= SKETCH_BITS)
+        similar = (small * 100 >= large * percent) & apart & (differ(_BITS) <= sketch_bits(percent))
         # A pair counts in the first bucket it shares only. That bucket stays open until the pair was compared
         # there or belongs to one component.
         return similar & (F.get(F.array_intersect(f"{a}keys", f"{b}keys"), 0) == F.col("bucket"))

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rivulet.llm import fuzzy_lines, language_spans, mixture, near_duplicates, personal_data, phrase_index, shard_slots
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -51,6 +52,15 @@ def test_near_duplicates_equal_brute_force(docs):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), parent[r.doc_id], parent[r.doc_id] == r.doc_id)
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    rows = []
+    for i in range(40):  # one changed word replaces 5 of 46 to 51 shingles: similarity 0.80 to 0.82
+        words = [f"t{i}x{n}" for n in range(50 + i % 6)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(["changed" if n == 20 else w for n, w in enumerate(words)]))]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in left.collect()) == list(range(0, 80, 2))
+
+
 def test_operators_accept_an_empty_table(docs):
     none = docs.where("false")
     assert near_duplicates.near_duplicates(none).count() == 0
