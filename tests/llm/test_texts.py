@@ -181,3 +181,19 @@ def test_repeated_lines_stay_once(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in fuzzy_lines.without_lines(docs, fuzzy_lines.repeated_lines(docs)).collect()}
     assert got == {0: texts[0], 1: "unique words stand here", 2: "", 3: None, 4: "", 5: "short"}
+
+
+def test_lines_with_few_changed_words_are_always_found(spark):
+    rows, gone = [], []
+    for n in range(5, 90):  # as many words replaced, dropped or added as the limit allows, and one more
+        words = [f"word{n}x{i}" for i in range(n)]
+        most = n // 5
+        places = {i * n // most for i in range(most)}
+        texts = [words, ["other" + w if i in places else w for i, w in enumerate(words)]]
+        far = [f"far{n}x{i}" for i in range(n)]
+        texts += [far, [w for i, w in enumerate(far) if i not in places], [f"apart{n}x{i}" for i in range(n)]]
+        texts.append(["new" + w if i <= most else w for i, w in enumerate(texts[-1])])
+        rows += [(10 * n + i, " ".join(text)) for i, text in enumerate(texts)]
+        gone += [10 * n + 1, 10 * n + 3]
+    removed = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in removed.collect()) == gone
