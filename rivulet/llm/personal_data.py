@@ -61,6 +61,28 @@ EXAMPLES = (
     "rows 100-200-300 of the table",
     "room (204) on floor 2",
     "about (100) people and 500-600 cars",
+    "call <p>212 555 0143</p> today",
+    "phone <p>415 555 0137</p> .",
+    "my number : <p>917 555 0102</p> , thanks",
+    "fax <p>212.555.0143</p> or write",
+    "tel: <p>917.555.0102</p>",
+    "ring <p>06 12 34 56 78</p> after six",
+    "tel <p>01 55 50 01 99</p> .",
+    "write to <e>jane at example dot com</e> soon",
+    "contact <e>john.doe at example dot org</e> .",
+    "mail <e>info at example dot net</e> for help",
+    "<e>sales at example dot com</e>",
+    "we were at home and the dot was red",
+    "stay at example and dot the page",
+    "look at the dot on the map",
+    "rows 100 200 300 of the table",
+    "10 20 30 40 50 and 60",
+    "on 06 12 2024 and 11 03 2025",
+    "about 12 500 000 people and 300 000 cars",
+    "in 2019 2020 and 2021 there were 120 250 and 1300",
+    "you can reach me on <p>312 555 0166</p> tomorrow or on <p>628 555 0121</p> .",
+    "values 100.200 and 10.250.300 or 3.14",
+    "| 120 | 555 | 1430 |",
 )
 LABELS = (None, "phone", "email")
 # Words on either side that a candidate word is labelled together with.
@@ -69,8 +91,10 @@ PASSES = 200
 
 _WORD = re.compile(r"\S+")
 # Words that can belong to personal data; stretches of text without any are all labelled `None`.
-_CANDIDATE = re.compile(r"[(]?[0-9]{3,}[)-]|[\[(](?:at|dot)[\])]")
+_CANDIDATE = re.compile(r"[0-9]|\b(?:at|dot)\b", re.IGNORECASE)
 _DIGITS = re.compile(r"[0-9]+")
+# What a spelt-out address has at least.
+_SPELT_OUT = re.compile(r"\w\W+at\W.*\w\W+dot\W+\w", re.IGNORECASE | re.DOTALL)
 _MARK = re.compile(r"<(/?)([pe])>")
 
 
@@ -83,15 +107,23 @@ class Field(NamedTuple):
 
 
 def shape(word: str) -> str:
-    """Digits by the length of their run, letters as one `a`; short bracketed words stay as they are."""
-    if word[:1] in "[(" and word[1:-1].isalpha():
+    """Digits by the length of their run, letters as one `a`; short bracketed words, "at" and "dot" stay as they are.
+
+    Two digits that begin with a zero, as many telephone numbers do, have a shape of their own.
+    """
+    if word[:1] in "[(" and word[1:-1].isalpha() or word.lower() in ("at", "dot"):
         return word.lower()
-    return re.sub(r"[^\W\d_]+", "a", _DIGITS.sub(lambda m: str(min(9, len(m[0]))), word.rstrip(".,;:")))
+    run = lambda m: "02" if len(m[0]) == 2 and m[0][0] == "0" else str(min(9, len(m[0])))
+    return re.sub(r"[^\W\d_]+", "a", _DIGITS.sub(run, word.rstrip(".,;:")))
 
 
 def word_features(words: list[str]) -> list[list[str]]:
-    shapes = ["", *map(shape, words), ""]
-    return [[f"0{here}", f"-{before}", f"+{after}", f"{before} {here}", f"{here} {after} "] for before, here, after in zip(shapes, shapes[1:], shapes[2:], strict=False)]
+    shapes = ["", "", "", *map(shape, words), "", "", ""]
+    return [
+        [f"0{here}", f"-{before}", f"+{after}", f"{before} {here}", f"{here} {after} ", f"{before} {here} {after}",
+         f"{second}<<{here}", f"{here}>>{next_but_one}", f"{third}<<<{here}", f"{here}>>>{next_but_two}"]
+        for third, second, before, here, after, next_but_one, next_but_two in zip(*(shapes[i:] for i in range(7)), strict=False)
+    ]
 
 
 def labelled_words(example: str) -> tuple[list[str], list[int]]:
@@ -189,6 +221,11 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
+def _complete(kind: str, found: str) -> bool:
+    """Whether a labelled span can be a whole telephone number or address."""
+    return 7 <= sum(map(len, _DIGITS.findall(found))) <= 15 if kind == "phone" else bool(_SPELT_OUT.search(found))
+
+
 def _windows(text: str) -> Iterator[list[re.Match]]:
     """Words around candidates; windows that touch are one."""
     end, window = -1, []
@@ -212,15 +249,16 @@ def _windows(text: str) -> Iterator[list[re.Match]]:
 def _finder(field: Field):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            base = [pattern_spans(text or "") for text in batch.column(1).to_pylist()]
-            places = [(i, words) for i, text in enumerate(batch.column(1).to_pylist()) if text for words in _windows(text)]
+            texts = batch.column(1).to_pylist()
+            base = [pattern_spans(text or "") for text in texts]
+            places = [(i, words) for i, text in enumerate(texts) if text for words in _windows(text)]
             added: list[list] = [[] for _ in base]
             for (i, words), labels in zip(places, viterbi(field, [[w[0] for w in words] for _, words in places]), strict=True):
                 cuts = np.flatnonzero(np.diff(labels, prepend=-1, append=-1))
                 for a, b in zip(cuts, cuts[1:], strict=False):
                     if kind := LABELS[labels[a]]:
                         start, end = words[a].start(), words[b - 1].start() + len(words[b - 1][0].rstrip(".,;:"))
-                        if all(end <= s or e <= start for s, e, _ in (*base[i], *added[i])):
+                        if _complete(kind, texts[i][start:end]) and all(end <= s or e <= start for s, e, _ in (*base[i], *added[i])):
                             added[i].append((start, end, kind))
             written = lambda spans: ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
             counts = [pa.array([sum(k == kind for *_, k in spans) for spans in base], pa.int64()) for kind in KINDS]

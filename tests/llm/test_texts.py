@@ -146,6 +146,23 @@ def test_personal_data(spark):
     assert got[2].spans == got[3].spans == "" and got[2].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_spaced_dotted_and_spelt_out_data_is_found(spark):
+    # Numbers and addresses are made up for the test.
+    found = {
+        "you can call me on 646 555 0199 tomorrow": "646 555 0199",
+        "office 718.555.0133, ask for Ann": "718.555.0133",
+        "mon tel est le 07 98 76 54 32 merci": "07 98 76 54 32",
+        "please mail peter at company dot org today": "peter at company dot org",
+        "we sat at noon on the 12 red chairs": None,
+        "years 1999 2000 2001 2002": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(found)), "doc_id long, text string")
+    for r in personal_data.find_personal_data(docs).collect():
+        text, part = list(found.items())[r.doc_id]
+        spans = [text[int(s.split(":")[1]) : int(s.split(":")[2])] for s in r.spans.split(",") if s]
+        assert spans == ([part] if part else [])
+
+
 def test_budgets_pass_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000)], "domain string, lang string, tokens long")
     got = mixture.leaf_budgets(leaves, ["domain", "lang"], {}, 400, 1).collect()
