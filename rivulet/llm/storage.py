@@ -28,3 +28,9 @@ def bounded_batches(spark: SparkSession) -> None:
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """The table stored at `<table_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself and that nothing reads any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
