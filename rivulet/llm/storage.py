@@ -15,7 +15,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     The lineage ends at the table, so a lost executor costs the tasks it ran and nothing before.
     """
-    path = work_path(df.sparkSession, name)
+    return stored_at(df, work_path(df.sparkSession, name))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
+    """`stored` in a folder of the caller's, who can remove it when nothing reads it any more."""
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -27,21 +27,24 @@ from pyspark.sql import functions as F
 
 from rivulet.config import work_path
 from rivulet.llm import huffman
-from rivulet.llm.storage import bounded_batches, read_table, stored
+from rivulet.llm.storage import bounded_batches, read_table, remove_folder, stored, stored_at
 
 END_ID = 0
 MAGIC = b"TKB1"
 HEADER = "<4s3q"
 # Blocks of at most 8 MB of code (and one longer document) in a file.
 FILE_BLOCKS = 8
-# Characters of distinct words whose ids a worker remembers.
-REMEMBERED = 4_000_000
-# A byte-level tokenizer always begins a new piece at a space before a visible character.
-_PIECES = re.compile(r"(?= [\w!-~])")
+# Files up to which the table of their sizes is broadcast (one short row each).
+BROADCAST_FILES = 500_000
+# Characters of distinct pieces whose ids a worker remembers.
+REMEMBERED = 8_000_000
+# A byte-level tokenizer always begins anew at a space before a visible character: texts are cut there.
+_CUT = re.compile(r" (?=[\w!-~])")
+_OTHER_SPACE = re.compile(r" (?![\w!-~])")
 
 
 class TextEncoder:
-    """Ids of whole texts, looked up piece by piece: each distinct piece meets the tokenizer once."""
+    """Ids of whole texts, looked up piece by piece, so that the tokenizer sees a repeated piece once."""
 
     def __init__(self, tokenizer: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
@@ -52,17 +55,33 @@ class TextEncoder:
         kind = self.tokenizer.pre_tokenizer
         plain = self.tokenizer.normalizer is None and all(t.special for t in self.tokenizer.get_added_tokens_decoder().values())
         self.by_piece = plain and type(kind).__name__ == "ByteLevel" and kind.use_regex and not kind.add_prefix_space
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # ids of pieces after a space
         self.characters = 0
+        self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # bytes of each id
+        for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            self.widths[number] = len(token)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, np.uint32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces as one text, and cut its ids where the bytes of each piece end."""
+        (ids,) = self._encode([" " + " ".join(pieces)])
+        ends = np.cumsum([len(piece.encode()) + 1 for piece in pieces])
+        cuts = (4 * np.searchsorted(np.cumsum(self.widths[ids]), ends, side="right")).tolist()
+        data = ids.tobytes()
+        self.known.update(zip(pieces, map(data.__getitem__, map(slice, [0, *cuts], cuts)), strict=True))
+        self.characters += int(ends[-1])
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
-        pieces = [_PIECES.split(text) if self.by_piece else [text] for text in texts]
-        new = list({piece for row in pieces for piece in row} - self.known.keys())
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, np.uint32).tobytes()
-            self.characters += len(piece)
-        ids = [b"".join(map(self.known.__getitem__, row)) for row in pieces]
+        if not self.by_piece:
+            return [ids.tobytes() for ids in self._encode(texts)]
+        rows = [_CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ") for text in texts]
+        first = [ids.tobytes() for ids in self._encode([row.pop(0) for row in rows])]
+        if new := list(set().union(*rows) - self.known.keys()):
+            self._learn(new)
+        ids = [start + b"".join(map(self.known.__getitem__, row)) for start, row in zip(first, rows, strict=True)]
         if self.characters > REMEMBERED:
             self.known.clear()
             self.characters = 0
@@ -161,10 +180,13 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     spark = documents.sparkSession
     bounded_batches(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    tokens = stored(texts.mapInArrow(_tokenized(tokenizer, end_id), "doc_id long, ids binary"), "token-ids")
+    plain = work_path(spark, "token-ids")
+    tokens = stored_at(texts.mapInArrow(_tokenized(tokenizer, end_id), "doc_id long, ids binary"), plain)
     lengths = huffman.code_lengths(count_ids(tokens))
     _files(spark.createDataFrame([(bytearray(lengths.tobytes()),)], "block binary").coalesce(1), f"{path}/code")
-    coded = tokens.mapInArrow(_coded(lengths), CODED)
+    # Stored before it is ordered: finding the ranges reads it once more.
+    coded = stored(tokens.mapInArrow(_coded(lengths), CODED), "coded-documents")
+    remove_folder(spark, plain)
     ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "code")
     _files(ordered.mapInArrow(_blocks, "block binary"), f"{path}/blocks")
 
@@ -229,10 +251,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     # File names count the parts in order, and the files of a part.
     numbers = [F.regexp_extract("path", pattern, 1).cast("long") for pattern in (r"part-(\d+)", r"-c(\d+)[^/]*$")]
     earlier = Window.orderBy(*numbers).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = files.mapInArrow(_sizes, "path string, tokens long")
+    sizes = stored(files.mapInArrow(_sizes, "path string, tokens long"), "token-file-sizes")
+    many = sizes.count() > BROADCAST_FILES
     sizes = sizes.select("path", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("earlier"))
     rows = files.mapInArrow(_decoded(lengths), "path string, doc_id long, before long, n_tokens long, ids binary")
-    return rows.join(sizes, "path").select("doc_id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return rows.join(sizes if many else F.broadcast(sizes), "path").select("doc_id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def _stored_files(spark: SparkSession, path: str) -> DataFrame:
