@@ -1,14 +1,13 @@
-"""Per-key ordered buckets: the cut that keeps hot keys from landing in one task.
+"""Per-key ordered buckets of bounded row count: the cut that keeps hot keys from landing in one task.
 
-Operators that need a key's rows in order (running values, OVER frames) partition by
-(key, bucket) instead of key. A key's order values are cut into ranges of equal width chosen
-from its own row count and span, so that a bucket holds about `target_rows` rows on average:
-a key with fewer rows keeps one bucket (a plain per-key window), a hot key is spread over many
-tasks. Buckets are ranges of the order column, so they follow the key's order.
+Operators that need a key's rows in order (running values, OVER frames) partition by (key, bucket)
+instead of key. A key with at most `target_rows` rows keeps one bucket. The rows of a larger key are
+cut at quantiles of its order column, so that buckets hold about `target_rows` rows however unevenly
+the values lie: one outlier does not stretch a bucket. Only rows with equal order values stay
+together in any case.
 
-The per-key statistics table has one row per key. It is checkpointed (computed once), then
-broadcast when a count shows it holds at most `BROADCAST_KEYS` keys, and joined by key
-otherwise (where adaptive execution splits skewed partitions).
+There are at most (rows of the table / target_rows) larger keys. Their cut points form a small table that is
+checkpointed (quantile sketches may differ from run to run) and joined to the rows.
 """
 
 from __future__ import annotations
@@ -19,7 +18,11 @@ from pyspark.sql import functions as F
 from rivulet.config import checkpoint_root
 
 DEFAULT_TARGET_ROWS = 1_000_000
-BROADCAST_KEYS = 2_000_000
+# Cut points up to which their table is broadcast: at most 8 bytes each, and a key for every two or more.
+BROADCAST_CUTS = 4_000_000
+# Error of a quantile's rank, as a share of the rows between two quantiles.
+RANK_ERROR = 0.05
+MOST = 2**63 - 1
 
 
 def with_buckets(
@@ -27,22 +30,38 @@ def with_buckets(
     keys: list[str],
     order: str,
     target_rows: int = DEFAULT_TARGET_ROWS,
-    min_width: int = 1,
+    reach: int | None = None,
 ) -> DataFrame:
-    """Add `_w` (the key's bucket width in units of `order`) and `_b` (the bucket number)."""
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi")
-    )
-    span = (F.col("_hi").cast("double") - F.col("_lo").cast("double") + 1.0)
-    width = F.greatest(F.lit(float(min_width)), F.ceil(span * float(target_rows) / F.col("_n")).cast("double"))
-    # Computed once: checkpointed to the shared folder, then sized and joined.
+    """Add `_b`, the number of the row's bucket within its key; it rises with `order`, a BIGINT column.
+
+    With `reach`, also add `_until`, the bucket that holds the value `order + reach`.
+    """
     checkpoint_root(df.sparkSession)
-    stats = stats.select(*keys, width.alias("_w")).checkpoint()
-    if stats.count() <= BROADCAST_KEYS:
-        stats = F.broadcast(stats)
-    return df.join(stats, keys).withColumn("_b", bucket_of(F.col(order), F.col("_w")))
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows).checkpoint()
+    many, largest = sizes.agg(F.count(F.lit(1)), F.max("_n")).first()
+    if not many:
+        return df.select("*", F.lit(0).alias("_b"), *([] if reach is None else [F.lit(0).alias("_until")]))
+    # Quantiles fine enough for the largest key; smaller ones use every second, third, ... of them.
+    parts = 1 << (2 * largest // target_rows).bit_length()
+    points = F.percentile_approx(order, [i / parts for i in range(1, parts)], int(parts / RANK_ERROR))
+    every = F.greatest(F.lit(1), F.floor(F.lit(parts * target_rows) / F.first("_n")))
+    large = df.select(*keys, order).join(F.broadcast(sizes) if many <= BROADCAST_CUTS else sizes, keys)
+    cuts = large.groupBy(*keys).agg(points.alias("_points"), every.alias("_every"))
+    used = F.array_distinct(F.filter("_points", lambda _, i: (i + 1) % F.col("_every") == 0))
+    cuts = cuts.select(*keys, used.alias("_cuts")).checkpoint()
+    total = cuts.agg(F.sum(F.size("_cuts") + 1)).first()[0]
+    rows = df.join(F.broadcast(cuts) if total <= BROADCAST_CUTS else cuts, keys, "left")
+    value = F.col(order)
+    buckets = [_count_up_to(F.col("_cuts"), value, parts).alias("_b")]
+    if reach is not None:
+        end = F.when(value > F.lit(MOST - reach), F.lit(MOST)).otherwise(value + F.lit(reach))
+        buckets.append(_count_up_to(F.col("_cuts"), end, parts).alias("_until"))
+    return rows.select(*df.columns, *buckets)
 
 
-def bucket_of(value: Column, width: Column) -> Column:
-    """Bucket number of an order value: floor(value / width), monotone in value."""
-    return F.floor(value.cast("double") / width)
+def _count_up_to(cuts: Column, value: Column, most: int) -> Column:
+    """How many of the rising `cuts` (fewer than `most`, a power of two) are at most `value`: a binary search.
+    0 without cuts."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(most.bit_length() - 1))])
+    found = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(cuts, at + step - 1) <= value, step).otherwise(0))
+    return F.when(cuts.isNull(), 0).otherwise(found)

@@ -39,7 +39,7 @@ def running_word_count(tokens: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS
     (`rivulet.operators.buckets`), so they follow arrival order and split only common words.
     Bucket totals come from a partial count of the input, so the tokens cross the shuffle once.
     """
-    b = with_buckets(tokens, ["word"], "seq", target_rows).drop("_w")
+    b = with_buckets(tokens, ["word"], "seq", target_rows)
     local = b.withColumn("_n", F.row_number().over(Window.partitionBy("word", "_b").orderBy("seq", "pos")))
     totals = b.groupBy("word", "_b").agg(F.count(F.lit(1)).alias("_t"))
     earlier = Window.partitionBy("word").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

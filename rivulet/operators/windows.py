@@ -2,14 +2,14 @@
 
 OVER frames are ordered by (timestamp, seq) within a sensor. A plain `partitionBy(id)` window
 sends all of a sensor's rows to one task, which fails when one sensor holds a large share of
-the data. Here each sensor's rows are cut into event-time buckets
-(partitioned by (id, bucket); see `rivulet.operators.buckets` for how widths follow each sensor's
-row count), and each bucket gets what its frame needs from earlier buckets:
+the data. Here a large sensor's rows are cut into event-time buckets of bounded row count
+(partitioned by (id, bucket); see `rivulet.operators.buckets`), and each bucket gets what its
+frame needs from earlier buckets:
 
 * bounded ROWS frames: the last n rows before the bucket are copied in as halo rows, found from
   the per-bucket tails of the previous n non-empty buckets;
-* a trailing time range of r seconds: rows within r seconds of a bucket's end are copied into
-  the next bucket (bucket widths are at least r);
+* a trailing time range of r seconds: rows are copied into the later buckets that begin within r
+  seconds after them;
 * unbounded frames: running count and sum of all earlier buckets are carried in.
 
 Halo rows shape frames but produce no output. Bucket results equal the whole-sensor window;
@@ -35,13 +35,9 @@ def event_rows(readings: DataFrame) -> DataFrame:
     )
 
 
-def _bucketed(rows: DataFrame, target_rows: int, min_width: int = 1) -> DataFrame:
-    return with_buckets(rows, ["id"], "timestamp", target_rows, min_width)
-
-
 def with_row_halo(rows: DataFrame, preceding: int, target_rows: int) -> DataFrame:
     """Rows tagged with bucket `_b` and `_halo`, plus copies of the `preceding` rows before each bucket."""
-    b = _bucketed(rows, target_rows).drop("_w").withColumn("_halo", F.lit(False))
+    b = with_buckets(rows, ["id"], "timestamp", target_rows).withColumn("_halo", F.lit(False))
     last_first = Window.partitionBy("id", "_b").orderBy(F.col("timestamp").desc(), F.col("seq").desc())
     tails = (
         b.withColumn("_rn", F.row_number().over(last_first))
@@ -109,16 +105,9 @@ def over_rows_sql(spark: SparkSession, readings: DataFrame, preceding: int = 2,
 
 def over_time_range(readings: DataFrame, range_seconds: int = 60, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Count and average over the rows of the sensor with timestamp in [t - range, t]."""
-    b = _bucketed(event_rows(readings), target_rows, min_width=max(int(range_seconds), 1))
-    spill = F.col("timestamp").cast("double") >= (F.col("_b") + 1) * F.col("_w") - range_seconds
-    rows = b.select(
-        "*",
-        F.explode(
-            F.when(spill, F.array(F.struct(F.col("_b").alias("b"), F.lit(False).alias("h")),
-                                  F.struct((F.col("_b") + 1).alias("b"), F.lit(True).alias("h"))))
-            .otherwise(F.array(F.struct(F.col("_b").alias("b"), F.lit(False).alias("h"))))
-        ).alias("_t"),
-    ).select("seq", "id", "timestamp", "temperature", F.col("_t.b").alias("_b"), F.col("_t.h").alias("_halo"))
+    b = with_buckets(event_rows(readings), ["id"], "timestamp", target_rows, reach=max(int(range_seconds), 0))
+    rows = b.select(*event_rows(readings).columns, F.col("_b").alias("_own"), F.explode(F.sequence("_b", "_until")).alias("_b"))
+    rows = rows.withColumn("_halo", F.col("_b") > F.col("_own")).drop("_own")
     # As a decimal, since the frame's lower bound may lie below the lowest BIGINT.
     w = Window.partitionBy("id", "_b").orderBy(F.col("timestamp").cast("decimal(20,0)")).rangeBetween(-range_seconds, 0)
     return (
@@ -129,7 +118,7 @@ def over_time_range(readings: DataFrame, range_seconds: int = 60, target_rows: i
 
 
 def _over_unbounded(readings: DataFrame, by_range: bool, target_rows: int) -> DataFrame:
-    b = _bucketed(event_rows(readings), target_rows).drop("_w")
+    b = with_buckets(event_rows(readings), ["id"], "timestamp", target_rows)
     if by_range:
         w = Window.partitionBy("id", "_b").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, 0)
     else:
