@@ -5,7 +5,7 @@ changes its key's result, the retraction of the previous result (is_insert false
 insertion of the new one. Applying the changelog in order leaves the final aggregate.
 
 Running maximum and top-2 are associative, so they use a two-level scan: rows are cut into
-seq-range buckets whose width follows each key's row count (`rivulet.operators.buckets`), and a
+seq-range buckets of bounded row count (`rivulet.operators.buckets`), and a
 key's running value inside each bucket is combined with the summary of all its earlier
 buckets. No task ever holds all rows of a hot key. The running average is
 defined as a left-to-right double sum in seq order, which only a sequential pass reproduces
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.buckets import DEFAULT_TARGET_ROWS, with_buckets
-from rivulet.operators.relational import LOWEST_DOUBLE, entering_value
+from rivulet.operators.relational import LOWEST_DOUBLE, entering_value, top2_pairs
+
 UNB = Window.unboundedPreceding
 
 
@@ -108,25 +109,27 @@ def _second(c1: Column, c2: Column, r1: Column, r2: Column) -> Column:
 
 def top2_changelog(
     readings: DataFrame,
-    order: str = "seq",
+    order: str | list[str] = "seq",
     key: str = "id",
     value: str = "temperature",
     target_rows: int = DEFAULT_TARGET_ROWS,
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Changelog of the two highest values per key, for every row.
 
     State (first, second) starts at the lowest double; a value above first pushes first down,
     a value above second replaces it, NaN and -Infinity never enter. Every row retracts the
     previous (first, 1), (second, 2) as steps 0 and 1, unless it is its key's first row, and
-    inserts the new pair as steps 2 and 3, even when unchanged.
-    Columns: order, step, is_insert, key, temp, rank.
+    inserts the new pair as steps 2 and 3, even when unchanged. The state goes on from `before`
+    (key, first, second), if given. Columns: order, step, is_insert, key, temp, rank.
     """
+    order = [order] if isinstance(order, str) else list(order)
     low = F.lit(LOWEST_DOUBLE)
     rows = with_buckets(
-        changelog_input(readings, key, value).select(order, key, entering_value(F.col(value)).alias("_e")),
-        [key], order, target_rows,
+        changelog_input(readings, key, value).select(*order, key, entering_value(F.col(value)).alias("_e")),
+        [key], order[0], target_rows,
     )
-    w = Window.partitionBy(key, "_b").orderBy(order)
+    w = Window.partitionBy(key, "_b").orderBy(*order)
     # Running second = running max of least(value, running max before it).
     local = (
         rows.withColumn("_p1", F.coalesce(F.max("_e").over(w.rowsBetween(UNB, -1)), low))
@@ -149,6 +152,10 @@ def top2_changelog(
     )
     counts = rows.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     totals = tops.join(counts, [key, "_b"])
+    if before is not None:  # the earlier state lies in a bucket before all others
+        totals = totals.unionByName(before.select(
+            key, F.lit(-1).alias("_b"), F.col("first").alias("_b1"), F.col("second").alias("_b2"), F.lit(1).alias("_bn")
+        ))
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(UNB, -1)
     carry = (
         totals.withColumn("_c1", F.coalesce(F.max("_b1").over(earlier), low))
@@ -166,7 +173,7 @@ def top2_changelog(
     first = (F.col("_cn") == 0) & (F.col("_rn") == 1)
     k = F.col(key).alias(key)
     events = _emit(
-        [order],
+        order,
         [
             (~first, 0, False, [k, old1.alias("temp"), F.lit(1).alias("rank")]),
             (~first, 1, False, [k, old2.alias("temp"), F.lit(2).alias("rank")]),
@@ -174,4 +181,12 @@ def top2_changelog(
             (F.lit(True), 3, True, [k, new2.alias("temp"), F.lit(2).alias("rank")]),
         ],
     )
-    return j.select(order, F.inline(events)).select(order, "step", "is_insert", key, "temp", "rank")
+    return j.select(*order, F.inline(events)).select(*order, "step", "is_insert", key, "temp", "rank")
+
+
+def top2_after(readings: DataFrame, before: DataFrame, key: str = "id", value: str = "temperature") -> DataFrame:
+    """The two highest values of each key in `readings` and `before` (key, first, second) together."""
+    rows = changelog_input(readings, key, value).select(key, F.col(value).alias("_value"))
+    for earlier in ("first", "second"):
+        rows = rows.unionByName(before.select(key, F.col(earlier).alias("_value")))
+    return top2_pairs(rows, [key], "_value").select(key, F.col("_first").alias("first"), F.col("_second").alias("second"))

@@ -69,6 +69,20 @@ def entering_value(col: Column) -> Column:
     return F.when(ok, col).otherwise(F.lit(LOWEST_DOUBLE))
 
 
+def top2_pairs(df: DataFrame, keys: list[str], value: str = "temperature") -> DataFrame:
+    """The two highest values per key group as `_first` and `_second`, padded like `top2`."""
+    order = Window.partitionBy(*keys).orderBy(F.col("_v").desc())
+    ranked = (
+        df.select(*keys, entering_value(F.col(value)).alias("_v"))
+        .withColumn("_rn", F.row_number().over(order))
+        .where(F.col("_rn") <= 2)
+    )
+    return ranked.groupBy(*keys).agg(
+        F.max(F.when(F.col("_rn") == 1, F.col("_v"))).alias("_first"),
+        F.coalesce(F.max(F.when(F.col("_rn") == 2, F.col("_v"))), F.lit(LOWEST_DOUBLE)).alias("_second"),
+    )
+
+
 def top2(
     df: DataFrame,
     keys: list[str],
@@ -81,16 +95,7 @@ def top2(
     enter; a missing rank is the lowest double, or left out when `pad` is False. Every key
     group with at least one row is present when padding.
     """
-    order = Window.partitionBy(*keys).orderBy(F.col("_v").desc())
-    ranked = (
-        df.select(*keys, entering_value(F.col(value)).alias("_v"))
-        .withColumn("_rn", F.row_number().over(order))
-        .where(F.col("_rn") <= 2)
-    )
-    pairs = ranked.groupBy(*keys).agg(
-        F.max(F.when(F.col("_rn") == 1, F.col("_v"))).alias("_first"),
-        F.coalesce(F.max(F.when(F.col("_rn") == 2, F.col("_v"))), F.lit(LOWEST_DOUBLE)).alias("_second"),
-    )
+    pairs = top2_pairs(df, keys, value)
     out = pairs.select(
         *keys,
         F.inline(

@@ -20,7 +20,7 @@ from rivulet.schemas import READING
 from rivulet.sources.csv import CSV_OPTIONS, read_written_csv
 from rivulet.sources.kafka import decoded_text
 from rivulet.sources.tables import read_table, read_table_stream
-from rivulet.streaming import event_time, runner, state
+from rivulet.streaming import event_time, runner, running, state
 
 READINGS_TOPIC = "sensor-readings"
 TEXT_TOPIC = "text-lines"
@@ -70,7 +70,7 @@ def kafka_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _paths(spark: SparkSession, job: str, job_dir: str | None) -> dict[str, str]:
     root = job_dir.rstrip("/") if job_dir else work_path(spark, job)
-    return {n: f"{root}/{n}" for n in ("out", "text", "quarantine", "ck", "ck2", "ckq")}
+    return {n: f"{root}/{n}" for n in ("out", "text", "quarantine", "state", "ck", "ck2", "ckq")}
 
 
 def kafka_echo_job(spark: SparkSession, table_dir: str, topic: str = READINGS_TOPIC,
@@ -122,11 +122,14 @@ def kafka_avg_changelog(spark: SparkSession, table_dir: str, brokers: str | None
 def kafka_top2_changelog(spark: SparkSession, table_dir: str, brokers: str | None = None,
                          group_id: str | None = None, job_dir: str | None = None) -> DataFrame:
     """For every reading of the topic, retract the sensor's old top-2 and insert the new."""
-    return _changelog_job(
-        spark, table_dir, "kafka_top2_changelog",
-        lambda r: state.top2_changelog_stream(r, MESSAGE_ORDER),
-        ["partition", "offset", "step", "is_insert", "id", "temp", "rank"], brokers, group_id, job_dir,
+    p = _paths(spark, "kafka_top2_changelog", job_dir)
+    readings, quarantine = decode_readings(message_stream(spark, table_dir, brokers, READINGS_TOPIC, group_id))
+    runner.finish(
+        running.start_top2_changelog(readings, MESSAGE_ORDER, p["out"], p["state"], p["ck"]),
+        runner.start_append(quarantine, p["quarantine"], p["ckq"]),
     )
+    columns = "partition int, offset bigint, step int, is_insert boolean, id string, temp double, rank int"
+    return running.read_rows(spark, p["out"], columns)
 
 
 def kafka_word_count_stream(spark: SparkSession, table_dir: str, brokers: str | None = None,

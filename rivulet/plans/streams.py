@@ -18,15 +18,17 @@ from rivulet.functions.strings import scaled_hash
 from rivulet.operators import text as text_ops
 from rivulet.operators.readings import parse_readings, with_event_time
 from rivulet.sources.csv import CSV_OPTIONS, csv_scan, read_written_csv
+from rivulet.sources.kafka import write_kafka_batch
 from rivulet.sources.tables import read_table_stream
-from rivulet.streaming import runner, state
+from rivulet.sources.text import text_line_stream
+from rivulet.streaming import runner, running, state
 
 HASH_FACTOR = 1.23
 
 
 def _paths(spark: SparkSession, job: str, job_dir: str | None = None) -> dict[str, str]:
     root = job_dir.rstrip("/") if job_dir else work_path(spark, job)
-    return {name: f"{root}/{name}" for name in ("out", "out2", "quarantine", "ck", "ck2", "ckq")}
+    return {name: f"{root}/{name}" for name in ("out", "out2", "quarantine", "state", "ck", "ck2", "ckq")}
 
 
 def parsed_line_stream(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -117,9 +119,10 @@ def top2_temperature_changelog_job(spark: SparkSession, table_dir: str, job_dir:
     """For every reading, retractions of the sensor's previous top-2 and insertions of the new."""
     p = _paths(spark, "top2_temperature_changelog_job", job_dir)
     readings, quarantine = parsed_line_stream(spark, table_dir)
-    changes = state.top2_changelog_stream(readings, ["seq"])
-    runner.finish(runner.start_append(changes, p["out"], p["ck"]), *_with_quarantine(quarantine, p))
-    return runner.read_output(spark, p["out"], changes)
+    runner.finish(
+        running.start_top2_changelog(readings, ["seq"], p["out"], p["state"], p["ck"]), *_with_quarantine(quarantine, p)
+    )
+    return running.read_rows(spark, p["out"], "seq bigint, step int, is_insert boolean, id string, temp double, rank int")
 
 
 def hashed_readings(readings: DataFrame, factor: float = HASH_FACTOR) -> DataFrame:
@@ -216,30 +219,43 @@ def word_count_updates(spark: SparkSession, table_dir: str, job_dir: str | None
     return _updates(spark, "word_count_updates", state.count_updates_stream(text_tokens_stream(spark, table_dir)), job_dir)
 
 
-def word_count_stream_job(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
-    """Each non-empty token occurrence with its word's running count, appended; restartable."""
+RUNNING_COUNTS = "seq bigint, pos int, word string, count bigint"
+
+
+def word_count_stream_job(
+    spark: SparkSession, table_dir: str, job_dir: str | None = None, text_dir: str | None = None
+) -> DataFrame:
+    """Each non-empty token occurrence with its word's running count, appended; restartable.
+
+    Reads the text_lines table or, with `text_dir`, the text files that arrive in that folder; `seq` is then the
+    number of the line, counted through all files in the order of their names.
+    """
     p = _paths(spark, "word_count_stream_job", job_dir)
-    counts = state.running_count_stream(text_tokens_stream(spark, table_dir), ["seq", "pos"], "word")
-    rows = counts.select("seq", "pos", "word", "count")
-    runner.finish(runner.start_append(rows, p["out"], p["ck"]))
-    return runner.read_output(spark, p["out"], rows)
+    if text_dir:
+        query = running.start_numbered_counts(text_line_stream(spark, text_dir), p["out"], p["state"], p["ck"])
+    else:
+        query = running.start_running_counts(text_tokens_stream(spark, table_dir), p["out"], p["state"], p["ck"])
+    runner.finish(query)
+    return running.read_rows(spark, p["out"], RUNNING_COUNTS)
 
 
 def word_counts_to_kafka(spark: SparkSession, table_dir: str, brokers: str | None = None, topic: str = "word-counts",
                          job_dir: str | None = None) -> DataFrame:
     """Running word counts as messages keyed by word with value 'word,count'; produced when a broker list is given."""
     p = _paths(spark, "word_counts_to_kafka", job_dir)
-    counts = state.running_count_stream(text_tokens_stream(spark, table_dir), ["seq", "pos"], "word")
-    messages = counts.select(
-        "seq", "pos", F.col("word").alias("key"), F.concat_ws(",", F.col("word"), F.col("count").cast("string")).alias("value")
-    )
-    queries = [runner.start_append(messages, p["out"], p["ck"])]
-    if brokers:
-        from rivulet.sources.kafka import kafka_sink
 
-        queries.append(kafka_sink(messages, brokers, topic, p["ck2"]))
-    runner.finish(*queries)
-    return runner.read_output(spark, p["out"], messages)
+    def produce(counts: DataFrame) -> None:
+        write_kafka_batch(count_messages(counts), brokers, topic)
+
+    runner.finish(running.start_running_counts(
+        text_tokens_stream(spark, table_dir), p["out"], p["state"], p["ck"], emit=produce if brokers else None
+    ))
+    return count_messages(running.read_rows(spark, p["out"], RUNNING_COUNTS))
+
+
+def count_messages(counts: DataFrame) -> DataFrame:
+    value = F.concat_ws(",", F.col("word"), F.col("count").cast("string"))
+    return counts.select("seq", "pos", F.col("word").alias("key"), value.alias("value"))
 
 
 def sensor_max_upsert(spark: SparkSession, table_dir: str, target: str | None = None, job_dir: str | None = None) -> DataFrame:

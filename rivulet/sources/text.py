@@ -13,11 +13,16 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def text_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of text files as they arrive in a folder: one row `value` per line."""
+    """Streaming read of text files as they arrive in a folder: `value` for each line, with the `path` of its file
+    and the byte `start` at which the piece of the file that holds it begins.
+
+    In each micro-batch `rivulet.operators.text.numbered_lines` turns the place of a line into a running number.
+    """
     reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(path)
+    place = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start")]
+    return reader.text(path).select(*place, "value")
 
 
 def write_text_lines(df: DataFrame, line: Column, path: str) -> None:

@@ -195,56 +195,6 @@ def avg_changelog_stream(df: DataFrame, order: list[str], key: str = "id", value
     )
 
 
-def top2_changelog_stream(df: DataFrame, order: list[str], key: str = "id", value: str = "temperature") -> DataFrame:
-    """Changelog of the two highest values per key: every row retracts the previous pair (except
-    the key's first row) and inserts the new pair, as (temp, rank) rows with steps 0-3."""
-    src = _input(df, order, key, value)
-    low = folds.LOWEST_DOUBLE
-
-    def fold(k, chunks, state: GroupState):
-        pdf = _rows(chunks, order)
-        vals, _ = doubles.read(pdf, value)
-        f0, s0, seen = state.get if state.exists else (low, low, False)
-        f, s = folds.running_top2(vals, f0, s0)
-        pf = np.concatenate([[f0], f[:-1]])
-        ps = np.concatenate([[s0], s[:-1]])
-        retract = np.ones(len(f), dtype=bool)
-        retract[0] = bool(seen)
-        state.update((float(f[-1]), float(s[-1]), True))
-        n, nr = len(f), int(retract.sum())
-        out = {c: np.concatenate([pdf[c].to_numpy()[retract]] * 2 + [pdf[c].to_numpy()] * 2) for c in order}
-        out["step"] = np.repeat(np.array([0, 1, 2, 3], dtype=np.int32), [nr, nr, n, n])
-        out["is_insert"] = np.repeat(np.array([False, False, True, True]), [nr, nr, n, n])
-        out[key] = k[0]
-        out["temp"] = np.concatenate([pf[retract], ps[retract], f, s])
-        out["rank"] = np.repeat(np.array([1, 2, 1, 2], dtype=np.int32), [nr, nr, n, n])
-        yield pd.DataFrame(out)[[*order, "step", "is_insert", key, "temp", "rank"]]
-
-    return _apply(
-        src, key, value, fold,
-        f"{_types(src, order)}, step int, is_insert boolean, `{key}` string, temp double, rank int",
-        "first double, second double, seen boolean",
-        [],
-    )
-
-
-def running_count_stream(tokens: DataFrame, order: list[str], key: str = "word") -> DataFrame:
-    """Each row with the number of rows of its key so far in arrival order (order, key, count)."""
-    src = tokens.select(*order, key)
-
-    def fold(k, chunks, state: GroupState):
-        pdf = _rows(chunks, order)
-        n0 = state.get[0] if state.exists else 0
-        counts = n0 + np.arange(1, len(pdf) + 1, dtype=np.int64)
-        state.update((int(counts[-1]),))
-        out = pdf[order].copy()
-        out[key] = k[0]
-        out["count"] = counts
-        yield out
-
-    return _apply(src, key, None, fold, f"{_types(src, order)}, `{key}` string, count long", "count long", [])
-
-
 # --- per-batch updates ---------------------------------------------------------------------
 #
 # Update streams first combine rows per (arrival batch, key) inside each partition, in pandas

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rivulet.operators import changelog, relational
 from rivulet.operators import text as text_ops
 from rivulet.schemas import SENSOR_READINGS, TEXT_LINES
-from rivulet.streaming import runner, state
+from rivulet.streaming import runner, running, state
 from tests.compare import assert_same_rows
 
 
@@ -65,8 +65,6 @@ CHANGELOGS = {
             ["seq", "step", "is_insert", "id", "max_temperature"]),
     "avg": (lambda s: state.avg_changelog_stream(s, ["seq"]), changelog.avg_changelog,
             ["seq", "step", "is_insert", "id", "avg_temperature"]),
-    "top2": (lambda s: state.top2_changelog_stream(s, ["seq"]), changelog.top2_changelog,
-             ["seq", "step", "is_insert", "id", "temp", "rank"]),
 }
 
 
@@ -114,25 +112,72 @@ def test_update_streams_equal_replay(spark, readings, tmp_path_factory):
     assert_same_rows(got, exp, ["batch", "id", "rank", "temp"])
 
 
-def test_running_word_count_stream_equals_batch(spark, sf0001, tmp_path_factory):
-    lines = spark.read.schema(TEXT_LINES).parquet(f"{sf0001}/text_lines.parquet")
-    root = scratch(tmp_path_factory)
-    staged = stage(spark, lines, f"{root}/staged", [1000, 4000])
+def run_twice(spark, df, schema, cuts, start, columns, root):
+    """Rows of a query that stops after the first files and goes on with the rest, one file a micro-batch."""
+    staged = stage(spark, df, f"{root}/staged", cuts)
     watched = f"{root}/in"
     os.makedirs(watched)
-    move_in(staged[:1], watched)
+    for part, t0 in ((staged[:2], 1_700_000_000), (staged[2:], 1_700_000_100)):
+        move_in(part, watched, t0=t0)
+        source = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(watched)
+        runner.finish(start(source, f"{root}/out", f"{root}/state", f"{root}/ck"))
+    return running.read_rows(spark, f"{root}/out", columns)
+
+
+def start_word_counts(lines, *paths):
+    return running.start_running_counts(text_ops.words(text_ops.tokenize(lines)), *paths)
 
-    def build(src):
-        tokens = text_ops.words(text_ops.tokenize(src, "value", keep=("seq", "batch")))
-        return state.running_count_stream(tokens, ["seq", "pos"], "word").select("seq", "pos", "word", "count")
 
-    run_stream(spark, watched, TEXT_LINES, build, f"{root}/out", f"{root}/ck").count()
-    move_in(staged[1:], watched, t0=1_700_000_100)
-    got = run_stream(spark, watched, TEXT_LINES, build, f"{root}/out", f"{root}/ck")
+def test_running_word_count_stream_equals_batch(spark, sf0001, tmp_path_factory, monkeypatch):
+    monkeypatch.setattr(running, "SNAPSHOT_EVERY", 2)
+    lines = spark.read.schema(TEXT_LINES).parquet(f"{sf0001}/text_lines.parquet")
+    columns = "seq bigint, pos int, word string, count bigint"
+    got = run_twice(spark, lines, TEXT_LINES, [1000, 2500, 4000, 6000], start_word_counts, columns, scratch(tmp_path_factory))
     expected = text_ops.running_word_count(text_ops.words(text_ops.tokenize(lines)))
     assert_same_rows(got, expected, ["seq", "pos", "word", "count"], rel=0.0)
 
 
+def test_top2_changelog_stream_equals_batch(spark, readings, tmp_path_factory):
+    def start(source, *paths):
+        return running.start_top2_changelog(source, ["seq"], *paths)
+
+    columns = "seq bigint, step int, is_insert boolean, id string, temp double, rank int"
+    got = run_twice(spark, readings, SENSOR_READINGS, [300, 900, 2000], start, columns, scratch(tmp_path_factory))
+    assert_same_rows(got, changelog.top2_changelog(readings), got.columns, rel=0.0)
+
+
+def test_a_micro_batch_run_again_gives_the_same_totals(spark, tmp_path):
+    totals = running.KeyedTotals(str(tmp_path), "word", "word string, count bigint")
+    for epoch, rows in enumerate([[("a", 1)], [("a", 2), ("b", 5)], [("a", 3)]]):
+        totals.write(spark.createDataFrame(rows, totals.schema), epoch)
+    assert sorted(map(tuple, totals.before(spark, 2).collect())) == [("a", 2), ("b", 5)]
+    totals.write(spark.createDataFrame([("a", 4)], totals.schema), 2)
+    assert sorted(map(tuple, totals.before(spark, 3).collect())) == [("a", 4), ("b", 5)]
+
+
+def test_text_folder_counts_go_on_after_a_restart(spark, tmp_path):
+    """Files of made-up lines, one of them without a last newline and one empty."""
+    from rivulet.plans.streams import word_count_stream_job
+
+    files = {"a.txt": "b  a\n\na b a \n", "b.txt": "", "c.txt": "a\r\nlast", "d.txt": "b a\n", "e.txt": "last a\n\nb"}
+    folder, job_dir = tmp_path / "in", str(tmp_path / "job")
+    folder.mkdir()
+    seen, expected, lines = {}, [], []
+    for names in (["c.txt", "a.txt", "b.txt"], ["e.txt", "d.txt"]):
+        for name in names:
+            (folder / name).write_text(files[name], newline="")
+        got = word_count_stream_job(spark, "unused", job_dir, str(folder)).collect()
+    for name in sorted(files):
+        parts = files[name].split("\n")
+        lines += parts[:-1] if parts[-1] == "" else parts
+    for seq, line in enumerate(lines):
+        for pos, word in enumerate(line.split(" ")):
+            if word:
+                seen[word] = seen.get(word, 0) + 1
+                expected.append((seq, pos, word, seen[word]))
+    assert sorted(map(tuple, got)) == expected
+
+
 def test_drop_dominated_keeps_only_rows_that_can_raise_the_maximum(spark):
     from rivulet.streaming import doubles
 
