@@ -1,14 +1,17 @@
-"""Registering the parameterised functions for SQL callers.
+"""Registering functions for SQL callers.
 
-Both are SQL functions whose bodies are the same native expressions the Column helpers use, so
-a query calling them by name plans exactly like the DataFrame form (no Python worker).
+The parameterised hash and split are SQL functions whose bodies are the same native expressions the Column
+helpers use, so a query calling them by name plans exactly like the DataFrame form (no Python worker).
+`register_table_function` does the same for a user's own function in Python.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
+from pyspark.sql.functions import udtf
 
 from rivulet.functions.strings import _sql_str, scaled_hash_sql, split_text_sql
 
@@ -47,3 +50,17 @@ def register_split_function(spark: SparkSession, name: str = "split_pieces", sep
         f"FROM (SELECT posexplode({pieces}) AS (pos, piece))"
     )
     return name
+
+
+def register_table_function(spark: SparkSession, name: str, rows: Callable[..., Iterable[tuple]], returns: str) -> str:
+    """Register a Python function that turns its arguments into any number of rows, with the columns `returns`.
+
+    Call it laterally, on tables and on streams: `FROM t, LATERAL name(t.col)`. An input without rows drops out.
+    """
+
+    class Rows:
+        def eval(self, *args):
+            yield from rows(*args)
+
+    spark.udtf.register(_check_name(name), udtf(Rows, returnType=returns))
+    return name
