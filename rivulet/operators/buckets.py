@@ -37,10 +37,11 @@ def with_buckets(
     With `reach`, also add `_until`, the bucket that holds the value `order + reach`.
     """
     checkpoint_root(df.sparkSession)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows).checkpoint()
-    many, largest = sizes.agg(F.count(F.lit(1)), F.max("_n")).first()
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    many, largest = sizes.agg(F.count_if(F.col("_n") > target_rows), F.max("_n")).first()
     if not many:
         return df.select("*", F.lit(0).alias("_b"), *([] if reach is None else [F.lit(0).alias("_until")]))
+    sizes = sizes.where(F.col("_n") > target_rows).checkpoint()
     # Quantiles fine enough for the largest key; smaller ones use every second, third, ... of them.
     parts = 1 << (2 * largest // target_rows).bit_length()
     points = F.percentile_approx(order, [i / parts for i in range(1, parts)], int(parts / RANK_ERROR))

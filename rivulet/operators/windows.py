@@ -117,7 +117,7 @@ def over_time_range(readings: DataFrame, range_seconds: int = 60, target_rows: i
     )
 
 
-def _over_unbounded(readings: DataFrame, by_range: bool, target_rows: int) -> DataFrame:
+def _over_unbounded(readings: DataFrame, by_range: bool, target_rows: int, before: DataFrame | None) -> DataFrame:
     b = with_buckets(event_rows(readings), ["id"], "timestamp", target_rows)
     if by_range:
         w = Window.partitionBy("id", "_b").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, 0)
@@ -132,6 +132,10 @@ def _over_unbounded(readings: DataFrame, by_range: bool, target_rows: int) -> Da
     totals = b.groupBy("id", "_b").agg(
         F.count(F.lit(1)).alias("_bc"), F.sum("temperature").alias("_bs"), F.count("temperature").alias("_bn")
     )
+    if before is not None:  # earlier rows lie in a bucket before all others
+        totals = totals.unionByName(before.select(
+            "id", F.lit(-1).alias("_b"), F.col("cnt").alias("_bc"), F.col("total").alias("_bs"), F.col("n").alias("_bn")
+        ))
     earlier = Window.partitionBy("id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         "id",
@@ -153,14 +157,29 @@ def _over_unbounded(readings: DataFrame, by_range: bool, target_rows: int) -> Da
     )
 
 
-def over_unbounded_rows(readings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Running count and average over all rows of the sensor up to this one in (timestamp, seq) order."""
-    return _over_unbounded(readings, by_range=False, target_rows=target_rows)
+def over_unbounded_rows(
+    readings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, before: DataFrame | None = None
+) -> DataFrame:
+    """Running count and average over all rows of the sensor up to this one in (timestamp, seq) order.
+    Counts and sums go on from `before` (id, cnt, total, n), if given."""
+    return _over_unbounded(readings, by_range=False, target_rows=target_rows, before=before)
 
 
-def over_unbounded_range(readings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Count and average over all rows of the sensor with timestamp at or before this one's."""
-    return _over_unbounded(readings, by_range=True, target_rows=target_rows)
+def over_unbounded_range(
+    readings: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS, before: DataFrame | None = None
+) -> DataFrame:
+    """Count and average over all rows of the sensor with timestamp at or before this one's.
+    Counts and sums go on from `before` (id, cnt, total, n), if given."""
+    return _over_unbounded(readings, by_range=True, target_rows=target_rows, before=before)
+
+
+def temperature_jumps(readings: DataFrame, degrees: float = 10.0, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Readings whose temperature differs by `degrees` or more from the one before them in (timestamp, seq) order."""
+    rows = with_row_halo(event_rows(readings), 1, target_rows)
+    order = Window.partitionBy("id", "_b").orderBy("timestamp", "seq")
+    compared = rows.withColumn("previous_temperature", F.lag("temperature").over(order)).where(~F.col("_halo"))
+    jump = F.abs(F.col("temperature") - F.col("previous_temperature")) >= degrees
+    return compared.where(jump).select("seq", "id", "timestamp", "previous_temperature", "temperature")
 
 
 def windowed_rows(readings: DataFrame) -> DataFrame:

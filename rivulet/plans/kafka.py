@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from rivulet.config import path_exists, work_path
 from rivulet.operators import text as text_ops
 from rivulet.operators import watermark
-from rivulet.operators.readings import parse_readings
+from rivulet.operators.readings import parse_readings, tag_lines
 from rivulet.schemas import READING
 from rivulet.sources.csv import CSV_OPTIONS, read_written_csv
-from rivulet.sources.kafka import decoded_text
+from rivulet.sources.kafka import decoded_text, write_kafka_batch
 from rivulet.sources.tables import read_table, read_table_stream
 from rivulet.streaming import event_time, runner, running, state
+from rivulet.streaming.over import Frame, over_job
 
 READINGS_TOPIC = "sensor-readings"
 TEXT_TOPIC = "text-lines"
@@ -211,7 +212,7 @@ def kafka_over_rows(spark: SparkSession, table_dir: str, brokers: str | None = N
     event time are ordered by message position."""
     folder = job_dir or work_path(spark, "kafka_over_rows")
     kept = _on_time(spark, table_dir, "late_row", brokers, group_id)
-    out = event_time.over_job(spark, kept, f"{folder}/output", f"{folder}/checkpoint", ("rows", 2))
+    out = over_job(kept, Frame("rows", 2), f"{folder}/output", f"{folder}/state", f"{folder}/checkpoint")
     return out.select(
         F.shiftright(F.col("seq"), OFFSET_BITS).cast("int").alias("partition"),
         (F.col("seq") % F.lit(1 << OFFSET_BITS)).alias("offset"),
@@ -220,3 +221,47 @@ def kafka_over_rows(spark: SparkSession, table_dir: str, brokers: str | None = N
         "cnt",
         "avg_temperature",
     )
+
+
+LAST_MESSAGE = "partition int, offset bigint, key binary, value binary"
+
+
+def without_retries(msgs: DataFrame, before: DataFrame) -> DataFrame:
+    """Messages (partition, offset, key, value) that do not repeat the key and value of the offset before them.
+
+    `before` holds the last message of each partition that came earlier. Only the first of a run of copies is left.
+    """
+    previous = msgs.unionByName(before).select(
+        "partition", (F.col("offset") + 1).alias("offset"), F.struct("key", "value").alias("_previous")
+    )
+    same = F.col("_previous").isNotNull() & F.struct("key", "value").eqNullSafe(F.col("_previous"))
+    return msgs.join(previous, ["partition", "offset"], "left").where(~same).drop("_previous")
+
+
+def kafka_clean_topic_job(
+    spark: SparkSession, table_dir: str, brokers: str | None = None, group_id: str | None = None,
+    clean_topic: str = "sensor-readings-clean", rejected_topic: str = "sensor-readings-rejected", job_dir: str | None = None,
+) -> DataFrame:
+    """Forward the readings topic without producer retries: valid readings to one topic, all other messages to another.
+
+    Returns the forwarded messages with their `route`, 'clean' or 'rejected'; key and value keep their bytes. They are
+    produced when a broker list is given, each key's in offset order.
+    """
+    p = _paths(spark, "kafka_clean_topic_job", job_dir)
+    msgs = message_stream(spark, table_dir, brokers, READINGS_TOPIC, group_id).where(F.col("topic") == READINGS_TOPIC)
+    last = running.KeyedTotals(p["state"], "partition", LAST_MESSAGE)
+
+    def step(rows: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+        first = without_retries(rows, before).withColumn("line", decoded_text(F.col("value")))
+        route = F.when(F.col("_valid"), "clean").otherwise("rejected").alias("route")
+        newest = F.max_by(F.struct("offset", "key", "value"), "offset").alias("_last")
+        after = rows.unionByName(before).groupBy("partition").agg(newest).select("partition", "_last.*")
+        return tag_lines(first, "line").select("partition", "offset", route, "key", "value"), after
+
+    def produce(forwarded: DataFrame) -> None:
+        for route, topic in (("clean", clean_topic), ("rejected", rejected_topic)):
+            write_kafka_batch(forwarded.where(F.col("route") == route).withColumnRenamed("offset", "seq"), brokers, topic)
+
+    rows = msgs.select("partition", "offset", "key", "value")
+    runner.finish(running.start_running(rows, last, step, p["out"], p["ck"], emit=produce if brokers else None))
+    return running.read_rows(spark, p["out"], "partition int, offset bigint, route string, key binary, value binary")

@@ -16,6 +16,7 @@ from rivulet.sources.csv import csv_scan
 from rivulet.sources.tables import read_table, read_table_stream
 from rivulet.sources.text import labelled_line, read_text_lines, write_text_lines
 from rivulet.streaming import event_time, runner, state
+from rivulet.streaming.over import Frame, over_job
 
 
 def _readings(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -227,24 +228,29 @@ def tumble_stats_10min_stream(spark: SparkSession, table_dir: str, job_dir: str
     return event_time.window_job(spark, *_stream_job(spark, table_dir, "late_10m", job_dir), "10 minutes", stats=True)
 
 
+def _over_stream(spark: SparkSession, table_dir: str, job_dir: str | None, frame: Frame) -> DataFrame:
+    kept, out, checkpoint = _stream_job(spark, table_dir, "late_row", job_dir)
+    return over_job(kept, frame, out, f"{checkpoint}-state", checkpoint)
+
+
 def stream_over_rows(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Three-row OVER results of the stream for the readings its watermark keeps."""
-    return event_time.over_job(spark, *_stream_job(spark, table_dir, "late_row", job_dir), ("rows", 2))
+    return _over_stream(spark, table_dir, job_dir, Frame("rows", 2))
 
 
 def stream_over_time_range(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Trailing-minute OVER results of the stream for the readings its watermark keeps."""
-    return event_time.over_job(spark, *_stream_job(spark, table_dir, "late_row", job_dir), ("range", 60))
+    return _over_stream(spark, table_dir, job_dir, Frame("range", 60))
 
 
 def stream_over_unbounded_rows(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Running OVER results of the stream for the readings its watermark keeps."""
-    return event_time.over_job(spark, *_stream_job(spark, table_dir, "late_row", job_dir), ("unbounded",))
+    return _over_stream(spark, table_dir, job_dir, Frame("unbounded"))
 
 
 def stream_over_unbounded_range(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
     """Running OVER results of the stream in which readings with equal event time share one result."""
-    return event_time.over_job(spark, *_stream_job(spark, table_dir, "late_row", job_dir), ("unbounded", "range"))
+    return _over_stream(spark, table_dir, job_dir, Frame("unbounded_range"))
 
 
 def tumble_count_10min_stream_updates(spark: SparkSession, table_dir: str, job_dir: str | None = None) -> DataFrame:
@@ -302,3 +308,21 @@ def window_report_job(spark: SparkSession, table_dir: str, job_dir: str | None =
     history = parse_lines(read_table(spark, table_dir, "sensor_lines"), "line", keep=("seq", "batch"))[0]
     lines = read_table_stream(spark, table_dir, "sensor_lines")
     return streams.window_report_stream(spark, lines, job_dir or work_path(spark, "window-report"), history)
+
+
+def temperature_jump_alert_job(
+    spark: SparkSession, table_dir: str, job_dir: str | None = None, degrees: float = 10.0
+) -> DataFrame:
+    """An alert for every reading that differs by `degrees` or more from its sensor's reading before it in event time.
+
+    Late readings are dropped under a 1-second watermark. NaN and infinite temperatures are skipped: the readings
+    around them are compared with each other. Invalid lines go to a quarantine. Run again on the same `job_dir`, the
+    job compares new readings with the last ones it has seen.
+    """
+    folder = job_dir or work_path(spark, "temperature-jumps")
+    readings, quarantine = parse_lines(read_table_stream(spark, table_dir, "sensor_lines"), "line", keep=("seq", "batch"))
+    history = parse_lines(read_table(spark, table_dir, "sensor_lines"), "line", keep=("seq", "batch"))[0]
+    on_time = watermark.drop_late(readings, "late_row", delay_seconds=1, history=history)
+    runner.finish(runner.start_append(quarantine, f"{folder}/quarantine", f"{folder}/checkpoint-quarantine"))
+    finite = "abs(temperature) < double('Infinity')"  # false for NaN too, which is above every number
+    return over_job(on_time, Frame("jumps", degrees), f"{folder}/output", f"{folder}/state", f"{folder}/checkpoint", take=finite)

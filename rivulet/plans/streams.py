@@ -312,14 +312,15 @@ def window_report_stream(
     """The window report as a streaming job over a stream of sensor lines (seq, batch, line).
 
     Four append-only queries under a 1-second watermark: 10-minute and 10-second window counts,
-    and the three-row OVER frame reported twice ('over_rows', 'over_rows_sql'). Invalid lines go
-    to a quarantine. When the input ends, windows and rows still held in state are flushed.
+    and the three-row OVER frame from the DataFrame form ('over_rows') and from SQL ('over_rows_sql').
+    Invalid lines go to a quarantine. When the input ends, windows and rows still held in state are flushed.
     Returns the rows of all four reports. With `history`, the stored readings of the same lines, late rows
     are found by arrival batch, so many arrival batches may share a micro-batch.
     """
     from rivulet.functions.time import valid_event_second
     from rivulet.operators import watermark
     from rivulet.streaming import event_time
+    from rivulet.streaming.over import Frame, over_job
 
     readings, quarantine = parse_readings(lines, "line", keep=("seq", "batch"))
     readings = readings.where(valid_event_second(F.col("timestamp")))
@@ -331,20 +332,23 @@ def window_report_stream(
 
     tumble_10m = event_time.window_job(spark, on_time("late_10m"), f"{root}/tumble_10m", f"{root}/ck_10m", "10 minutes")
     tumble_10s = event_time.window_job(spark, on_time("late_10s"), f"{root}/tumble_10s", f"{root}/ck_10s", "10 seconds", sql=True)
-    over = event_time.over_job(spark, on_time("late_row"), f"{root}/over_rows", f"{root}/ck_over", ("rows", 2))
+    over = {
+        kind: over_job(on_time("late_row"), Frame(kind, 2), f"{root}/over_{kind}", f"{root}/state_{kind}", f"{root}/ck_{kind}")
+        for kind in ("rows", "rows_sql")
+    }
     runner.finish(runner.start_append(quarantine, f"{root}/quarantine", f"{root}/ck_q"))
 
     def windows_report(df: DataFrame, report: str) -> DataFrame:
         return df.select(F.lit(report).alias("report"), "id", F.lit(None).cast("bigint").alias("seq"),
                          null_ts.alias("ts"), "window_end", "cnt", F.lit(None).cast("double").alias("avg_temperature"))
 
-    def over_report(report: str) -> DataFrame:
-        return over.select(F.lit(report).alias("report"), "id", "seq", F.timestamp_seconds("timestamp").alias("ts"),
+    def over_report(kind: str) -> DataFrame:
+        return over[kind].select(F.lit(f"over_{kind}").alias("report"), "id", "seq", F.timestamp_seconds("timestamp").alias("ts"),
                            null_ts.alias("window_end"), "cnt", "avg_temperature")
 
     return (
         windows_report(tumble_10m, "tumble_10m")
         .unionByName(windows_report(tumble_10s, "tumble_10s"))
-        .unionByName(over_report("over_rows"))
-        .unionByName(over_report("over_rows_sql"))
+        .unionByName(over_report("rows"))
+        .unionByName(over_report("rows_sql"))
     )

@@ -48,8 +48,11 @@ def kafka_sink(df: DataFrame, brokers: str, topic: str, checkpoint: str):
 
 
 def in_key_order(df: DataFrame) -> DataFrame:
-    """All messages of a key in one partition, in `seq` order: a producer keeps the order of a partition."""
-    return df.repartition("key").sortWithinPartitions("seq") if "seq" in df.columns else df
+    """All messages of a key in one partition, in `seq` order: a producer keeps the order of a partition.
+    Messages without a key have no order to keep and are spread out."""
+    if "seq" not in df.columns:
+        return df
+    return df.repartition("key", F.when(F.col("key").isNull(), F.col("seq"))).sortWithinPartitions("seq")
 
 
 def write_kafka_batch(df: DataFrame, brokers: str, topic: str) -> None:

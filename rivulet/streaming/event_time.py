@@ -1,4 +1,4 @@
-"""Event-time streaming under a watermark: tumbling windows and OVER frames.
+"""Tumbling windows on a stream under a watermark.
 
 Watermark rule: during arrival batch b (one micro-batch per arrival batch) the watermark is
 the greatest event time of earlier batches minus the delay. Spark filters late input with the
@@ -8,46 +8,35 @@ queries, so a row is dropped exactly when its window ends at or before the curre
 
 Windows are emitted in append mode as they close. Windows still open when the input ends are
 read from the query's state store with Spark's state data source and emitted as a final flush.
-
-OVER frames are not supported on streams by Spark; `over_stream` keeps, per sensor, the rows the
-watermark has not yet passed and the tail of released rows its frame needs, and releases rows
-in (timestamp, seq) order once no later on-time row can precede them. The event time column
-given to Spark is shifted by one second and the delay lengthened by one, so Spark's inclusive
-late filter drops exactly the rows with t < W, and the function checks the same bound itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.functions.time import valid_event_second
-from rivulet.streaming import doubles, runner
+from rivulet.streaming import runner
 
 ALLOW_MULTIPLE = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
-def _watermarked(readings: DataFrame, column: str, shift: int, delay_seconds: int) -> DataFrame:
+def _watermarked(readings: DataFrame, delay_seconds: int) -> DataFrame:
     """Rows with an id and event time, under a watermark that rows without an id move as well.
 
     The condition on the id is written so that it also needs the event time: a plain filter on the id
     would be pushed below the watermark.
     """
-    second = F.when(valid_event_second(F.col("timestamp")), F.col("timestamp") + shift)
-    rows = readings.withColumn(column, F.timestamp_seconds(second)).withWatermark(column, f"{int(delay_seconds)} seconds")
-    return rows.where(F.when(F.col(column).isNotNull(), F.col("id").isNotNull()))
+    second = F.when(valid_event_second(F.col("timestamp")), F.col("timestamp"))
+    rows = readings.withColumn("ts", F.timestamp_seconds(second)).withWatermark("ts", f"{int(delay_seconds)} seconds")
+    return rows.where(F.when(F.col("ts").isNotNull(), F.col("id").isNotNull()))
 
 
 def window_stats_stream(readings: DataFrame, size: str = "10 minutes", delay_seconds: int = 1,
                         stats: bool = False) -> DataFrame:
     """Streaming count (and with `stats`, average and maximum temperature) per sensor and
     tumbling window, dropping rows whose window the watermark has closed."""
-    rows = _watermarked(readings, "ts", 0, delay_seconds)
+    rows = _watermarked(readings, delay_seconds)
     aggs = [F.count(F.lit(1)).alias("cnt")]
     if stats:
         aggs += [F.sum("temperature").alias("_sum"), F.count("temperature").alias("_n"), F.max("temperature").alias("max_temperature")]
@@ -67,7 +56,7 @@ GROUP BY id, window(ts, '{size}')
 def window_count_stream_sql(spark: SparkSession, readings: DataFrame, size: str = "10 seconds",
                             delay_seconds: int = 1) -> DataFrame:
     """`window_stats_stream` counts written in SQL over a streaming view that carries the watermark."""
-    rows = _watermarked(readings, "ts", 0, delay_seconds)
+    rows = _watermarked(readings, delay_seconds)
     return spark.sql(WINDOW_COUNT_SQL.format(size=size), rows=rows)
 
 
@@ -107,184 +96,3 @@ def window_job(spark: SparkSession, readings: DataFrame, out: str, checkpoint: s
     runner.finish(start_window_job(spark, rows, out, checkpoint))
     closed = runner.read_output(spark, out, rows)
     return closed.unionByName(open_windows(spark, checkpoint, stats))
-
-
-# --- OVER frames ----------------------------------------------------------------------------
-
-STATE_SCHEMA = (
-    "p_ts array<bigint>, p_seq array<bigint>, p_v array<double>, p_k array<int>, "
-    "t_ts array<bigint>, t_seq array<bigint>, t_v array<double>, t_k array<int>, "
-    "u_cnt bigint, u_sum double, u_sum_k int, u_n bigint"
-)
-OUT_SCHEMA = "seq bigint, id string, timestamp bigint, cnt bigint, avg_temperature double, _kind_avg_temperature int"
-
-
-def _frame_results(ts, vals, null, first_out: int, frame: tuple, carry: tuple):
-    """cnt and avg for rows[first_out:] given all rows (tail + released) in order."""
-    n_rows = len(ts)
-    out_idx = np.arange(first_out, n_rows)
-    known = ~null
-    v = np.where(known, vals, 0.0)
-    kind = frame[0]
-    if kind == "rows":
-        n = frame[1]
-        cnt = np.minimum(out_idx, n) + 1
-        s = np.zeros(len(out_idx))
-        k = np.zeros(len(out_idx), dtype=np.int64)
-        for back in range(n, -1, -1):
-            pos = out_idx - back
-            ok = pos >= 0
-            s = s + np.where(ok, v[np.maximum(pos, 0)], 0.0)
-            k = k + np.where(ok, known[np.maximum(pos, 0)], 0)
-    elif kind == "range":
-        r = frame[1]
-        lo = np.searchsorted(ts, ts[out_idx] - r, side="left")
-        hi = np.searchsorted(ts, ts[out_idx], side="right")
-        cnt = hi - lo
-        s = np.array([np.add.reduce(v[a:b]) for a, b in zip(lo, hi)])
-        k = np.array([known[a:b].sum() for a, b in zip(lo, hi)], dtype=np.int64)
-    else:
-        c0, s0, n0 = carry
-        seg = v[first_out:]
-        cnt = c0 + np.arange(1, len(out_idx) + 1)
-        s = np.add.accumulate(np.concatenate([[s0], seg]))[1:]
-        k = n0 + np.cumsum(known[first_out:])
-        if frame[1:] == ("range",):
-            last = np.searchsorted(ts[first_out:], ts[first_out:], side="right") - 1
-            cnt, s, k = cnt[last], s[last], k[last]
-    with np.errstate(invalid="ignore", divide="ignore"):
-        avg = s / k
-    return cnt.astype(np.int64), avg, k == 0, s, k
-
-
-def _frame(ts, seq, v, k, kv: str) -> pd.DataFrame:
-    def arr(x, dtype):
-        return np.asarray([] if x is None else list(x), dtype=dtype)
-
-    return pd.DataFrame({
-        "timestamp": arr(ts, np.int64),
-        "seq": arr(seq, np.int64),
-        "temperature": arr(v, np.float64),
-        kv: arr(k, np.int32),
-    })
-
-
-def _lists(df: pd.DataFrame, kv: str) -> tuple[list, list, list, list]:
-    """Plain Python lists of a row frame, as the state serializer expects."""
-    return (
-        [int(x) for x in df["timestamp"].to_numpy()],
-        [int(x) for x in df["seq"].to_numpy()],
-        [float(x) for x in df["temperature"].to_numpy()],
-        [int(x) for x in df[kv].to_numpy()],
-    )
-
-
-def over_stream(readings: DataFrame, frame: tuple = ("rows", 2), delay_seconds: int = 1) -> DataFrame:
-    """Streaming OVER frame per sensor in (timestamp, seq) order under a watermark.
-
-    frame: ("rows", n) for the row and n before it; ("range", r) for rows within r seconds
-    before it, equal times included; ("unbounded",) for all earlier rows; ("unbounded", "range")
-    for all rows at or before its time.
-    """
-    rows = _watermarked(readings.select("seq", "id", "timestamp", "temperature"), "_wm", 1, delay_seconds + 1)
-    rows = doubles.split_column(rows, "temperature")
-    tail_rows = frame[1] if frame[0] == "rows" else 0
-    kv = doubles.kind_col("temperature")
-
-    def fold(key, chunks: Iterator[pd.DataFrame], state: GroupState):
-        w_ms = state.getCurrentWatermarkMs()
-        w = w_ms // 1000 if w_ms and w_ms > 0 else None
-        if state.exists:
-            (pts, pseq, pv, pk, tts, tseq, tv, tk, u_cnt, u_sum, u_sum_k, u_n) = state.get
-        else:
-            pts = pseq = pv = pk = tts = tseq = tv = tk = []
-            u_cnt, u_sum, u_sum_k, u_n = 0, 0.0, doubles.NUMBER, 0
-        new = pd.concat(list(chunks), ignore_index=True) if not state.hasTimedOut else pd.DataFrame()
-        if len(new) and w is not None:
-            new = new[new["timestamp"] >= w]
-        pend = _frame(pts, pseq, pv, pk, kv)
-        if len(new):
-            pend = pd.concat([pend, _frame(new["timestamp"], new["seq"], new["temperature"], new[kv], kv)], ignore_index=True)
-        pend = pend.sort_values(["timestamp", "seq"], kind="stable").reset_index(drop=True)
-        ready = pend["timestamp"].to_numpy() < (w if w is not None else np.iinfo(np.int64).min)
-        rel, keep = pend[ready], pend[~ready]
-        out = pd.DataFrame(columns=["seq", "id", "timestamp", "cnt", "avg_temperature", "_kind_avg_temperature"])
-        if len(rel):
-            tail = _frame(tts, tseq, tv, tk, kv)
-            allr = pd.concat([tail, rel], ignore_index=True)
-            vals, null = doubles.read(allr, "temperature")
-            carry = (u_cnt, doubles.unpack(u_sum, u_sum_k), u_n)
-            cnt, avg, none, s, k = _frame_results(allr["timestamp"].to_numpy(), vals, null, len(tail), frame, carry)
-            av, ak = doubles.write(avg, none)
-            out = pd.DataFrame({"seq": rel["seq"].to_numpy(), "id": key[0], "timestamp": rel["timestamp"].to_numpy(),
-                                "cnt": cnt, "avg_temperature": av, "_kind_avg_temperature": ak})
-            if frame[0] == "rows":
-                newtail = allr.tail(tail_rows)
-            elif frame[0] == "range":
-                newtail = allr[allr["timestamp"] >= w - frame[1]]
-            else:
-                newtail = allr.iloc[0:0]
-                u_cnt, u_n = int(cnt[-1]), int(k[-1])
-                u_sum, u_sum_k = doubles.pack(s[-1])
-            tts, tseq, tv, tk = _lists(newtail, kv)
-        state.update((*_lists(keep, kv), list(tts), list(tseq), list(tv), list(tk),
-                      int(u_cnt), float(u_sum), int(u_sum_k), int(u_n)))
-        if len(keep):
-            first = int(keep["timestamp"].min()) * 1000
-            state.setTimeoutTimestamp(max(first, (w_ms or 0) + 1))
-        yield out
-
-    res = rows.groupBy("id").applyInPandasWithState(fold, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    return doubles.join_column(res, "avg_temperature")
-
-
-def pending_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Rows an OVER stream still holds when its input ends, with the tail each sensor keeps."""
-    st = spark.read.format("statestore").load(checkpoint)
-    v = F.col("value.groupState")
-    key = F.col("key").getField(st.schema["key"].dataType.fieldNames()[0]).alias("id")
-    pend = st.select(key, F.explode(F.arrays_zip(v.p_ts, v.p_seq, v.p_v, v.p_k)).alias("r"), F.lit(False).alias("_halo"))
-    tail = st.select(key, F.explode(F.arrays_zip(v.t_ts, v.t_seq, v.t_v, v.t_k)).alias("r"), F.lit(True).alias("_halo"))
-    carry = st.select(key, v.u_cnt.alias("u_cnt"), v.u_sum.alias("u_sum"), v.u_sum_k.alias("u_sum_k"), v.u_n.alias("u_n"))
-
-    def cols(df, a, b, c, d):
-        r = F.col("r")
-        return df.select("id", "_halo", r.getField(a).alias("timestamp"), r.getField(b).alias("seq"),
-                         r.getField(c).alias("temperature"), r.getField(d).alias(doubles.kind_col("temperature")))
-
-    rows = cols(pend, "p_ts", "p_seq", "p_v", "p_k").unionByName(cols(tail, "t_ts", "t_seq", "t_v", "t_k"))
-    return doubles.join_column(rows, "temperature"), carry
-
-
-def flush_over(spark: SparkSession, checkpoint: str, frame: tuple) -> DataFrame:
-    """Results for the rows an OVER stream still holds at end of input, computed in batch."""
-    from pyspark.sql import Window
-
-    rows, carry = pending_rows(spark, checkpoint)
-    if frame[0] == "rows":
-        w = Window.partitionBy("id").orderBy("timestamp", "seq").rowsBetween(-frame[1], 0)
-    elif frame[0] == "range":
-        w = Window.partitionBy("id").orderBy("timestamp").rangeBetween(-frame[1], 0)
-    elif frame[1:] == ("range",):
-        w = Window.partitionBy("id").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, 0)
-    else:
-        w = Window.partitionBy("id").orderBy("timestamp", "seq").rowsBetween(Window.unboundedPreceding, 0)
-    framed = rows.select("*", F.count(F.lit(1)).over(w).alias("_c"), F.sum("temperature").over(w).alias("_s"),
-                         F.count("temperature").over(w).alias("_n")).where(~F.col("_halo"))
-    if frame[0] == "unbounded":
-        framed = framed.join(carry, "id")
-        s0 = F.when(F.col("u_sum_k") == doubles.NAN, F.lit(float("nan"))).otherwise(F.col("u_sum"))
-        total = F.when(F.col("_s").isNull(), s0).otherwise(s0 + F.col("_s"))
-        n = F.col("_n") + F.col("u_n")
-        return framed.select("seq", "id", "timestamp", (F.col("_c") + F.col("u_cnt")).alias("cnt"),
-                             F.when(n > 0, total / n).alias("avg_temperature"))
-    return framed.select("seq", "id", "timestamp", F.col("_c").alias("cnt"),
-                         F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("avg_temperature"))
-
-
-def over_job(spark: SparkSession, readings: DataFrame, out: str, checkpoint: str, frame: tuple = ("rows", 2),
-             delay_seconds: int = 1) -> DataFrame:
-    """Run an OVER stream over all present input; return released rows plus the final flush."""
-    rows = over_stream(readings, frame, delay_seconds)
-    runner.finish(runner.start_append(rows, out, checkpoint))
-    return runner.read_output(spark, out, rows).unionByName(flush_over(spark, checkpoint, frame))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.plans import kafka, streams
+from rivulet.plans import kafka, readings, streams
 from tests.compare import assert_same_rows
 
 ORDER = {"sensor_lines": "seq", "sensor_readings": "seq", "text_lines": "seq", "kafka_messages": "timestamp"}
@@ -21,6 +21,11 @@ JOBS = [
     kafka.kafka_max_changelog,
     kafka.kafka_word_count_stream,
     kafka.kafka_readings_csv_sink,
+    kafka.kafka_top2_changelog,
+    kafka.kafka_clean_topic_job,
+    readings.stream_over_rows,
+    readings.stream_over_unbounded_range,
+    readings.temperature_jump_alert_job,
 ]
 
 
