@@ -139,7 +139,7 @@ def decode(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PENALT
     steps = int(lengths[0]) if len(lengths) else 0
     active = np.searchsorted(-lengths, -np.arange(steps), side="left")  # texts longer than each position
     switched = np.zeros(scores.shape, bool)
-    leader = np.zeros(len(scores), np.int8)
+    leader = np.zeros(len(scores), np.int32)
     best = np.zeros((len(lengths), scores.shape[1]), np.float32)
     for t in range(steps):
         n = active[t]
@@ -151,8 +151,8 @@ def decode(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_PENALT
             # Only differences count; a leader at 0 keeps long texts precise.
             value = np.maximum(value, least) - (least + np.float32(penalty))
         best[:n] = value + scores[rows]
-    labels = np.zeros(len(scores), np.int8)
-    label = best.argmax(axis=1).astype(np.int8)
+    labels = np.zeros(len(scores), np.int32)
+    label = best.argmax(axis=1).astype(np.int32)
     for t in range(steps - 1, -1, -1):
         n = active[t]
         rows = begins[:n] + t

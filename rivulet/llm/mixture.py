@@ -32,7 +32,9 @@ WEIGHTS = {
 
 
 def with_domain(docs: DataFrame) -> DataFrame:
-    """Add `domain` by length: notes have under 1,000 characters, books 10,000 or more."""
+    """Add `domain` by length, unless there is one: notes have under 1,000 characters, books 10,000 or more."""
+    if "domain" in docs.columns:
+        return docs
     size = F.coalesce(F.length("text"), F.lit(0))
     return docs.withColumn("domain", F.when(size < 1_000, "note").when(size < 10_000, "article").otherwise("book"))
 
@@ -41,7 +43,7 @@ def _weight(level: str, weights: dict[str, float]) -> Column:
     if not weights:
         return F.lit(1.0)
     table = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair))
-    return F.coalesce(table[F.col(level)], F.lit(1.0))
+    return F.coalesce(table[F.col(level).cast("string")], F.lit(1.0))
 
 
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], total: int | None, epochs: int) -> DataFrame:
@@ -88,7 +90,8 @@ def mix_sources(
     epochs: int = MAX_EPOCHS,
     seed: int = SEED,
 ) -> DataFrame:
-    """The rows of `docs` (doc_id, text and the levels), as often as they are chosen, with `epoch` from 0.
+    """The rows of `docs` (doc_id, text and the levels), as often as they are chosen, with `epoch` from 0
+    (`mixture_epoch` if `docs` has a column `epoch` of its own).
 
     A leaf's tokens differ from its budget by half a text at most. Tokens are runs of
     characters that are not white space. Texts without any are left out, as they cannot fill a budget. Repeated rows stand at the same place in the order and are chosen together.
@@ -134,8 +137,8 @@ def mix_sources(
         .join(chosen, "_leaf")
         .withColumn("_times", times)
         .where("_times > 0")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-        .select(*docs.columns, "epoch")
+        .withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
+        .select(*docs.columns, F.col("_epoch").alias("mixture_epoch" if "epoch" in docs.columns else "epoch"))
     )
 
 

@@ -141,9 +141,12 @@ def _searcher(phrases: dict[tuple[int, ...], set], slack: int):
         for phrase, owners in phrases.items():
             if not all(term in places for term in phrase):
                 continue
-            begins, exact = occurrences([places[term] for term in phrase], slack)
-            for at, same in zip(begins.tolist(), exact.tolist(), strict=True):
-                doc = int(np.searchsorted(first, max(at, 0), side="right")) - 1
+            lists = [places[term] for term in phrase]
+            begins, exact = occurrences(lists, slack)
+            # A displaced match may seem to begin before its document; its rarest word stands where it was found.
+            rarest = min(range(len(lists)), key=lambda i: len(lists[i]))
+            docs = np.searchsorted(first, begins + rarest, side="right") - 1
+            for at, same, doc in zip(begins.tolist(), exact.tolist(), docs.tolist(), strict=True):
                 close.setdefault(doc, set()).update(owners)
                 if same:
                     hits.setdefault(doc, []).append((at, len(phrase)))

@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,3 +215,29 @@ def test_lines_with_few_changed_words_are_always_found(spark):
         gone += [10 * n + 1, 10 * n + 3]
     removed = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(r.doc_id for r in removed.collect()) == gone
+
+
+def test_more_languages_than_a_byte_can_number():
+    scores = np.zeros((6, 300), np.float32)
+    scores[:3, 135], scores[3:, 290] = 50, 50
+    assert language_spans.decode(scores, np.array([0, 6])).tolist() == [135] * 3 + [290] * 3
+
+
+def test_proximity_matches_belong_to_the_document_of_their_words(spark):
+    docs = spark.createDataFrame([(1, "zzz yyy"), (2, "a b c d e f g h j i")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "a b c d e f g h i j")], "item_id long, text string")
+    got = {r.doc_id: r.near_items for r in phrase_index.search_index(phrase_index.build_index(docs), items).collect()}
+    assert got == {1: [], 2: ["7"]}
+
+
+def test_columns_of_other_use_keep_their_values(spark):
+    rows = [(i, f"some line of text number {i}\nthe same line stands in all of them", 7, 8, "kept") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain int, epoch int, removed string")
+    mixed = mixture.mix_sources(mixture.with_domain(docs), ["domain"], {"domain": {"note": 2.0}}, total=4000)
+    assert {(r.domain, r.epoch, r.removed) for r in mixed.collect()} == {(7, 8, "kept")}
+    assert {r.mixture_epoch for r in mixed.collect()} >= {0, 1}
+    whole = docs.withColumn("lang", F.lit("en")).withColumn("source", F.lit(None).cast("string"))
+    staged = corpus_pipeline.mix_to_weights(spark, whole, "")
+    assert staged.columns == whole.columns and {(r.domain, r.epoch) for r in staged.collect()} == {(7, 8)}
+    left = fuzzy_lines.without_lines(docs, fuzzy_lines.repeated_lines(docs)).collect()
+    assert {r.removed for r in left} == {"kept"} and sum(r.n_removed for r in left) > 0
