@@ -41,6 +41,8 @@ REMEMBERED = 8_000_000
 # A byte-level tokenizer always begins anew at a space before a visible character: texts are cut there.
 _CUT = re.compile(r" (?=[\w!-~])")
 _OTHER_SPACE = re.compile(r" (?![\w!-~])")
+# A space before a word, as byte-level vocabularies write it. Letters of ASCII stand for themselves there.
+SPACE = "\u0120"
 
 
 class TextEncoder:
@@ -48,13 +50,16 @@ class TextEncoder:
 
     def __init__(self, tokenizer: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
         kind = self.tokenizer.pre_tokenizer
         plain = self.tokenizer.normalizer is None and all(t.special for t in self.tokenizer.get_added_tokens_decoder().values())
         self.by_piece = plain and type(kind).__name__ == "ByteLevel" and kind.use_regex and not kind.add_prefix_space
+        # A plain word is one unit of the byte-level pattern, so the model can encode it without the pattern.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.known: dict[str, bytes] = {}  # ids of pieces after a space
         self.characters = 0
         self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # bytes of each id
@@ -65,8 +70,18 @@ class TextEncoder:
         return [np.array(found.ids, np.uint32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces as one text, and cut its ids where the bytes of each piece end."""
-        (ids,) = self._encode([" " + " ".join(pieces)])
+        """Encode new pieces, plain words and others each as one text."""
+        plain: tuple[list[str], list[str]] = ([], [])
+        for piece in pieces:
+            plain[piece.isascii() and piece.isalpha()].append(piece)
+        for own, space, encoder in zip(plain, (" ", SPACE), (self.tokenizer, self.plain), strict=True):
+            if own:
+                text = space + (space if space == " " else f" {space}").join(own)
+                (found,) = encoder.encode_batch_fast([text], add_special_tokens=False)
+                self._remember(own, np.array(found.ids, np.uint32))
+
+    def _remember(self, pieces: list[str], ids: np.ndarray) -> None:
+        """Cut the ids of joined pieces where the bytes of each piece, and of the space before it, end."""
         ends = np.cumsum([len(piece.encode()) + 1 for piece in pieces])
         cuts = (4 * np.searchsorted(np.cumsum(self.widths[ids]), ends, side="right")).tolist()
         data = ids.tobytes()
