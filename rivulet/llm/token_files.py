@@ -15,6 +15,7 @@ All integers are little-endian.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 import struct
@@ -94,8 +95,8 @@ class TextEncoder:
             return [ids.tobytes() for ids in self._encode(texts)]
         rows = [_CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ") for text in texts]
         first = [ids.tobytes() for ids in self._encode([row.pop(0) for row in rows])]
-        if new := list(set().union(*rows) - self.known.keys()):
-            self._learn(new)
+        if new := set(itertools.filterfalse(self.known.__contains__, itertools.chain.from_iterable(rows))):
+            self._learn(list(new))
         ids = [start + b"".join(map(self.known.__getitem__, row)) for start, row in zip(first, rows, strict=True)]
         if self.characters > REMEMBERED:
             self.known.clear()
