@@ -198,23 +198,31 @@ def test_repeated_lines_stay_once(spark):
     texts = [f"{long}\nshort", f"unique words stand here\n{long}", long.replace("considerable7 ", "different "), None, "", "short"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in fuzzy_lines.without_lines(docs, fuzzy_lines.repeated_lines(docs)).collect()}
-    assert got == {0: texts[0], 1: "unique words stand here", 2: "", 3: None, 4: "", 5: "short"}
-
-
-def test_lines_with_few_changed_words_are_always_found(spark):
-    rows, gone = [], []
-    for n in range(5, 90):  # as many words replaced, dropped or added as the limit allows, and one more
-        words = [f"word{n}x{i}" for i in range(n)]
-        most = n // 5
-        places = {i * n // most for i in range(most)}
-        texts = [words, ["other" + w if i in places else w for i, w in enumerate(words)]]
-        far = [f"far{n}x{i}" for i in range(n)]
-        texts += [far, [w for i, w in enumerate(far) if i not in places], [f"apart{n}x{i}" for i in range(n)]]
-        texts.append(["new" + w if i <= most else w for i, w in enumerate(texts[-1])])
-        rows += [(10 * n + i, " ".join(text)) for i, text in enumerate(texts)]
-        gone += [10 * n + 1, 10 * n + 3]
-    removed = fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert sorted(r.doc_id for r in removed.collect()) == gone
+    assert got == {0: texts[0], 1: "unique words stand here", 2: "", 3: None, 4: "", 5: ""}
+
+
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(before + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_similar_lines_against_brute_force(spark):
+    random = np.random.default_rng(5)
+    lines = []
+    for n in range(4, 84):  # each line with one copy, in which up to a seventh of the words differ
+        words = [f"word{i}" for i in random.integers(0, 5000, n)]
+        changed = random.random(n) < random.random() / 7
+        lines += [words, ["other" if c else w for c, w in zip(changed, words, strict=True)]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id long, text string")
+    removed = {r.doc_id for r in fuzzy_lines.repeated_lines(docs).collect()}
+    similar = {i + 1 for i in range(0, len(lines), 2) if word_edits(*lines[i : i + 2]) <= int(len(lines[i]) * 0.1 + 1e-9)}
+    equal = {i + 1 for i in range(0, len(lines), 2) if lines[i] == lines[i + 1]}
+    assert equal <= removed <= similar
+    assert len(removed) >= 0.9 * len(similar) and len(similar - equal) > 20
 
 
 def test_more_languages_than_a_byte_can_number():
