@@ -22,6 +22,7 @@ from rivulet.sources.kafka import write_kafka_batch
 from rivulet.sources.tables import read_table_stream
 from rivulet.sources.text import text_line_stream
 from rivulet.streaming import runner, running, state
+from rivulet.streaming.updates import Updates
 
 HASH_FACTOR = 1.23
 
@@ -187,7 +188,7 @@ def readings_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table_stream(spark, table_dir, "sensor_readings")
 
 
-def _updates(spark: SparkSession, job: str, rows: DataFrame, job_dir: str | None) -> DataFrame:
+def _updates(spark: SparkSession, job: str, rows: Updates, job_dir: str | None) -> DataFrame:
     p = _paths(spark, job, job_dir)
     runner.finish(runner.start_epochs(rows, p["out"], p["ck"], mode="update"))
     return runner.read_epochs(spark, p["out"], rows).drop("epoch")

@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import numpy as np
 
-LOWEST_DOUBLE = -1.7976931348623157e308
-
 
 def running_max(values: np.ndarray, prior: float | None) -> np.ndarray:
     """Running maximum with NaN above every number, continuing from `prior` (None: no rows yet)."""
@@ -35,21 +33,3 @@ def running_sum_count(values: np.ndarray, prior_sum: float, prior_count: int):
     sums = np.add.accumulate(np.concatenate([[prior_sum], values]))[1:]
     counts = prior_count + np.arange(1, len(values) + 1, dtype=np.int64)
     return sums, counts
-
-
-def entering(values: np.ndarray) -> np.ndarray:
-    """Values that can enter a top-2 (numbers above -Infinity); others become the padding."""
-    ok = ~np.isnan(values) & (values > -np.inf)
-    return np.where(ok, values, LOWEST_DOUBLE)
-
-
-def running_top2(values: np.ndarray, first: float, second: float):
-    """Running (first, second) over entering values, continuing from the prior pair.
-
-    first_k = max(first_{k-1}, v_k); second_k = max(second_{k-1}, min(v_k, first_{k-1})).
-    """
-    e = entering(values)
-    f = np.maximum.accumulate(np.concatenate([[first], e]))
-    z = np.minimum(e, f[:-1])
-    s = np.maximum.accumulate(np.concatenate([[second], z]))
-    return f[1:], s[1:]

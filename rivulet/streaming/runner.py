@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.config import path_exists
+from rivulet.streaming.updates import Updates
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -36,14 +37,21 @@ def start_append(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
     return _trigger(w, available_now, interval).start(path)
 
 
-def start_epochs(df: DataFrame, path: str, checkpoint: str, mode: str = "update",
+def start_epochs(df: DataFrame | Updates, path: str, checkpoint: str, mode: str = "update",
                  available_now: bool = True, interval: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Start a query whose every micro-batch is written to `<path>/epoch=<id>` (idempotent)."""
+    """Start a query whose every micro-batch is written to `<path>/epoch=<id>` (idempotent).
+
+    The values that `Updates` carry from one micro-batch to the next are kept beside the checkpoint.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+        target = f"{path}/epoch={epoch_id}"
+        if isinstance(df, Updates):
+            df.write(batch, epoch_id, target, f"{checkpoint}-state")
+        else:
+            batch.write.mode("overwrite").parquet(target)
 
-    w = df.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = (df.rows if isinstance(df, Updates) else df).writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     return _trigger(w, available_now, interval).start()
@@ -69,7 +77,7 @@ def read_output(spark: SparkSession, path: str, like: DataFrame, fmt: str = "par
     return reader.format(fmt).load(path)
 
 
-def read_epochs(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+def read_epochs(spark: SparkSession, path: str, like: DataFrame | Updates) -> DataFrame:
     """Rows written by `start_epochs`, with the micro-batch id as `epoch`."""
     if not path_exists(spark, path):
         from pyspark.sql import functions as F

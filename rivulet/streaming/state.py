@@ -4,7 +4,9 @@ Every function receives all rows of one key in the current micro-batch, sorts th
 order columns (arrival order), folds them onto the state kept from earlier micro-batches and
 emits its rows. Because the fold is exact in arrival order, results do not depend on how
 arrivals are cut into micro-batches, and a restart from the checkpoint continues the state.
-Per-batch update functions emit one row per arrival batch present in the micro-batch.
+
+A call per key is slow for many keys. The per-batch updates at the end of this module therefore have no state
+function: the batch operators compute them in every micro-batch (`rivulet.streaming.updates`).
 
 Doubles cross into pandas as (value, kind) pairs (see `rivulet.streaming.doubles`).
 """
@@ -16,9 +18,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rivulet.operators.relational import LOWEST_DOUBLE, entering_value
 from rivulet.streaming import doubles, folds
+from rivulet.streaming.updates import Aggregate, Top2, Updates
 
 K = doubles.kind_col
 
@@ -196,184 +201,30 @@ def avg_changelog_stream(df: DataFrame, order: list[str], key: str = "id", value
 
 
 # --- per-batch updates ---------------------------------------------------------------------
-#
-# Update streams first combine rows per (arrival batch, key) inside each partition, in pandas
-# over the partition's Arrow batches, so a hot key sends one partial row per batch and task
-# through the shuffle. Maximum, top-2 and counts merge exactly; averages travel as (sum, count).
-
-
-def _batch_ends(pdf: pd.DataFrame, batch: str) -> np.ndarray:
-    """Index of the last row of every arrival batch in rows sorted by batch."""
-    b = pdf[batch].to_numpy()
-    return np.flatnonzero(np.append(b[1:] != b[:-1], True))
-
-
-def _partial(df: DataFrame, combine, merge, schema: str) -> DataFrame:
-    """Partial rows per partition: `combine` turns an Arrow batch of input rows into partial
-    rows, `merge` combines partial rows; one merged frame is emitted per partition."""
-
-    def run(batches):
-        acc = None
-        for pdf in batches:
-            if len(pdf):
-                part = combine(pdf)
-                acc = part if acc is None else merge(pd.concat([acc, part], ignore_index=True))
-        if acc is not None:
-            yield acc
-
-    return df.mapInPandas(run, schema)
-
-
-def _max_partial(batch: str, key: str, value: str):
-    kind = K(value)
-
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        number = pdf[kind] == doubles.NUMBER
-        g = pd.DataFrame({
-            batch: pdf[batch], key: pdf[key],
-            "_num": np.where(number, pdf[value], -np.inf),
-            "_nan": pdf[kind] == doubles.NAN, "_known": pdf[kind] != doubles.NULL,
-        }).groupby([batch, key], sort=False).agg(_num=("_num", "max"), _nan=("_nan", "any"), _known=("_known", "any"))
-        g = g.reset_index()
-        kinds = np.where(g["_nan"], doubles.NAN, np.where(g["_known"], doubles.NUMBER, doubles.NULL)).astype(np.int32)
-        return pd.DataFrame({batch: g[batch], key: g[key],
-                             value: np.where(kinds == doubles.NUMBER, g["_num"], 0.0), kind: kinds})
-
-    return combine
 
 
-def max_updates_stream(df: DataFrame, key: str = "id", value: str = "temperature", batch: str = "batch") -> DataFrame:
+def max_updates_stream(df: DataFrame, key: str = "id", value: str = "temperature", batch: str = "batch") -> Updates:
     """After each arrival batch, the running maximum of every key seen in it (NaN greatest,
     null while the key has no non-null value)."""
-    src = doubles.split_column(df.where(df[key].isNotNull()).select(batch, key, value), value)
-    combine = _max_partial(batch, key, value)
-    partial = _partial(src, combine, combine, f"`{batch}` long, `{key}` string, `{value}` double, {K(value)} int")
-
-    def fold(k, chunks, state: GroupState):
-        pdf = _rows(chunks, [batch])
-        vals, null = doubles.read(pdf, value)
-        prior = doubles.unpack(*state.get) if state.exists else None
-        known = ~null
-        cur = folds.running_max(np.where(known, vals, -np.inf), prior)
-        has = np.logical_or.accumulate(known) | (prior is not None)
-        ends = _batch_ends(pdf, batch)
-        v, kd = doubles.write(cur[ends], ~has[ends])
-        if has[-1]:
-            state.update(doubles.pack(cur[-1]))
-        yield pd.DataFrame({batch: pdf[batch].to_numpy()[ends], key: k[0],
-                            "max_temperature": v, K("max_temperature"): kd})
-
-    out = partial.groupBy(key).applyInPandasWithState(
-        fold, f"`{batch}` long, `{key}` string, max_temperature double, {K('max_temperature')} int",
-        "max double, max_kind int", "update", GroupStateTimeout.NoTimeout)
-    return doubles.join_column(out, "max_temperature")
-
-
-def _avg_partial(batch: str, key: str, value: str):
-    kind = K(value)
+    values = Aggregate({"max_temperature": F.max})
+    return Updates(df.select(batch, key, F.col(value).alias("max_temperature")), batch, key, values, ["max_temperature"])
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        g = pdf.groupby([batch, key], sort=False).agg(_s=("_s", "sum"), _nan=("_nan", "any"), _n=("_n", "sum"))
-        return g.reset_index()
 
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        number = pdf[kind] == doubles.NUMBER
-        return merge(pd.DataFrame({batch: pdf[batch], key: pdf[key],
-                                   "_s": np.where(number, pdf[value], 0.0),
-                                   "_nan": pdf[kind] == doubles.NAN,
-                                   "_n": (pdf[kind] != doubles.NULL).astype(np.int64)}))
-
-    return combine, merge
-
-
-def avg_updates_stream(df: DataFrame, key: str = "id", value: str = "temperature", batch: str = "batch") -> DataFrame:
+def avg_updates_stream(df: DataFrame, key: str = "id", value: str = "temperature", batch: str = "batch") -> Updates:
     """After each arrival batch, count and average of the non-null values of every key seen in it."""
-    src = doubles.split_column(df.where(df[key].isNotNull()).select(batch, key, value), value)
-    combine, merge = _avg_partial(batch, key, value)
-    partial = _partial(src, combine, merge, f"`{batch}` long, `{key}` string, _s double, _nan boolean, _n long")
-
-    def fold(k, chunks, state: GroupState):
-        pdf = _rows(chunks, [batch])
-        if state.exists:
-            sv, sk, n0 = state.get
-            s0 = doubles.unpack(sv, sk)
-        else:
-            s0, n0 = 0.0, 0
-        part = np.where(pdf["_nan"].to_numpy(dtype=bool), np.nan, pdf["_s"].to_numpy(dtype=float))
-        sums = np.add.accumulate(np.concatenate([[s0], part]))[1:]
-        counts = n0 + np.cumsum(pdf["_n"].to_numpy(dtype=np.int64))
-        ends = _batch_ends(pdf, batch)
-        n = counts[ends]
-        with np.errstate(invalid="ignore", divide="ignore"):
-            avg = sums[ends] / n
-        v, kd = doubles.write(avg, n == 0)
-        state.update((*doubles.pack(sums[-1]), int(counts[-1])))
-        yield pd.DataFrame({batch: pdf[batch].to_numpy()[ends], key: k[0], "cnt": n.astype(np.int64),
-                            "avg_temperature": v, K("avg_temperature"): kd})
-
-    out = partial.groupBy(key).applyInPandasWithState(
-        fold, f"`{batch}` long, `{key}` string, cnt long, avg_temperature double, {K('avg_temperature')} int",
-        "sum double, sum_kind int, cnt long", "update", GroupStateTimeout.NoTimeout)
-    return doubles.join_column(out, "avg_temperature")
-
-
-def _top2_partial(batch: str, key: str, value: str):
-    kind = K(value)
-
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        entering = ((pdf[kind] == doubles.NUMBER) & (pdf[value] > -np.inf)).to_numpy()
-        v = np.where(entering, pdf[value].to_numpy(dtype=float), folds.LOWEST_DOUBLE)
-        rows = pd.DataFrame({batch: pdf[batch].to_numpy(), key: pdf[key].to_numpy(), value: v})
-        # Two largest per (batch, key); padding values stand for rows that do not enter.
-        top = rows.sort_values(value, ascending=False, kind="stable").groupby([batch, key], sort=False).head(2)
-        return top.assign(**{kind: np.int32(doubles.NUMBER)})[[batch, key, value, kind]]
-
-    return combine
+    known = F.col(value).isNotNull().cast("long").alias("cnt")
+    average = (F.col("total") / F.col("cnt")).alias("avg_temperature")
+    values = Aggregate({"total": F.sum, "cnt": F.sum})
+    return Updates(df.select(batch, key, F.col(value).alias("total"), known), batch, key, values, ["cnt", average])
 
 
-def top2_updates_stream(df: DataFrame, key: str = "id", value: str = "temperature", batch: str = "batch") -> DataFrame:
+def top2_updates_stream(df: DataFrame, key: str = "id", value: str = "temperature", batch: str = "batch") -> Updates:
     """After each arrival batch, the current (rank, temp) pair of every key seen in it."""
-    src = doubles.split_column(df.where(df[key].isNotNull()).select(batch, key, value), value)
-    combine = _top2_partial(batch, key, value)
-    partial = _partial(src, combine, combine, f"`{batch}` long, `{key}` string, `{value}` double, {K(value)} int")
-    low = folds.LOWEST_DOUBLE
+    pairs = F.array(*(F.struct(F.lit(rank).alias("rank"), F.col(name).alias("temp")) for rank, name in ((1, "first"), (2, "second"))))
+    rows = df.select(batch, key, entering_value(F.col(value)).alias("first"), F.lit(LOWEST_DOUBLE).alias("second"))
+    return Updates(rows, batch, key, Top2(), [F.inline(pairs)])
 
-    def fold(k, chunks, state: GroupState):
-        pdf = _rows(chunks, [batch])
-        vals, null = doubles.read(pdf, value)
-        f0, s0 = state.get if state.exists else (low, low)
-        f, s = folds.running_top2(np.where(null, np.nan, vals), f0, s0)
-        ends = _batch_ends(pdf, batch)
-        b = pdf[batch].to_numpy()[ends]
-        state.update((float(f[-1]), float(s[-1])))
-        yield pd.concat([
-            pd.DataFrame({batch: b, key: k[0], "rank": 1, "temp": f[ends]}),
-            pd.DataFrame({batch: b, key: k[0], "rank": 2, "temp": s[ends]}),
-        ], ignore_index=True)
-
-    return partial.groupBy(key).applyInPandasWithState(
-        fold, f"`{batch}` long, `{key}` string, rank int, temp double", "first double, second double",
-        "update", GroupStateTimeout.NoTimeout)
 
-
-def count_updates_stream(tokens: DataFrame, key: str = "word", batch: str = "batch") -> DataFrame:
+def count_updates_stream(tokens: DataFrame, key: str = "word", batch: str = "batch") -> Updates:
     """After each arrival batch, the running count of every key seen in it."""
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pdf.groupby([batch, key], sort=False, as_index=False)["_n"].sum()
-
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        return merge(pdf.assign(_n=np.int64(1)))
-
-    partial = _partial(tokens.select(batch, key), combine, merge, f"`{batch}` long, `{key}` string, _n long")
-
-    def fold(k, chunks, state: GroupState):
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        per_batch = pdf.groupby(batch)["_n"].sum().sort_index()
-        n0 = state.get[0] if state.exists else 0
-        totals = n0 + per_batch.cumsum().to_numpy()
-        state.update((int(totals[-1]),))
-        yield pd.DataFrame({batch: per_batch.index.to_numpy(), key: k[0], "count": totals.astype(np.int64)})
-
-    return partial.groupBy(key).applyInPandasWithState(
-        fold, f"`{batch}` long, `{key}` string, count long", "count long", "update", GroupStateTimeout.NoTimeout)
+    return Updates(tokens.select(batch, key, F.lit(1).cast("long").alias("count")), batch, key, Aggregate({"count": F.sum}), ["count"])
