@@ -2,6 +2,9 @@
 
 from dataclasses import replace
 
+from pyspark.sql.pandas.group_ops import PandasGroupedOpsMixin
+
+from rivulet.plans import streams
 from rivulet.schemas import SENSOR_READINGS
 from rivulet.streaming import runner, state
 
@@ -33,3 +36,13 @@ def test_running_counts_of_common_keys(spark, tmp_path):
     rows = readings([float(n) for n in range(80)])
     got = updates_in_two_runs(spark, tmp_path, lambda df: state.count_updates_stream(df, "id"), rows)
     assert got == replayed(rows, lambda values: (len(values),))
+
+
+def test_words_need_no_state_function(spark, tmp_path, monkeypatch):
+    """A call of one for every word is slow when there are many."""
+    monkeypatch.delattr(PandasGroupedOpsMixin, "applyInPandasWithState")
+    for run in (1, 2):
+        words = spark.range(50_000).selectExpr(f"id + {run}000000 seq", f"id % 3 + {run}0 batch", "'s' source", "concat('w', id) value")
+        words.write.mode("append").parquet(f"{tmp_path}/text_lines.parquet")
+        counts = streams.word_count_updates(spark, str(tmp_path), job_dir=f"{tmp_path}/job")
+        assert counts.where(f"batch >= {run}0 and count = {run}").count() == 50_000
