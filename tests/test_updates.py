@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql.pandas.group_ops import PandasGroupedOpsMixin
 
+from rivulet.operators.relational import LOWEST_DOUBLE
 from rivulet.plans import streams
 from rivulet.schemas import SENSOR_READINGS
 from rivulet.streaming import runner, state
@@ -46,3 +47,11 @@ def test_words_need_no_state_function(spark, tmp_path, monkeypatch):
         words.write.mode("append").parquet(f"{tmp_path}/text_lines.parquet")
         counts = streams.word_count_updates(spark, str(tmp_path), job_dir=f"{tmp_path}/job")
         assert counts.where(f"batch >= {run}0 and count = {run}").count() == 50_000
+
+
+def test_running_top2_of_common_keys(spark, tmp_path):
+    rows = readings([float(n * 37 % 50) for n in range(80)])
+    got = updates_in_two_runs(spark, tmp_path, state.top2_updates_stream, rows)
+    low = LOWEST_DOUBLE
+    expected = replayed(rows, lambda values: sorted([*values, low, low], reverse=True)[:2])
+    assert got == {(b, k, rank, pair[rank - 1]) for b, k, *pair in expected for rank in (1, 2)}
