@@ -55,3 +55,9 @@ def test_running_top2_of_common_keys(spark, tmp_path):
     low = LOWEST_DOUBLE
     expected = replayed(rows, lambda values: sorted([*values, low, low], reverse=True)[:2])
     assert got == {(b, k, rank, pair[rank - 1]) for b, k, *pair in expected for rank in (1, 2)}
+
+
+def test_running_maxima_of_common_keys(spark, tmp_path):
+    rows = readings([None if n < 5 else float(n * 37 % 50) for n in range(80)])
+    got = updates_in_two_runs(spark, tmp_path, state.max_updates_stream, rows)
+    assert got == replayed(rows, lambda values: (max((t for t in values if t is not None), default=None),))
