@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+import re
 
 import numpy as np
 
@@ -75,3 +76,20 @@ def test_repeated_ids_take_one_place(spark, monkeypatch):
     best = sorted((-int(whole[3] @ whole[i]), i) for i in range(60) if i != 3)[:5]
     got = vector_topk.top_products(df, df.where("vec_id = 3")).collect()
     assert sorted(tuple(r) for r in got) == [(3, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+
+
+def test_search_is_shared_among_tasks_and_exact_for_large_numbers(spark, monkeypatch):
+    monkeypatch.setattr(vector_topk, "BUCKET_ROWS", 16)
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(320, 4)) * 10.0 ** rng.integers(-2, 8, size=(320, 1))
+    vectors[40:80] = vectors[39]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = vector_topk.top_products(df, df.where("vec_id % 20 = 0"))
+    parts = re.search(r"hashpartitioning\(part#\d+, (\d+)\), REPARTITION_BY_NUM", got._jdf.queryExecution().toString())
+    assert int(parts[1]) >= 320 // 16
+    whole = [[int(x) for x in v] for v in np.floor(256 * vectors)]
+    expected = set()
+    for q in range(0, 320, 20):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], whole[i], strict=True)), i) for i in range(320) if i != q)[:5]
+        expected |= {(q, rank, i, max(-(2**63), min(2**63 - 1, -score))) for rank, (score, i) in enumerate(best, 1)}
+    assert {tuple(r) for r in got.collect()} == expected
