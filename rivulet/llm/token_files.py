@@ -18,11 +18,13 @@ import functools
 import itertools
 import os
 import re
+import string
 import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +46,8 @@ _CUT = re.compile(r" (?=[\w!-~])")
 _OTHER_SPACE = re.compile(r" (?![\w!-~])")
 # A space before a word, as byte-level vocabularies write it. Letters of ASCII stand for themselves there.
 SPACE = "\u0120"
+# ASCII punctuation except the apostrophe, which also begins endings such as 's.
+PUNCTUATION = string.punctuation.replace("'", "")
 
 
 class TextEncoder:
@@ -70,12 +74,10 @@ class TextEncoder:
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, np.uint32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces, plain words and others each as one text."""
-        plain: tuple[list[str], list[str]] = ([], [])
-        for piece in pieces:
-            plain[piece.isascii() and piece.isalpha()].append(piece)
-        for own, space, encoder in zip(plain, (" ", SPACE), (self.tokenizer, self.plain), strict=True):
+        plain = [piece for piece in pieces if piece.isascii() and piece.isalpha()]
+        for own, space, encoder in ((list(pieces.difference(plain)), " ", self.tokenizer), (plain, SPACE, self.plain)):
             if own:
                 text = space + (space if space == " " else f" {space}").join(own)
                 (found,) = encoder.encode_batch_fast([text], add_special_tokens=False)
@@ -89,20 +91,57 @@ class TextEncoder:
         self.known.update(zip(pieces, map(data.__getitem__, map(slice, [0, *cuts], cuts)), strict=True))
         self.characters += int(ends[-1])
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit integers."""
-        if not self.by_piece:
-            return [ids.tobytes() for ids in self._encode(texts)]
-        rows = [_CUT.split(text) if _OTHER_SPACE.search(text) else text.split(" ") for text in texts]
-        first = [ids.tobytes() for ids in self._encode([row.pop(0) for row in rows])]
-        if new := set(itertools.filterfalse(self.known.__contains__, itertools.chain.from_iterable(rows))):
-            self._learn(list(new))
-        ids = [start + b"".join(map(self.known.__getitem__, row)) for start, row in zip(first, rows, strict=True)]
+    def _known_ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces after a space. Punctuation behind a word is a unit of its own: only the word is remembered."""
+        marks = {}
+        for at, piece in enumerate(pieces):
+            if not piece.isalpha() and (word := piece.rstrip(PUNCTUATION)).isalpha():
+                pieces[at], marks[at] = word, piece[len(word) :]
+        if new := set(itertools.filterfalse(self.known.__contains__, pieces)):
+            self._learn(new)
+        ids = list(map(self.known.__getitem__, pieces))
         if self.characters > REMEMBERED:
             self.known.clear()
             self.characters = 0
+        distinct = list(set(marks.values()))
+        encoded = dict(zip(distinct, (found.tobytes() for found in self._encode(distinct)), strict=True))
+        for at, mark in marks.items():
+            ids[at] += encoded[mark]
         return ids
 
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers."""
+        if not self.by_piece:
+            return [ids.tobytes() for ids in self._encode(texts)]
+        order, other = [], []  # texts to cut at every space, and those that need the pattern
+        for at, text in enumerate(texts):
+            (other if _OTHER_SPACE.search(text) else order).append(at)
+        rows = pc.split_pattern(pa.array([texts[at] for at in order], pa.large_string()), " ")
+        rows = pa.concat_arrays([rows, pa.array([_CUT.split(texts[at]) for at in other], rows.type)])
+        sizes = pc.list_value_length(rows).to_numpy()
+        pieces = rows.flatten()
+        begins = np.zeros(len(pieces), bool)
+        begins[np.cumsum(sizes) - sizes] = True
+        first = [ids.tobytes() for ids in self._encode(pieces.filter(pa.array(begins)).to_pylist())]
+        # Each distinct piece is looked up once; its ids are then copied to all its places.
+        found = pieces.filter(pa.array(~begins)).dictionary_encode()
+        ids, ends = _copied(self._known_ids(found.dictionary.to_numpy(zero_copy_only=False).tolist()), found.indices.to_numpy())
+        ends = 4 * np.append(0, ends)[np.append(0, np.cumsum(sizes - 1))]
+        data = ids.tobytes()
+        coded = [b""] * len(texts)
+        for at, start, a, b in zip(order + other, first, ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+            coded[at] = start + data[a:b]
+        return coded
+
+
+def _copied(parts: list[bytes], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of `parts` in the order of `places`, joined, and where each place ends."""
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+    sizes = lengths[places]
+    ends = np.cumsum(sizes)
+    shift = (np.cumsum(lengths) - lengths)[places] - (ends - sizes)
+    return np.frombuffer(b"".join(parts), np.uint32)[np.arange(sizes.sum()) + np.repeat(shift, sizes)], ends
+
 
 @functools.lru_cache(maxsize=1)
 def text_encoder(tokenizer: str) -> TextEncoder:

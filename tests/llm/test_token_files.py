@@ -37,6 +37,13 @@ def test_pieces_have_the_ids_of_the_whole_text(tokenizer):
         assert got == whole_text_ids(tokenizer, ODD_TEXTS)
 
 
+def test_words_are_encoded_once_with_and_without_punctuation(tokenizer):
+    encode = token_files.TextEncoder(tokenizer)
+    texts = ["so words, words. (words) words!?", "and  words; été, été"]
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in encode(texts)] == whole_text_ids(tokenizer, texts)
+    assert set(encode.known) == {"words", "(words)", "été"}
+
+
 def test_round_trip(spark, tmp_path, tokenizer):
     texts = [*ODD_TEXTS, None]
     rows = [(7 * i % 13, text, "x") for i, text in enumerate(texts)]
