@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rivulet.config import matching_paths
 from rivulet.operators import changelog, text
@@ -26,7 +27,7 @@ SNAPSHOT_EVERY = 32
 class KeyedTotals:
     """The latest values of every key after each micro-batch, below one folder."""
 
-    def __init__(self, folder: str, key: str, schema: str) -> None:
+    def __init__(self, folder: str, key: str, schema: str | StructType) -> None:
         self.folder, self.key, self.schema = folder, key, schema
 
     def _written(self, spark: SparkSession, kind: str, epoch: int) -> list[int]:
@@ -39,8 +40,9 @@ class KeyedTotals:
         start = max(self._written(spark, "all", epoch), default=-1)
         parts = [(start, "all")] if start >= 0 else []
         parts += [(n, "epoch") for n in sorted(self._written(spark, "epoch", epoch)) if n > start]
-        if not parts:
-            return spark.createDataFrame([], self.schema)
+        if not parts:  # an empty list would start Python workers on the executors
+            fields = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+            return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
         tables = [spark.read.schema(self.schema).parquet(f"{self.folder}/{kind}={n}").withColumn("_n", F.lit(n)) for n, kind in parts]
         rows = tables[0]
         if len(tables) == 1:

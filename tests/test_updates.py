@@ -8,6 +8,7 @@ from rivulet.operators.relational import LOWEST_DOUBLE
 from rivulet.plans import streams
 from rivulet.schemas import SENSOR_READINGS
 from rivulet.streaming import runner, state
+from rivulet.streaming.running import KeyedTotals
 
 
 def updates_in_two_runs(spark, folder, build, rows):
@@ -61,3 +62,9 @@ def test_running_maxima_of_common_keys(spark, tmp_path):
     rows = readings([None if n < 5 else float(n * 37 % 50) for n in range(80)])
     got = updates_in_two_runs(spark, tmp_path, state.max_updates_stream, rows)
     assert got == replayed(rows, lambda values: (max((t for t in values if t is not None), default=None),))
+
+
+def test_first_values_need_no_python_workers(spark, tmp_path):
+    before = KeyedTotals(str(tmp_path), "id", "id string, max_temperature double").before(spark, 0)
+    assert before.dtypes == [("id", "string"), ("max_temperature", "double")] and before.isEmpty()
+    assert "ExistingRDD" not in before._jdf.queryExecution().toString()
