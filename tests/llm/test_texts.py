@@ -225,6 +225,16 @@ def test_similar_lines_against_brute_force(spark):
     assert len(removed) >= 0.9 * len(similar) and len(similar - equal) > 20
 
 
+def test_only_lines_with_a_common_passage_are_compared(spark):
+    random = np.random.default_rng(6)
+    lines = [[f"word{i}" for i in random.integers(0, 100_000, 30)] for _ in range(60)]
+    lines += [lines[0], [*lines[1][:12], "other", *lines[1][13:]]]  # one equal line and one similar line
+    texts = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "node long, line string")
+    words = texts.select(F.when(F.col("node") == 60, 0).otherwise(F.col("node")).alias("node"), fuzzy_lines.word_numbers(F.col("line")).alias("words"))
+    left = fuzzy_lines.with_common_passages(words.withColumn("passages", fuzzy_lines.passages(F.col("words"))))
+    assert sorted(r.node for r in left.collect()) == [1, 61]
+
+
 def test_more_languages_than_a_byte_can_number():
     scores = np.zeros((6, 300), np.float32)
     scores[:3, 135], scores[3:, 290] = 50, 50
