@@ -235,6 +235,27 @@ def test_only_lines_with_a_common_passage_are_compared(spark):
     assert sorted(r.node for r in left.collect()) == [1, 61]
 
 
+def test_short_lines_with_one_edit_are_all_found(spark):
+    random = np.random.default_rng(7)
+    lines = []
+    for i in range(400):  # a word is replaced, left out or added
+        words = [f"word{n}" for n in random.integers(0, 100_000, 11 + i % 7)]
+        at = int(random.integers(0, len(words)))
+        lines += [words, [*words[:at], *["other", "words"][: i % 3], *words[at + 1 :]]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id for r in fuzzy_lines.repeated_lines(docs).collect()} == {
+        i + 1 for i in range(0, len(lines), 2) if word_edits(*lines[i : i + 2]) == 1
+    }
+
+
+def test_passages_of_the_same_lines_make_one_group(spark):
+    words = [f"word{i}" for i in range(40)]
+    texts = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:39], "other"]))], "node long, line string")
+    numbers = texts.select("node", fuzzy_lines.word_numbers("line").alias("words"))
+    left = fuzzy_lines.with_common_passages(numbers.withColumn("passages", fuzzy_lines.passages("words"))).collect()
+    assert [[group.n for group in r.shared] for r in left] == [[2], [2]]
+
+
 def test_more_languages_than_a_byte_can_number():
     scores = np.zeros((6, 300), np.float32)
     scores[:3, 135], scores[3:, 290] = 50, 50
